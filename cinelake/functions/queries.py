@@ -1,0 +1,102 @@
+"""The column expressions, each applied to a whole input table beside the columns it is derived from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinelake.functions import csv_fields, dates, documents, text
+from cinelake.schemas import LONG
+from cinelake.sources import response_log
+from cinelake.sources.tables import read_table
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links under the column names of the star schema."""
+    links = read_table(spark, data_dir, "movie_links")
+    return links.select(F.col("movieid").alias("ml_movie_id"), F.col("tmdbid").alias("tmdb_movie_id"))
+
+
+def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with each title's plain name and its year as columns of their own."""
+    title = F.col("title")
+    parts = {"name": text.title_name(title), "year": text.title_year(title).cast("int")}
+    return read_table(spark, data_dir, "movie_catalog").withColumns(parts)
+
+
+def project_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's first keyword and first review author; no other nested field is read."""
+    return read_table(spark, data_dir, "movie_docs").select(
+        "id",
+        F.get(F.col(documents.KEYWORD_LIST)["name"], 0).alias("first_keyword"),
+        F.get(F.col(documents.REVIEW_LIST)["author"], 0).alias("first_author"),
+    )
+
+
+def null_unless_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses as log rows, which keep a body only for successes."""
+    return response_log.log_rows(read_table(spark, data_dir, "fetch_log"))
+
+
+def parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's release date as a date; null unless it is real and written in full."""
+    released = dates.parse_date(F.col("release_date")).alias("released")
+    return read_table(spark, data_dir, "movie_docs").select("id", "release_date", released)
+
+
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's release year, month and day."""
+    return read_table(spark, data_dir, "movie_docs").select("id", *dates.release_parts(F.col("release_date")))
+
+
+def epoch_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's time as UTC text."""
+    return read_table(spark, data_dir, "ratings").select("timestamp", dates.epoch_text(F.col("timestamp")).alias("ts"))
+
+
+def day_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's UTC day of the month and hour."""
+    return _rating_calendar(spark, data_dir, "day", "hour")
+
+
+def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's ISO week beside its calendar year, which differs from the week's around New Year."""
+    return _rating_calendar(spark, data_dir, "year", "week")
+
+
+def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating's UTC weekday, from 1 for Sunday to 7 for Saturday."""
+    return _rating_calendar(spark, data_dir, "weekday")
+
+
+def _rating_calendar(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    parts = dates.calendar_parts(F.col("timestamp"))
+    return read_table(spark, data_dir, "ratings").select("timestamp", *(parts[name].alias(name) for name in names))
+
+
+def join_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document row's keyword names, joined by spaces."""
+    return read_table(spark, data_dir, "movie_docs").select("id", documents.keyword_text().alias("keywords"))
+
+
+def explode_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each keyword of each document, with its position in the list from 0."""
+    names = F.posexplode(F.col(documents.KEYWORD_LIST)["name"]).alias("position", "name")
+    return read_table(spark, data_dir, "movie_docs").select("id", names)
+
+
+def format_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the day key that names its changeset."""
+    return read_table(spark, data_dir, "fetch_log").select("tmdb_id", "ts", dates.day_key(F.col("ts")).alias("day_key"))
+
+
+def serialize_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-formed successful payload as the single stamped line that a changeset holds."""
+    lines, _ = response_log.split_exportable(response_log.successes(read_table(spark, data_dir, "fetch_log")))
+    return lines
+
+
+def cast_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's zero-padded third-party id as a number; null if it is none."""
+    number = csv_fields.typed_field(F.col("imdbid"), LONG).alias("imdb_number")
+    return read_table(spark, data_dir, "movie_links").select("movieid", "imdbid", number)

@@ -1,0 +1 @@
+SELECT id, release_date, released FROM dated_documents

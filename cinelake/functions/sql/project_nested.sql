@@ -1,0 +1 @@
+SELECT id, keywords.keywords[1].name AS first_keyword, reviews.results[1].author AS first_author FROM movie_docs

@@ -1,0 +1,104 @@
+"""The relational steps of the jobs, each on its own, to inspect what a job sees halfway."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinelake.functions.dates import in_days
+from cinelake.functions.documents import flat_document
+from cinelake.functions.responses import fetch_day, success_span
+from cinelake.operators import merge
+from cinelake.operators.joins import skew_safe_join
+from cinelake.plans import star
+from cinelake.quality.checks import preview
+from cinelake.schemas import DOCUMENT_FIELDS
+from cinelake.sources import change_feed, id_lists, response_log
+from cinelake.sources.tables import read_table, read_tables
+from cinelake.workspace import KNOWN_MOVIES
+
+
+def filter_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look the spot-checked movies up in the catalogue; the scan skips what cannot hold them."""
+    wanted = [movie.movieid for movie in KNOWN_MOVIES]
+    return read_table(spark, data_dir, "movie_catalog").where(F.col("movieid").isin(wanted))
+
+
+def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first row, in column order, that the movie dimension has for a spot-checked movie."""
+    movies = star.movies(*read_tables(spark, data_dir, "movie_links", "movie_docs", "movie_catalog"))
+    return preview(movies.where(F.col("ml_movie_id") == KNOWN_MOVIES[0].movieid), movies.columns, 1)
+
+
+def filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successful responses, with their day."""
+    return response_log.successes(read_table(spark, data_dir, "fetch_log"))
+
+
+def filter_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of the two days that the daily update exports, from midnight to midnight."""
+    log = read_table(spark, data_dir, "fetch_log")
+    day, one_day = response_log.last_success_day(log) or date.today(), timedelta(days=1)
+    return log.where(in_days(fetch_day(), day - one_day, day + one_day)).drop("content")
+
+
+def join_links_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link with the title of every document row that it points to."""
+    links, documents = read_tables(spark, data_dir, "movie_links", "movie_docs")
+    return links.join(documents, F.col("tmdbid") == F.col("id")).select("movieid", "tmdbid", "title")
+
+
+def join_links_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link with its catalogue row."""
+    links, catalog = read_tables(spark, data_dir, "movie_links", "movie_catalog")
+    return links.join(catalog, "movieid")
+
+
+def join_documents_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document row's title with the keyword text of its id."""
+    documents = read_table(spark, data_dir, "movie_docs")
+    return skew_safe_join(documents.select("id", "title"), star.pooled_keywords(documents), "id")
+
+
+def anti_join_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents that no waiting changeset touches."""
+    return merge.untouched(*read_tables(spark, data_dir, "movie_docs", "doc_changes")).select(flat_document())
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of ratings."""
+    return read_table(spark, data_dir, "ratings").agg(F.count("*").alias("n_rows"))
+
+
+def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct keyword names that each document id has in any row, sorted and joined by '|'."""
+    names = star.movie_keywords(read_table(spark, data_dir, "movie_docs")).select("movie_id", "name").dropna()
+    return names.groupBy("movie_id").agg(F.array_join(F.sort_array(F.collect_set("name")), "|").alias("names"))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings without repeated rows."""
+    return read_table(spark, data_dir, "ratings").distinct()
+
+
+def min_max_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times of the first and the last successful fetch."""
+    return response_log.successes(read_table(spark, data_dir, "fetch_log")).agg(*success_span())
+
+
+def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the service's export, each once."""
+    return id_lists.distinct_ids(read_table(spark, data_dir, "id_export"))
+
+
+def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different version of a document, stored or waiting, compared with its nested lists."""
+    documents, changes = read_tables(spark, data_dir, "movie_docs", "doc_changes")
+    return documents.unionByName(changes.select(*DOCUMENT_FIELDS)).distinct().select(flat_document())
+
+
+def union_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids on all the pages that each poll of the change feed reached, repeats kept."""
+    return change_feed.walked_ids(read_table(spark, data_dir, "change_pages"))

@@ -1,0 +1 @@
+SELECT count(*) AS n_rows FROM ratings

@@ -1,0 +1 @@
+SELECT * FROM movie_catalog WHERE movieid IN (8012, 169518)

@@ -1,0 +1 @@
+SELECT * FROM movie_dimension WHERE ml_movie_id = 8012 ORDER BY ALL NULLS LAST LIMIT 1

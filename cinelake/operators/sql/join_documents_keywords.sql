@@ -1,0 +1 @@
+SELECT tmdb_id AS id, title, keywords FROM feed_rows

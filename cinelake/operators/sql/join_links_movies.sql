@@ -1,0 +1 @@
+SELECT * FROM movie_links JOIN movie_catalog USING (movieid)

@@ -1,0 +1 @@
+SELECT * FROM walked_mentions
