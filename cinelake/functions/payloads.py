@@ -30,6 +30,14 @@ _JSON_TYPES = {
     "OBJECT": "object",
 }
 
+# The kinds of JSON value that each family of column types accepts.
+_ACCEPTED_KINDS = {
+    IntegralType: "= 'BIGINT'",
+    FractionalType: "NOT IN ('STRING', 'BOOLEAN')",
+    StringType: "= 'STRING'",
+    BooleanType: "= 'BOOLEAN'",
+}
+
 # What stands for tab, line feed and carriage return on a single line. The stand-ins are JSON white
 # space and sort as the originals do, so two lines compare exactly as their payloads did.
 _ONE_LINE_SPACING = {"\t": "\t\t\t", "\n": "\t\t ", "\r": "\t "}
@@ -51,11 +59,6 @@ def with_payload(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def member(value: Column, name: str) -> Column:
-    """The member of a JSON object with exactly this name; null if absent or not in an object."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -65,26 +68,37 @@ def json_type(value: Column) -> Column:
     return named.otherwise("number")
 
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A JSON value as `data_type`, with null for whatever has another type, at any depth."""
+def member(name: str, data_type: DataType) -> Column:
+    """The member of `payload` with exactly this name, with null for whatever has another type, at any depth."""
+    return F.expr(_typed(_member("payload", name), data_type)).alias(name)
+
+
+def members(schema: StructType) -> list[Column]:
+    """One column for each field of `schema`, taken from `payload`."""
+    return [member(field.name, field.dataType) for field in schema]
+
+
+def _member(value: str, name: str) -> str:
+    path = f'$["{name}"]'
+    return f"try_variant_get({value}, {_literal(path)})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _typed(value: str, data_type: DataType) -> str:
+    """SQL text, so that a whole nested schema reaches Spark in one call."""
     if isinstance(data_type, StructType):
-        is_object = value.try_cast("struct<_: variant>").isNotNull()
-        return F.when(is_object, F.struct(*typed_members(value, data_type)))
+        fields = (f"{_literal(field.name)}, {_typed(_member(value, field.name), field.dataType)}" for field in data_type)
+        return f"IF(try_cast({value} AS STRUCT<_: VARIANT>) IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(data_type, ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda item: typed(item, data_type.elementType))
-    kind = F.schema_of_variant(value)
-    if isinstance(data_type, IntegralType):
-        return F.when(kind == "BIGINT", value.try_cast(data_type))
-    if isinstance(data_type, FractionalType):
-        return F.when(~kind.isin("STRING", "BOOLEAN"), value.try_cast(data_type))
-    if isinstance(data_type, (StringType, BooleanType)):
-        return F.when(kind == data_type.simpleString().upper(), value.try_cast(data_type))
-    return value.try_cast(data_type)
-
-
-def typed_members(value: Column, schema: StructType) -> list[Column]:
-    """One typed column for each field of `schema`, taken from a JSON object."""
-    return [typed(member(value, field.name), field.dataType).alias(field.name) for field in schema]
+        return f"transform(try_cast({value} AS ARRAY<VARIANT>), item -> {_typed('item', data_type.elementType)})"
+    cast = f"try_cast({value} AS {data_type.simpleString()})"
+    for family, test in _ACCEPTED_KINDS.items():
+        if isinstance(data_type, family):
+            return f"IF(schema_of_variant({value}) {test}, {cast}, NULL)"
+    return cast
 
 
 def stamped_line(content: Column, fetched_at: Column) -> Column:

@@ -75,37 +75,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     Nodes without outgoing edges spread their score evenly. Their total is tracked in one extra
     node, the pool, so an iteration is one join and one sum and needs no global figure.
     """
-    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(nodes.join(totals, "node", "left"), "nodes")
-    n_nodes = max(nodes.count(), 1)
-    moves = materialize(_moves(nodes, edges, n_nodes), "moves")
-
-    starts = nodes.select(F.col("node").alias("target"), F.col("outgoing").isNull().alias("dead_end"))
-    scores = _received(_also_to_pool(starts), F.lit(1 / n_nodes))
-    sent = damping * F.col("score") + F.when(F.col("pool"), 1 - damping).otherwise(0.0)
+    moves = materialize(_moves(nodes, edges), "moves")
+    scores = _received(moves.where("pool"), F.col("share"))
+    # The pool also hands out the part of all scores that does not follow edges.
+    sent = F.col("share") * (damping * F.col("score") + F.when(F.col("pool"), 1 - damping).otherwise(0.0))
     for done in range(1, iterations + 1):
-        scores = _received(skew_safe_join(moves, scores, ["pool", "node"]), F.col("share") * sent)
+        scores = _received(skew_safe_join(moves, scores, ["pool", "node"]), sent)
         if done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
     return scores.where(~F.col("pool")).select("node", "score")
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
-    """The share of its score that each node, and the pool, passes to each node and to the pool."""
-    dead_ends = nodes.select(F.col("node").alias("target"), F.col("outgoing").isNull().alias("dead_end"))
-    from_pool = dead_ends.withColumns({"pool": F.lit(True), "node": F.lit(0), "share": F.lit(1 / n_nodes)})
+def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `share` of its score that each (pool, node) passes to each (to_pool, target)."""
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.join(totals, "node", "left"), "nodes")
+    targets = nodes.select(F.col("node").alias("target"), F.col("outgoing").isNull().alias("dead_end"))
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    from_pool = targets.withColumns({"pool": F.lit(True), "node": F.lit(0), "share": even_share})
     from_nodes = skew_safe_join(edges.withColumnRenamed("source", "node"), nodes, "node").select(
         F.lit(False).alias("pool"), "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
-    return _also_to_pool(skew_safe_join(from_nodes, dead_ends, "target").unionByName(from_pool))
-
-
-def _also_to_pool(moves: DataFrame) -> DataFrame:
-    copies = F.when(F.col("dead_end"), F.lit([False, True])).otherwise(F.lit([False]))
+    to_nodes = skew_safe_join(from_nodes, targets, "target").unionByName(from_pool)
+    # What reaches a dead end is counted into the pool too. The pool always feeds itself, if only nothing.
+    to_pool = (
+        to_nodes.where("dead_end or pool")
+        .groupBy("pool", "node")
+        .agg(F.lit(0).alias("target"), F.sum(F.col("share") * F.col("dead_end").cast("int")).alias("share"))
+    )
     return (
-        moves.withColumn("to_pool", F.explode(copies))
-        .withColumn("target", F.when(F.col("to_pool"), 0).otherwise(F.col("target")))
-        .drop("dead_end")
+        to_nodes.drop("dead_end").withColumn("to_pool", F.lit(False)).unionByName(to_pool.withColumn("to_pool", F.lit(True)))
     )
 
 

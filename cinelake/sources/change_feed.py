@@ -6,36 +6,30 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
-from cinelake.functions.payloads import member, typed, with_payload
+from cinelake.functions.payloads import members, with_payload
 from cinelake.functions.responses import succeeded
 from cinelake.operators.joins import skew_safe_join
-from cinelake.schemas import LONG, TEXT
+from cinelake.schemas import LONG, record
 from cinelake.sources.id_lists import read_daily_id_lists, write_daily_id_lists
 from cinelake.storage import materialize
 
+_PAGE = record(total_pages=LONG, results=ArrayType(record(id=VariantType())))
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """The successful pages that have a results list, with its usable `ids` and their `total_pages`."""
-    payload = F.col("payload")
-    results = member(payload, "results").try_cast("array<variant>")
-    return (
-        with_payload(pages.where(succeeded()), "body")
-        .where(results.isNotNull())
-        .select(
-            "walk_id",
-            "feed_day",
-            "page",
-            typed(member(payload, "total_pages"), LONG).alias("total_pages"),
-            F.array_compact(F.transform(results, _announced_id)).alias("ids"),
-        )
-    )
+    parsed = with_payload(pages.where(succeeded()), "body").select("walk_id", "feed_day", "page", *members(_PAGE))
+    ids = F.array_compact(F.transform("results.id", _announced_id))
+    return parsed.where(F.col("results").isNotNull()).withColumn("ids", ids).drop("results")
 
 
-def _announced_id(result: Column) -> Column:
-    value = member(result, "id")
-    digits = typed(value, TEXT)
-    return F.coalesce(typed(value, LONG), F.when(digits.rlike(r"\A\d+\z"), digits.try_cast("long")))
+def _announced_id(value: Column) -> Column:
+    """An id that is written as an integer or as a string of digits."""
+    kind = F.schema_of_variant(value)
+    usable = (kind == "BIGINT") | ((kind == "STRING") & value.cast("string").rlike(r"\A\d+\z"))
+    return F.when(usable, value.try_cast("long"))
 
 
 def walked_ids(pages: DataFrame) -> DataFrame:

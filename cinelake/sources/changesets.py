@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake import storage
-from cinelake.functions.payloads import FETCHED_AT, member, typed, typed_members, with_payload
+from cinelake.functions.payloads import FETCHED_AT, member, members, with_payload
 from cinelake.schemas import DOCUMENT, LONG, TEXT, record
 from cinelake.sources.tables import literal_table
 
@@ -71,12 +71,11 @@ def _dated(text: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Each line's document, its version and its text. A cut line gives a document of nulls."""
-    payload = F.col("payload")
     return with_payload(lines, "line").select(
-        *typed_members(payload, schema),
+        *members(schema),
         "file_day",
-        typed(member(payload, FETCHED_AT), TEXT).try_cast("timestamp_ntz").alias("fetched_at"),
-        typed(member(payload, LINE_ID), LONG).alias("line_id"),
+        member(FETCHED_AT, TEXT).try_cast("timestamp_ntz").alias("fetched_at"),
+        member(LINE_ID, LONG).alias("line_id"),
         "line",
     )
 

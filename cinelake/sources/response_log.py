@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.functions.dates import in_days
-from cinelake.functions.payloads import member, stamped_line, typed, typed_members, with_payload
+from cinelake.functions.payloads import member, members, stamped_line, with_payload
 from cinelake.functions.responses import fetch_day, succeeded
 from cinelake.schemas import DATE, DOCUMENT, LONG, TABLES, record
 from cinelake.sources.tables import read_parquet
@@ -51,14 +51,14 @@ def parse_payloads(log: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     verdict = (
         F.when(F.col("content").isNull(), "no_content")
         .when(F.col("payload").isNull(), "malformed")
-        .when(typed(member(F.col("payload"), "id"), LONG).isNull(), "no_id")
+        .when(member("id", LONG).isNull(), "no_id")
         .otherwise("ok")
     )
     return (
         with_payload(successes(log), "content")
         .withColumn("verdict", verdict)
         .withColumn("payload", F.when(F.col("verdict") == "ok", F.col("payload")))
-        .select("tmdb_id", "ts", "verdict", *typed_members(F.col("payload"), schema))
+        .select("tmdb_id", "ts", "verdict", *members(schema))
     )
 
 
