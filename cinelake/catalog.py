@@ -37,19 +37,16 @@ def named_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """DuckDB SQL over the input tables that states what `query` returns, if SQL can state it.
-
-    It lies in the folder `sql` beside the query. The shared views in `cinelake/sql` that it names
-    are put in front of it, so the text runs as it is.
-    """
+    """DuckDB SQL over the input tables that states what `query` returns, from the `sql` folder beside it."""
     source = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return _with_views(source.read_text(encoding="utf-8")) if source.is_file() else None
+    return with_shared_views(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
-def _with_views(sql: str) -> str:
+def with_shared_views(sql: str) -> str:
+    """SQL with the views of `cinelake/sql` that it names put in front, so that it runs as it is."""
     shared = {view.name.removesuffix(".sql"): view for view in (resources.files("cinelake") / "sql").iterdir()}
     views = [
-        f"{name} AS (\n{_with_views(view.read_text(encoding='utf-8'))})"
+        f"{name} AS (\n{with_shared_views(view.read_text(encoding='utf-8'))})"
         for name, view in sorted(shared.items())
         if re.search(rf"\b{name}\b", sql)
     ]

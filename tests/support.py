@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.catalog import with_shared_views
 from cinelake.schemas import TABLES
 
 # Spark's name for each DuckDB type.
@@ -33,6 +34,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, sql: str) -> list[tuple]:
+    """DuckDB's answer to SQL over the input tables and the shared views."""
+    with database(data_dir) as connection:
+        return connection.sql(with_shared_views(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return in_order(list(zip(*(column.to_pylist() for column in frame.toArrow().columns))))
