@@ -53,6 +53,12 @@ def merge_without_versions(snapshot: VersionedTable, documents: DataFrame) -> Co
     return _commit(snapshot, parent, merge.upsert(_tidy(stored, parent), documents), documents)
 
 
+def tidy_import(snapshot: VersionedTable) -> None:
+    """Give a snapshot that was adopted and never merged the form of a merged one."""
+    if _is_imported(snapshot.latest()):
+        merge_changes(snapshot, literal_table(snapshot.spark, [], record(id=LONG, file_day=DATE)))
+
+
 def refresh_snapshot(folder: DocumentFolder, prefix: str | None = None, schema: StructType = DOCUMENT) -> str:
     """Bring the snapshot up to date with the changesets under `prefix` and say what was done.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.responses import NOT_FOUND, fetch_day, has_status, is_final, succeeded
 from cinelake.plans.folders import DocumentFolder
-from cinelake.plans.snapshot import merge_changes
+from cinelake.plans.snapshot import merge_changes, tidy_import
 from cinelake.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, record
 from cinelake.sources.change_feed import parse_pages
 from cinelake.sources.changesets import parse_lines, stream_lines
@@ -33,6 +33,7 @@ def apply_changesets(folder: DocumentFolder, **options: str | int) -> None:
         f"{folder.root}/checkpoints/merge",
         lambda lines, _: merge_changes(folder.snapshot, parse_lines(lines)),
     )
+    tidy_import(folder.snapshot)
 
 
 def export_responses(log: DataFrame, folder: DocumentFolder) -> None:

@@ -83,6 +83,14 @@ def table(spark: SparkSession, name: str, rows: Sequence) -> DataFrame:
     return spark.createDataFrame(rows, TABLES[name])
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Create text files by their paths inside `folder`, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was finally run."""
     frame.collect()
