@@ -13,7 +13,7 @@ from cinelake.functions.ratings import has_time
 from cinelake.operators.joins import skew_safe_join
 from cinelake.storage import materialize
 
-# 2^14 HyperLogLog buckets take about 8 kB and give a standard error of 0.8%.
+# 2^14 HyperLogLog buckets take at most 16 kB and give a standard error of 0.8%.
 LOG_BUCKETS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 1_000

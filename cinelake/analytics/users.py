@@ -1,13 +1,14 @@
-"""Reports by user. A user's window holds genres, months or half hours, never their single ratings."""
+"""Reports by user. A very active user is reduced to genres, months or half hours before any window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.analytics.genres import genre_lists
 from cinelake.functions.dates import epoch_month
 from cinelake.functions.ratings import has_time, on_scale
+from cinelake.operators.hot_keys import hot_keys, per_key
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import top_k
 from cinelake.plans.ratings import current_ratings
@@ -39,30 +40,35 @@ def genre_affinity(ratings: DataFrame, catalog: DataFrame, k: int = 3) -> DataFr
 
 
 def rating_sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
-    """Each user's numbered runs of ratings that are at most `max_gap` seconds apart.
-
-    No session can end inside a slot of `max_gap` seconds, so sessions are found among a user's
-    slots, whose number the calendar bounds, and the ratings then look up their slot.
-    """
-    timed = ratings.where(has_time()).withColumn("slot", F.floor(F.col("timestamp") / max_gap))
-    in_order = Window.partitionBy("userid").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= max_gap
-    slots = (
-        timed.groupBy("userid", "slot")
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select("userid", "slot", F.sum("starts").over(in_order).cast("int").alias("session_no"))
-    )
-    return (
-        skew_safe_join(timed.distinct(), slots, ["userid", "slot"])
-        .groupBy("userid", "session_no")
-        .agg(
-            F.min("timestamp").alias("start_timestamp"),
-            F.max("timestamp").alias("end_timestamp"),
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("movieid").alias("n_movies"),
-            F.avg(F.when(on_scale(), F.col("rating"))).alias("mean_rating"),
-        )
+    """Each user's numbered runs of distinct ratings that are at most `max_gap` seconds apart."""
+    timed = ratings.where(has_time())
+
+    def by_rating(rows: DataFrame) -> DataFrame:
+        return _sessions(rows.distinct().withColumn("session_no", _session_no("timestamp", "timestamp", max_gap)))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        # No session ends inside a slot of `max_gap` seconds, and the calendar bounds a user's slots.
+        rows = rows.withColumn("slot", F.floor(F.col("timestamp") / max_gap))
+        slots = rows.groupBy("userid", "slot").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        numbered = slots.select("userid", "slot", _session_no("first", "last", max_gap).alias("session_no"))
+        return _sessions(skew_safe_join(rows.distinct(), numbered, ["userid", "slot"]))
+
+    return per_key(timed, hot_keys(timed, "userid"), together=by_rating, spread=by_slot)
+
+
+def _session_no(start: str, end: str, max_gap: int) -> Column:
+    in_order = Window.partitionBy("userid").orderBy(start)
+    continues = F.col(start) - F.lag(end).over(in_order) <= max_gap
+    return F.sum(F.when(continues, 0).otherwise(1)).over(in_order).cast("int")
+
+
+def _sessions(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("userid", "session_no").agg(
+        F.min("timestamp").alias("start_timestamp"),
+        F.max("timestamp").alias("end_timestamp"),
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("movieid").alias("n_movies"),
+        F.avg(F.when(on_scale(), F.col("rating"))).alias("mean_rating"),
     )
 
 

@@ -21,6 +21,9 @@ from pyspark.sql.types import (
 
 FETCHED_AT = "_fetched_at"
 
+# Where the object lies in the parsed `payload`.
+_OBJECT = "$[0]"
+
 # Spark's names for the kinds of JSON value; every other name is a number.
 _JSON_TYPES = {
     "VOID": "null",
@@ -44,7 +47,7 @@ _ONE_LINE_SPACING = {"\t": "\t\t\t", "\n": "\t\t ", "\r": "\t "}
 
 
 def with_payload(rows: DataFrame, column: str) -> DataFrame:
-    """Add `payload`: the JSON object in `column` as a variant, null unless it is exactly one object.
+    """Add `payload` for `member` to read: the parsed `column`, null unless it is exactly one JSON object.
 
     An object that names a member twice is ambiguous and counts as malformed.
     """
@@ -53,10 +56,13 @@ def with_payload(rows: DataFrame, column: str) -> DataFrame:
     # only reach if nothing trails the object. The generator keeps later filters from parsing again.
     mark = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = text.rlike(r"\A\s*+\{") & (F.try_variant_get("payload", "$[1]", "long") == mark)
-    return rows.withColumn("payload", F.explode(F.array(listed))).withColumn(
-        "payload", F.when(whole, F.variant_get("payload", "$[0]", "variant"))
-    )
+    whole = F.expr(_is_object("payload", _OBJECT)) & (F.try_variant_get("payload", "$[1]", "long") == mark)
+    return rows.withColumn("payload", F.explode(F.array(listed))).withColumn("payload", F.when(whole, F.col("payload")))
+
+
+def all_members() -> Column:
+    """The members of `payload`, whatever their names, as a map to untyped values."""
+    return F.try_variant_get("payload", _OBJECT, "map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -70,7 +76,7 @@ def json_type(value: Column) -> Column:
 
 def member(name: str, data_type: DataType) -> Column:
     """The member of `payload` with exactly this name, with null for whatever has another type, at any depth."""
-    return F.expr(_typed(_member("payload", name), data_type)).alias(name)
+    return F.expr(_typed("payload", _inside(_OBJECT, name), data_type)).alias(name)
 
 
 def members(schema: StructType) -> list[Column]:
@@ -78,27 +84,34 @@ def members(schema: StructType) -> list[Column]:
     return [member(field.name, field.dataType) for field in schema]
 
 
-def _member(value: str, name: str) -> str:
-    path = f'$["{name}"]'
-    return f"try_variant_get({value}, {_literal(path)})"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _typed(value: str, data_type: DataType) -> str:
-    """SQL text, so that a whole nested schema reaches Spark in one call."""
+def _typed(root: str, path: str, data_type: DataType) -> str:
+    """SQL text for the value at `path`, so that a whole nested schema reaches Spark in one call."""
     if isinstance(data_type, StructType):
-        fields = (f"{_literal(field.name)}, {_typed(_member(value, field.name), field.dataType)}" for field in data_type)
-        return f"IF(try_cast({value} AS STRUCT<_: VARIANT>) IS NULL, NULL, named_struct({', '.join(fields)}))"
+        fields = (f"{_literal(f.name)}, {_typed(root, _inside(path, f.name), f.dataType)}" for f in data_type)
+        return f"IF({_is_object(root, path)}, named_struct({', '.join(fields)}), NULL)"
     if isinstance(data_type, ArrayType):
-        return f"transform(try_cast({value} AS ARRAY<VARIANT>), item -> {_typed('item', data_type.elementType)})"
-    cast = f"try_cast({value} AS {data_type.simpleString()})"
+        return f"transform({_get(root, path, 'array<variant>')}, item -> {_typed('item', '$', data_type.elementType)})"
+    value = _get(root, path, data_type.simpleString())
     for family, test in _ACCEPTED_KINDS.items():
         if isinstance(data_type, family):
-            return f"IF(schema_of_variant({value}) {test}, {cast}, NULL)"
-    return cast
+            return f"IF(schema_of_variant({_get(root, path, 'variant')}) {test}, {value}, NULL)"
+    return value
+
+
+def _is_object(root: str, path: str) -> str:
+    return f"{_get(root, path, 'struct<_: variant>')} IS NOT NULL"
+
+
+def _get(root: str, path: str, type_name: str) -> str:
+    return f"try_variant_get({root}, {_literal(path)}, {_literal(type_name)})"
+
+
+def _inside(path: str, name: str) -> str:
+    return f'{path}["{name}"]'
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def stamped_line(content: Column, fetched_at: Column) -> Column:

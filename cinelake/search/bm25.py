@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import label, tokens
@@ -38,8 +38,9 @@ def search(documents: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     wanted = skew_safe_join(nominees, weighted.select("query", "term", "idf"), "query")
     scores = (
         skew_safe_join(wanted, postings, ["term", "tmdb_id"])
-        .groupBy("query", "tmdb_id")
+        .groupBy(*nominees.columns)
         .agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
+        .where(F.col("score") >= F.col("sure_score"))
     )
     ranked = top_k(scores, ["query"], [best_first("score", SCORE_DECIMALS), "tmdb_id"], k)
     return ranked.select("query", "rank", "tmdb_id", "score")
@@ -70,7 +71,7 @@ def _term_bounds(postings: DataFrame, n_documents: int, k: int) -> DataFrame:
 
 
 def _nominees(weighted: DataFrame, postings: DataFrame) -> DataFrame:
-    """The (query, tmdb_id) pairs that could still be among the best.
+    """The (query, tmdb_id) pairs that could still be among the best, with the search's `sure_score`.
 
     A document is nominated through the rarest search term that it has, and only if that posting
     and the most that all commoner terms could add reach the search's sure score.
@@ -81,11 +82,16 @@ def _nominees(weighted: DataFrame, postings: DataFrame) -> DataFrame:
     sure_score = F.max(idf * F.col("kth")).over(query) - 2 * 10**-SCORE_DECIMALS
     others_at_most = F.coalesce(F.sum(idf * F.col("best")).over(commoner), F.lit(0.0))
     probes = (
-        weighted.withColumn("needed", F.greatest((sure_score - others_at_most) / idf, F.lit(0.0)))
+        weighted.withColumn("sure_score", sure_score)
+        .withColumn("needed", F.greatest((F.col("sure_score") - others_at_most) / idf, F.lit(0.0)))
         .where(F.col("needed") <= F.col("best"))
-        .withColumn("level", F.explode(F.sequence(F.floor(F.col("needed") * LEVELS), F.floor(F.col("best") * LEVELS))))
+        .withColumn("level", F.explode(F.sequence(_level("needed"), _level("best"))))
     )
-    filed = postings.withColumn("level", F.floor(F.col("strength") * LEVELS))
+    filed = postings.withColumn("level", _level("strength"))
     strong_enough = F.col("strength") >= F.col("needed")
     met = skew_safe_join(filed, probes, ["term", "level"], condition=strong_enough)
-    return met.select("query", "tmdb_id").distinct()
+    return met.select("query", "tmdb_id", "sure_score").distinct()
+
+
+def _level(strength: str) -> Column:
+    return F.floor(F.col(strength) * LEVELS)

@@ -36,9 +36,13 @@ class RatingStar:
         def add_seconds() -> None:
             years = ratings.select(epoch_year(F.col("timestamp")).alias("year"))
             known = in_partitions_of(self.rating_time.read(before=batch), years, "year")
-            known = known.select(F.col("timestamp").alias("known"))
-            seconds = ratings.select("timestamp").distinct()
-            fresh = seconds.join(known, F.col("timestamp").eqNullSafe(F.col("known")), "anti")
+            fresh = (
+                ratings.select("timestamp", F.lit(True).alias("is_new"))
+                .union(known.select("timestamp", F.lit(False)))
+                .groupBy("timestamp")
+                .agg(F.bool_and("is_new").alias("is_new"))
+                .where("is_new")
+            )
             self.rating_time.write(star.rating_time(fresh), batch)
 
         run_together(self._spark, add_seconds, lambda: self.rating.write(star.rating(ratings), batch))
