@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ratings import is_valid
 from cinelake.functions.text import label, word_count
-from cinelake.operators.joins import asof_join, skew_safe_join
+from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.merge import keyed
+from cinelake.operators.ordering import asof_join
 from cinelake.operators.ranking import top_k
 from cinelake.plans.star import movie_keywords, movie_reviews
 

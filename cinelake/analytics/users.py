@@ -1,4 +1,4 @@
-"""Reports by user. A very active user is reduced to genres, months or half hours before any window."""
+"""Reports by user. The ratings of a very active user never meet in one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from cinelake.functions.dates import epoch_month
 from cinelake.functions.ratings import has_time, on_scale
 from cinelake.operators.hot_keys import hot_keys, per_key
 from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.ordering import running_total
 from cinelake.operators.ranking import top_k
 from cinelake.plans.ratings import current_ratings
 
@@ -44,26 +45,29 @@ def rating_sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
     timed = ratings.where(has_time())
 
     def by_rating(rows: DataFrame) -> DataFrame:
-        return _sessions(rows.distinct().withColumn("session_no", _session_no("timestamp", "timestamp", max_gap)))
+        in_order = Window.partitionBy("userid").orderBy("timestamp")
+        starts = _starts_session(F.col("timestamp") - F.lag("timestamp").over(in_order), max_gap)
+        return _sessions(rows.distinct().withColumn("session_no", F.sum(starts).over(in_order)))
 
     def by_slot(rows: DataFrame) -> DataFrame:
-        # No session ends inside a slot of `max_gap` seconds, and the calendar bounds a user's slots.
+        # No session ends inside a slot of `max_gap` seconds, and only the slot before can lead into it.
         rows = rows.withColumn("slot", F.floor(F.col("timestamp") / max_gap))
         slots = rows.groupBy("userid", "slot").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        numbered = slots.select("userid", "slot", _session_no("first", "last", max_gap).alias("session_no"))
+        before = slots.select("userid", (F.col("slot") + 1).alias("slot"), F.col("last").alias("previous"))
+        starts = _starts_session(F.col("first") - F.col("previous"), max_gap)
+        slots = slots.join(before, ["userid", "slot"], "left")
+        numbered = running_total(slots, ["userid"], ["slot"], starts, "session_no")
         return _sessions(skew_safe_join(rows.distinct(), numbered, ["userid", "slot"]))
 
     return per_key(timed, hot_keys(timed, "userid"), together=by_rating, spread=by_slot)
 
 
-def _session_no(start: str, end: str, max_gap: int) -> Column:
-    in_order = Window.partitionBy("userid").orderBy(start)
-    continues = F.col(start) - F.lag(end).over(in_order) <= max_gap
-    return F.sum(F.when(continues, 0).otherwise(1)).over(in_order).cast("int")
+def _starts_session(gap: Column, max_gap: int) -> Column:
+    return F.when(gap <= max_gap, 0).otherwise(1)
 
 
 def _sessions(numbered: DataFrame) -> DataFrame:
-    return numbered.groupBy("userid", "session_no").agg(
+    return numbered.groupBy("userid", F.col("session_no").cast("int").alias("session_no")).agg(
         F.min("timestamp").alias("start_timestamp"),
         F.max("timestamp").alias("end_timestamp"),
         F.count("*").alias("n_ratings"),

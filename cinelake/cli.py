@@ -11,6 +11,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinelake.catalog import named_queries
 from cinelake.plans import builds, landing, ratings, snapshot, star
@@ -18,7 +19,7 @@ from cinelake.plans.folders import DocumentFolder
 from cinelake.quality import checks
 from cinelake.schemas import RESULTS, TABLES
 from cinelake.session import create_session
-from cinelake.sources import change_feed, changesets, delivery, response_log
+from cinelake.sources import change_feed, delivery, response_log
 from cinelake.sources.jdbc import LogDatabase
 from cinelake.sources.tables import write_parquet
 from cinelake.sources.versioned import VersionedTable
@@ -32,6 +33,7 @@ Command = Callable[[SparkSession, Namespace], Sequence[str] | None]
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "folder of the rating site's CSV files"},
+    "part": {"choices": ["ratings", "movies", "links"], "help": "the delivered table"},
     "raw": {"help": "folder of the typed input tables"},
     "documents": {"help": "folder of the changesets and the snapshot"},
     "results": {"help": "folder of the published results"},
@@ -45,6 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "url": {"help": "JDBC URL of a database that all executors can reach"},
     "table": {"help": "name of the log's table in the database"},
     "prefix": {"help": "merge the changesets whose day starts with this; '' for all"},
+    "fields": {"help": "further members of the payloads to keep from now on, such as 'runtime int'"},
     "day": {**_DAY, "help": "the day to process"},
     "first": {**_DAY, "help": "the first day"},
     "last": {**_DAY, "help": "the last day, included"},
@@ -81,14 +84,18 @@ def land(spark: SparkSession, args: Namespace) -> None:
         print(f"{table}: {landed.accepted} accepted, {landed.rejected} rejected, {landed.skipped} skipped")
 
 
-@command("delivery", "output", optional=["parquet"])
-def merge_ratings(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a delivery into a table of current ratings, which starts from --parquet if it is new."""
+@command("delivery", "part", "output", optional=["parquet"])
+def merge_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Upsert one part of a delivery into a versioned table, which starts from --parquet if it is new."""
     table = VersionedTable(spark, args.output)
     if args.parquet and table.latest() is None:
         table.adopt(args.parquet)
-    commit = ratings.merge_rating_delivery(table, delivery.read_delivered_lines(spark, args.delivery, "ratings"))
-    print(f"committed version {commit.number}; {commit.n_rejected} lines rejected")
+    if args.part == "ratings":
+        commit = ratings.merge_rating_delivery(table, delivery.read_delivered_lines(spark, args.delivery, args.part))
+    else:
+        lines = delivery.read_delivered_table(spark, args.delivery, args.part)
+        commit = landing.merge_movie_rows(table, delivery.accepted_rows(lines))
+    print(f"committed version {commit.number}; {commit.n_rejected} rows quarantined")
 
 
 @command("export", "output")
@@ -139,18 +146,18 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     DocumentFolder(spark, args.documents).snapshot.adopt(args.parquet)
 
 
-@command("documents", optional=["prefix"])
+@command("documents", optional=["prefix", "fields"])
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge changesets into the snapshot, start one from them, or keep it."""
-    print(snapshot.refresh_snapshot(DocumentFolder(spark, args.documents), args.prefix))
+    extra_fields = StructType.fromDDL(args.fields) if args.fields else StructType()
+    print(snapshot.refresh_snapshot(DocumentFolder(spark, args.documents, extra_fields), args.prefix))
 
 
 @command("documents", "first", "last")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge missed days one at a time, resuming at the first unfinished one."""
     folder = DocumentFolder(spark, args.documents)
-    changes = changesets.read_changesets(spark, folder.changesets)
-    for day in snapshot.backfill(folder.snapshot, changes, args.first, args.last):
+    for day in snapshot.backfill(folder.snapshot, folder.read_changes(), args.first, args.last):
         print(f"merged {day}")
 
 
@@ -252,7 +259,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         failures = args.run(SparkSession.getActiveSession() or create_session(), args) or []
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         failures = [str(error)]
     for failure in failures:
         print(f"FAILED: {failure}", file=sys.stderr)

@@ -72,10 +72,9 @@ def calendar_parts(seconds: Column, zone: str = "UTC") -> dict[str, Column]:
     }
 
 
-def floor_time(time: Column, seconds: int) -> Column:
-    """A zone-less timestamp moved back to a multiple of `seconds` after its midnight."""
-    elapsed = F.hour(time) * SECONDS_PER_HOUR + F.minute(time) * 60 + F.second(time)
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(secs=elapsed - elapsed % seconds)
+def hour_start(time: Column) -> Column:
+    """The start of the clock hour of a zone-less timestamp."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
 def day_key(time: Column) -> Column:

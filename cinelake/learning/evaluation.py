@@ -1,4 +1,4 @@
-"""The split between what a model learns from and what it is judged on."""
+"""The split between what a model learns from and what it is measured on."""
 
 from __future__ import annotations
 

@@ -21,11 +21,12 @@ def suggest_genres(catalog: DataFrame, links: DataFrame, documents: DataFrame) -
     stored = documents.select(F.col("id").alias("tmdbid")).distinct()
     labels = F.array_remove(genre_list(F.col("genres")), NO_GENRES)
     role = F.when(F.size(labels) == 0, "unlabelled").when(is_held_out("movieid"), "held_out").otherwise("training")
-    linked = skew_safe_join(catalog.join(links, "movieid"), stored, "tmdbid", "semi")
-    movies = materialize(
-        linked.select("movieid", F.col("tmdbid").alias("tmdb_id"), "genres", labels.alias("labels"), role.alias("role")),
-        "movies",
+    linked = (
+        skew_safe_join(catalog.join(links, "movieid"), stored, "tmdbid", "semi")
+        .select("movieid", F.col("tmdbid").alias("tmdb_id"), "genres")
+        .withColumns({"labels": labels, "role": role})
     )
+    movies = materialize(linked, "movies")
     texts = skew_safe_join(document_texts(documents), movies.drop("genres"), "tmdb_id")
     terms = materialize(term_occurrences(texts).select("movieid", "labels", "role", "term").distinct(), "terms")
 

@@ -101,11 +101,10 @@ def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     to_pool = (
         to_nodes.where("dead_end or pool")
         .groupBy("pool", "node")
-        .agg(F.lit(0).alias("target"), F.sum(F.col("share") * F.col("dead_end").cast("int")).alias("share"))
-    )
-    return (
-        to_nodes.drop("dead_end").withColumn("to_pool", F.lit(False)).unionByName(to_pool.withColumn("to_pool", F.lit(True)))
+        .agg(F.sum(F.col("share") * F.col("dead_end").cast("int")).alias("share"))
+        .withColumns({"target": F.lit(0), "to_pool": F.lit(True)})
     )
+    return to_nodes.drop("dead_end").withColumn("to_pool", F.lit(False)).unionByName(to_pool)
 
 
 def _received(moves: DataFrame, amount: Column) -> DataFrame:

@@ -1,15 +1,12 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""A join that stays balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.dates import SECONDS_PER_DAY
-from cinelake.storage import materialize
-
 
 def skew_safe_join(
     rows: DataFrame,
@@ -36,38 +33,3 @@ def skew_safe_join(
     if condition is not None:
         matches.append(condition)
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
-
-
-def asof_join(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], name: str
-) -> DataFrame:
-    """Give each row the struct `name`: `time` and `values` of its key's latest event up to its time.
-
-    `time` is in epoch seconds. Among events of one second the greatest `values` win. Rows and
-    events are never paired: both are reduced to one entry per second, a running maximum answers
-    within each day, and a second one carries the answer from day to day. No window therefore holds
-    more than the seconds of a day or the days of the calendar.
-    """
-    asked = rows.where(F.col(time).isNotNull()).select(*keys, time)
-    relevant = skew_safe_join(
-        events.where(F.col(time).isNotNull()), asked.select(*keys).distinct(), keys, "semi"
-    )
-    seconds = materialize(
-        relevant.select(*keys, time, F.struct(time, *values).alias("_event"))
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max("_event").alias("_event"))
-        .withColumn("_day", F.floor(F.col(time) / SECONDS_PER_DAY)),
-        "asof",
-    )
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        seconds.groupBy(*keys, "_day")
-        .agg(F.max("_event").alias("_last"))
-        .select(*keys, "_day", F.max("_last").over(earlier_days).alias("_carried"))
-    )
-    same_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    answers = seconds.join(carried, [*keys, "_day"]).select(
-        *keys, time, F.coalesce(F.max("_event").over(same_day), "_carried").alias(name)
-    )
-    return skew_safe_join(rows, answers, [*keys, time], "left")

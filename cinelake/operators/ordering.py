@@ -7,7 +7,7 @@ summary row per group and range. Keys must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from cinelake.storage import materialize
 
 ROWS_PER_EXPLODE = 100_000
 
+Aggregate = Callable[[Column], Column]
+
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return materialize(
@@ -24,22 +26,48 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     )
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, aggregate: Aggregate
 ) -> DataFrame:
-    """Add `name`: the sum of `weight` over the group's rows up to this one. `order` must be total."""
+    """Add the aggregate of a group's earlier ranges (`_before`) and of its rows so far in this one (`_inside`)."""
     ranged = _in_ranges(rows, keys, order)
-    ranges_so_far = Window.partitionBy(*keys).orderBy("_range")
-    offsets = (
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.sum(weight).alias("_sum"))
-        .select(*keys, "_range", (F.sum("_sum").over(ranges_so_far) - F.col("_sum")).alias("_offset"))
+        .agg(aggregate(value).alias("_whole"))
+        .select(*keys, "_range", aggregate(F.col("_whole")).over(earlier).alias("_before"))
     )
-    rows_so_far = (
-        Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(carried, [*keys, "_range"]).withColumn("_inside", aggregate(value).over(so_far))
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `weight` over the group's rows up to this one. `order` must be total."""
+    total = F.zeroifnull("_before") + F.col("_inside")
+    return _running(rows, keys, order, weight, F.sum).select(*rows.columns, total.alias(name))
+
+
+def asof_join(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], name: str
+) -> DataFrame:
+    """Give each row the struct `name`: `time` and `values` of its key's latest event up to its own time.
+
+    Among events of one time the greatest `values` win. Rows and events are never paired: both are
+    reduced to one entry per key and time, over which a running maximum gives the answers.
+    """
+    asked = rows.select(*keys, time).dropna()
+    relevant = skew_safe_join(events.dropna(subset=time), asked.select(*keys).distinct(), keys, "semi")
+    moments = (
+        relevant.select(*keys, time, F.struct(time, *values).alias("_event"))
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*keys, time)
+        .agg(F.max("_event").alias("_event"))
     )
-    total = F.col("_offset") + F.sum(weight).over(rows_so_far)
-    return ranged.join(offsets, [*keys, "_range"]).select(*rows.columns, total.alias(name))
+    answers = _running(moments, keys, [time], F.col("_event"), F.max)
+    latest = F.coalesce("_inside", "_before").alias(name)
+    return skew_safe_join(rows, answers.select(*keys, time, latest), [*keys, time], "left")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -15,7 +15,6 @@ from cinelake.plans.folders import DocumentFolder
 from cinelake.plans.snapshot import merge_changes
 from cinelake.quality import checks
 from cinelake.quality.checks import KnownMovie
-from cinelake.sources.changesets import list_changesets, read_changesets
 from cinelake.sources.response_log import export_changesets
 from cinelake.sources.tables import read_table, read_tables
 from cinelake.storage import run_together
@@ -94,8 +93,8 @@ def _merge_and_publish(
     documents: DocumentFolder, prefix: str, raw_folder: str, result_folder: str
 ) -> dict[str, int]:
     spark, snapshot = documents.spark, documents.snapshot
-    if snapshot.latest() is None and not list_changesets(spark, documents.changesets, prefix):
+    if snapshot.latest() is None and not documents.has_changes(prefix):
         raise FileNotFoundError(f"{documents.root} has no snapshot and no changesets to start one from")
-    commit = merge_changes(snapshot, read_changesets(spark, documents.changesets, prefix))
+    commit = merge_changes(snapshot, documents.read_changes(prefix))
     links, catalog = read_tables(spark, raw_folder, "movie_links", "movie_catalog")
     return star.publish(spark, star.document_results(links, snapshot.read(commit), catalog), result_folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.documents import has_keywords, keyword_text
 from cinelake.operators.joins import skew_safe_join
-from cinelake.operators.merge import keyed, newest_versions
+from cinelake.operators.merge import keyed, newest_versions, untouched
 from cinelake.schemas import DOCUMENT_FIELDS
 from cinelake.sources.changesets import VERSION
 from cinelake.storage import materialize
@@ -42,6 +42,13 @@ def document_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_on(documents: DataFrame, history: DataFrame, day: date) -> DataFrame:
+    """The snapshot at the end of a past day: the versions valid then, and the documents without one yet."""
+    over = F.coalesce(F.col("valid_to") <= F.lit(day), F.lit(False))
+    valid = history.where((F.col("valid_from") <= F.lit(day)) & ~over).drop("version_no", "valid_to")
+    return untouched(documents, valid).distinct().unionByName(valid, allowMissingColumns=True)
+
+
 def snapshot_diff(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """A dry run of the merge: for each changed id, what would happen and to which fields."""
     content = F.struct(*DOCUMENT_FIELDS)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.responses import succeeded, success_span
 from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.merge import upsert
 from cinelake.plans.folders import DocumentFolder
 from cinelake.sources import delivery, id_lists, response_log
 from cinelake.sources.changesets import read_lines
 from cinelake.sources.tables import table_path, write_parquet
-from cinelake.storage import run_together
+from cinelake.sources.versioned import Commit, VersionedTable
+from cinelake.storage import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,20 @@ def _land_table(spark: SparkSession, delivery_folder: str, raw_folder: str, tabl
     return Landed(n_accepted, n_rejected, seen.get["skipped"])
 
 
+def merge_movie_rows(table: VersionedTable, delivered: DataFrame) -> Commit:
+    """Commit the catalogue or the links after a delivery of their rows, keeping one row per movie.
+
+    A delivery that gives a movie different rows does not say which is right. Those rows go to the
+    version's quarantine, as do rows without a movie, and the stored row stands.
+    """
+    parent = table.latest()
+    rows = materialize(delivered.distinct(), "delivered")
+    certain = rows.groupBy("movieid").count().where(F.col("count") == 1).select("movieid")
+    stored = table.read(parent) if parent else rows.limit(0)
+    merged = upsert(stored, skew_safe_join(rows, certain, "movieid", "semi"), "movieid")
+    return table.commit(merged, parent, skew_safe_join(rows, certain, "movieid", "anti"))
+
+
 def prepare_fetch_list(spark: SparkSession, export_path: str, id_list_path: str) -> DataFrame:
     """Turn the service's id export into the list that a crawler works off, and return that list."""
     id_lists.write_id_list(id_lists.distinct_ids(id_lists.read_id_export(spark, export_path)), id_list_path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,9 +179,20 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each document's versions with the days they were valid, so that any past day can be queried."""
+    history = _stored_history(spark, data_dir)
+    return history.select("id", "version_no", "valid_from", "valid_to", *flat_document()[1:])
+
+
+def snapshot_week_ago(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot as it stood a week before the last changeset, from the history, to repeat a past build."""
+    documents, lines = read_tables(spark, data_dir, "movie_docs", "doc_changes")
+    day = (changes.day_span(lines)[1] or date.today()) - timedelta(weeks=1)
+    return changes.snapshot_on(documents, _stored_history(spark, data_dir), day).select(*flat_document(), "valid_from")
+
+
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = changes.document_history(read_table(spark, data_dir, "doc_changes"))
-    stored = replace_table(history, f"{scratch_folder(spark, 'history')}/versions")
-    return stored.select("id", "version_no", "valid_from", "valid_to", *flat_document()[1:])
+    return replace_table(history, f"{scratch_folder(spark, 'history')}/versions")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +222,20 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     table.adopt(table_path(data_dir, "ratings"))
     lines = read_table(spark, data_dir, "csv_lines").where(delivery.delivered_table() == "ratings")
     return table.read(ratings.merge_rating_delivery(table, lines))
+
+
+def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the next CSV delivery into the catalogue and the links, and return both side by side."""
+    work = scratch_folder(spark, "catalog")
+    names = ("movies", "links")
+    lines = read_table(spark, data_dir, "csv_lines").where(delivery.delivered_table().isin(*names))
+    delivery.write_delivery(lines, f"{work}/delivery")
+
+    def merged(name: str) -> DataFrame:
+        table = VersionedTable(spark, f"{work}/{name}")
+        table.adopt(table_path(data_dir, delivery.RAW_TABLES[name]))
+        delivered = delivery.accepted_rows(delivery.read_delivered_table(spark, f"{work}/delivery", name))
+        return table.read(landing.merge_movie_rows(table, delivered))
+
+    catalog, links = run_together(spark, *(partial(merged, name) for name in names))
+    return catalog.join(links, "movieid", "full")

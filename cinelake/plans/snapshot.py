@@ -13,12 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cinelake.operators import merge
 from cinelake.plans.folders import DocumentFolder
-from cinelake.schemas import DATE, DOCUMENT, LONG, TEXT, TIME, record
-from cinelake.sources.changesets import VERSION, list_changesets, read_changesets
+from cinelake.schemas import DATE, LONG, TEXT, TIME, record
+from cinelake.sources.changesets import VERSION
 from cinelake.sources.tables import literal_table, read_parquet, write_parquet
 from cinelake.sources.versioned import Commit, VersionedTable
 from cinelake.storage import run_together, scratch_folder
@@ -59,15 +58,15 @@ def tidy_import(snapshot: VersionedTable) -> None:
         merge_changes(snapshot, literal_table(snapshot.spark, [], record(id=LONG, file_day=DATE)))
 
 
-def refresh_snapshot(folder: DocumentFolder, prefix: str | None = None, schema: StructType = DOCUMENT) -> str:
+def refresh_snapshot(folder: DocumentFolder, prefix: str | None = None) -> str:
     """Bring the snapshot up to date with the changesets under `prefix` and say what was done.
 
     None asks for no changesets and '' for all. Without any, the snapshot is kept unwritten; without
     a snapshot, they start one. Raises FileNotFoundError if there is neither.
     """
     has_snapshot = folder.snapshot.latest() is not None
-    if prefix is not None and list_changesets(folder.spark, folder.changesets, prefix):
-        merge_changes(folder.snapshot, read_changesets(folder.spark, folder.changesets, prefix, schema))
+    if prefix is not None and folder.has_changes(prefix):
+        merge_changes(folder.snapshot, folder.read_changes(prefix))
         return MERGED if has_snapshot else BOOTSTRAPPED
     if has_snapshot:
         return KEPT

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT userid, movieid, CASE
         WHEN rating IS NULL THEN 'missing_rating'
         WHEN rating NOT BETWEEN 0.5 AND 5 THEN 'off_scale'
@@ -9,4 +9,4 @@ WITH judged AS (
     FROM ratings LEFT JOIN current_ratings c USING (userid, movieid, rating, timestamp)
 )
 SELECT verdict, count(*) AS n_rows, count(DISTINCT userid) AS n_users, count(DISTINCT movieid) AS n_movies
-FROM judged GROUP BY verdict
+FROM classified GROUP BY verdict

@@ -94,6 +94,11 @@ def removed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The announced changes that were not fetched yet, the most rated documents first."""
+    return crawl.fetch_backlog(*read_tables(spark, data_dir, "change_pages", "fetch_log", "movie_links", "ratings"))
+
+
 def fetch_rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the crawl kept to the service's rate limit, hour by hour."""
     return crawl.rate_limit_audit(read_table(spark, data_dir, "fetch_log"))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.schemas import DATE, LONG, record
+from cinelake.sources.tables import replace_files, replace_partitions
 
 ID_LIST = record(id=LONG)
 
 
 def write_id_export(export: DataFrame, path: str) -> None:
     """Store the service's list of ids the way it publishes it: as gzipped JSON lines."""
-    export.write.json(path, mode="overwrite", compression="gzip")
+    replace_files(export, path, "json", compression="gzip")
 
 
 def read_id_export(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +29,7 @@ def distinct_ids(rows: DataFrame) -> DataFrame:
 
 def write_id_list(rows: DataFrame, path: str) -> None:
     """Replace a list of ids: CSV without a header, one id on each line."""
-    rows.select("id").dropna().write.csv(path, mode="overwrite")
+    replace_files(rows.select("id").dropna(), path, "csv")
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
@@ -38,8 +39,7 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
 
 def write_daily_id_lists(rows: DataFrame, folder: str) -> None:
     """Replace the id list of each `feed_day` in `rows`, leaving other days alone."""
-    writer = rows.select("feed_day", "id").hint("rebalance", "feed_day").write.partitionBy("feed_day")
-    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
+    replace_partitions(rows.select("feed_day", "id").hint("rebalance", "feed_day"), folder, "csv", ["feed_day"])
 
 
 def read_daily_id_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,7 +131,7 @@ def sink_json_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "fetch_log")
     response_log.export_changesets(log, folder.changesets, folder.unusable_payloads)
     n_members = F.array_size(F.json_object_keys("line")) - 1
-    return changesets.read_changesets(spark, folder.changesets).select(
+    return folder.read_changes().select(
         F.col("file_day").alias("day"), "fetched_at", "id", "title", "overview", n_members.alias("n_members")
     )
 

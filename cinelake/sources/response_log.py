@@ -12,7 +12,7 @@ from cinelake.functions.dates import in_days
 from cinelake.functions.payloads import member, members, stamped_line, with_payload
 from cinelake.functions.responses import fetch_day, succeeded
 from cinelake.schemas import DATE, DOCUMENT, LONG, TABLES, record
-from cinelake.sources.tables import read_parquet
+from cinelake.sources.tables import read_parquet, replace_partitions, write_parquet
 from cinelake.storage import run_together
 
 LOG = StructType([*TABLES["fetch_log"], *record(day=DATE)])
@@ -25,8 +25,10 @@ def log_rows(responses: DataFrame) -> DataFrame:
 
 def append_to_log(responses: DataFrame, path: str, reset: bool = False) -> None:
     """Add every response, failures included, to the log. With `reset` the log starts afresh."""
-    writer = log_rows(responses).hint("rebalance", "day").write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite" if reset else "append", partitionBy="day")
+    if reset:
+        write_parquet(log_rows(responses), path, ["day"])
+    else:
+        log_rows(responses).hint("rebalance", "day").write.parquet(path, mode="append", partitionBy="day")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -79,8 +81,9 @@ def export_changesets(
     without a JSON object go to `quarantine`, by day as well. Each task writes its own rows, so
     nothing is shuffled and a busy day is written in parallel.
     """
-    lines, unusable = (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-        for rows in split_exportable(successes(log, start, end))
+    lines, unusable = split_exportable(successes(log, start, end))
+    run_together(
+        log.sparkSession,
+        lambda: replace_partitions(lines, folder, "text", ["day"]),
+        lambda: replace_partitions(unusable, quarantine, "parquet", ["day"]),
     )
-    run_together(log.sparkSession, lambda: lines.text(folder), lambda: unusable.parquet(quarantine))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from cinelake.schemas import TABLES
 
 # RFC 4180 with a header. A fixed line separator keeps CRLF inside a field as it is.
 _CSV_FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# The names of the data files and partition folders that Spark writes.
+_TABLE_PART = re.compile(r"part-|\w+=")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,19 +49,33 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a Parquet table and return the number of rows written, counted on the way.
+def replace_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options) -> int:
+    """Replace the table at `path` and return the number of rows written, counted on the way.
 
-    A partitioned table is rebalanced first: small folders get one file and large ones many tasks.
+    A folder that holds anything but a table's own files is refused, so a mistyped path destroys
+    nothing. A partitioned table is rebalanced first: small folders get one file, large ones many.
     """
+    foreign = [name for name in storage.list_names(rows.sparkSession, path) if not _TABLE_PART.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not a table that may be replaced")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    writer.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="static", **options)
     return written.get["n_rows"]
 
 
+def replace_partitions(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that `rows` fall in and leave all others alone."""
+    rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="dynamic")
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a Parquet table and return the number of rows written."""
+    return replace_files(rows, path, "parquet", partition_by)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
     write_parquet(rows, path, partition_by)
@@ -70,10 +87,8 @@ def write_csv(rows: DataFrame, path: str) -> int:
 
     Null is an empty field and the empty text is a pair of quotes.
     """
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("n_rows")).write.options(**_CSV_FORMAT)
-    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return written.get["n_rows"]
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return replace_files(rows, path, "csv", **_CSV_FORMAT, **keep_spaces)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -31,7 +31,7 @@ def apply_changesets(folder: DocumentFolder, **options: str | int) -> None:
     run_available(
         stream_lines(folder.spark, folder.changesets, **options),
         f"{folder.root}/checkpoints/merge",
-        lambda lines, _: merge_changes(folder.snapshot, parse_lines(lines)),
+        lambda lines, _: merge_changes(folder.snapshot, parse_lines(lines, folder.document_schema())),
     )
     tidy_import(folder.snapshot)
 

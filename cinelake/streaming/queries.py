@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.documents import flat_document
 from cinelake.plans.folders import DocumentFolder
-from cinelake.sources.changesets import deliver_changesets, read_changesets
+from cinelake.sources.changesets import deliver_changesets
 from cinelake.sources.tables import read_table
 from cinelake.storage import scratch_folder
 from cinelake.streaming import documents, ratings
@@ -29,8 +29,7 @@ def stream_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each successful response to its day's changeset as it arrives, and return the lines."""
     folder = DocumentFolder(spark, scratch_folder(spark, "documents"))
     replay(spark, data_dir, ["fetch_log"], lambda log: documents.export_responses(log, folder))
-    lines = read_changesets(spark, folder.changesets)
-    return lines.select(F.col("file_day").alias("day"), "fetched_at", "id", "title", "vote_count")
+    return folder.read_changes().select(F.col("file_day").alias("day"), "fetched_at", "id", "title", "vote_count")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

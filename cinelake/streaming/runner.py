@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cinelake.operators.ranking import greatest_per_key
 from cinelake.schemas import LONG, TABLES, record
-from cinelake.sources.tables import read_parquet
+from cinelake.sources.tables import read_parquet, replace_partitions
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, **options: str | int) -> DataFrame:
@@ -36,8 +36,7 @@ def write_batch(
     """Add one batch to a table, in `batch=` folders of its own that a repeat simply replaces."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.withColumn("batch", F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, "overwrite", [*partition_by, "batch"])
+    replace_partitions(rows.withColumn("batch", F.lit(batch)), path, file_format, [*partition_by, "batch"])
 
 
 @dataclass(frozen=True)

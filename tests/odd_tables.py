@@ -42,8 +42,10 @@ BROKEN_PAYLOADS = [
     '{"id": "101", "title": "id is text"}',
     '{"id": 101.0}',
     '{"ID": 101, "success": false}',
-    '{"id": 102, "title": 5, "budget": "7", "revenue": 1.5, "vote_average": 7, "keywords": [], "reviews": {"results": 3}}',
-    '{"id": 103, "title": {"a": 1}, "vote_average": "7.5", "keywords": {"keywords": [null, 4, {"name": 1}]}, "x": null}',
+    '{"id": 102, "title": 5, "budget": "7", "revenue": 1.5, "vote_average": 7}',
+    '{"id": 104, "keywords": [], "reviews": {"results": 3}}',
+    '{"id": 103, "title": {"a": 1}, "vote_average": "7.5"}',
+    '{"id": 105, "keywords": {"keywords": [null, 4, {"name": 1}]}, "x": null}',
 ]
 BROKEN_PAGES = [
     None,
@@ -67,8 +69,8 @@ DELIVERY = {
         *('1,1,"open,5', '1,1,mid"quote,5', '1,1,"a"b,5', '1,1,"a\rb",5'),
     ],
     "tags/reordered.csv": ["tag,timestamp,movieId,userId", "late,9,2,1"],
-    "movies/a.csv": ["movieId,title,genres", '7,"The ""Big"", One (1999)",Drama|War', "8,,", "9,Short"],
-    "links/a.csv": ["movieId,imdbId,tmdbId", "7,0000123,", "8,tt9,108", "9,01,1.0"],
+    "movies/a.csv": ["movieId,title,genres", '7,"The ""Big"", One (1999)",Drama|War', "8,,", "8,,", "9,Short"],
+    "links/a.csv": ["movieId,imdbId,tmdbId", "7,0000123,", "8,tt9,108", "9,01,1.0", "10,1,1", "10,2,2", ",3,3", "99,,"],
     "notes/a.csv": ["movieId,note", "1,ignored"],
 }
 

@@ -17,6 +17,7 @@ DELIVERY = {
     "links.csv": "movieId,imdbId,tmdbId\n1,001,101\n2,002,102\n",
     "ratings.csv": "userId,movieId,rating,timestamp\n7,1,4.5,1546214400\n8,2,3.0,0\n",
 }
+KNOWN_MOVIE = ["--expect", "2", "Quolth (2004)", "Quolth"]
 
 
 def run(command, *more, **options):
@@ -43,9 +44,9 @@ def lake(spark, tmp_path_factory):
 
     assert run("land", delivery=write_files(root / "delivery", DELIVERY), raw=root / "raw") == 0
     assert run("initial-load", export=export, responses=first, log=root / "log", documents=root / "documents") == 0
-    assert run("full-build", "--expect", "2", "Quolth (2004)", "Quolth", **folders) == 1
+    assert run("full-build", *KNOWN_MOVIE, **folders) == 1
     assert run("append-log", responses=second, log=root / "log") == 0
-    assert run("daily-update", "--expect", "2", "Quolth (2004)", "Quolth", day="2024-03-02", log=root / "log", **folders) == 0
+    assert run("daily-update", *KNOWN_MOVIE, day="2024-03-02", log=root / "log", **folders) == 0
     return root
 
 
@@ -63,7 +64,7 @@ def test_a_missing_table_fails_its_check(lake, capsys):
 
 
 def test_a_wrong_title_fails_its_check_and_names_the_movie(lake, capsys):
-    assert run("check-titles", "--expect", "2", "Quolth (2004)", "quolth", raw=lake / "raw", results=lake / "results") == 1
+    assert run("check-titles", *KNOWN_MOVIE[:-1], "quolth", raw=lake / "raw", results=lake / "results") == 1
     assert "movie 2: expected the result title 'quolth'" in capsys.readouterr().err
 
 
@@ -86,9 +87,10 @@ def test_a_named_query_runs_on_the_raw_zone(spark, lake, tmp_path):
 def test_merging_a_delivery_again_changes_no_rating(spark, lake, tmp_path):
     ratings = VersionedTable(spark, str(tmp_path))
     for outcome in ("inserted", "kept"):
-        assert run("merge-ratings", delivery=lake / "delivery", output=tmp_path) == 0
+        assert run("merge-delivery", delivery=lake / "delivery", part="ratings", output=tmp_path) == 0
         assert_rows(ratings.read(), [(7, 1, 4.5, 1546214400, outcome)])
-    assert_rows(spark.read.parquet(ratings.latest().rejected_path).select("line", "verdict"), [("8,2,3.0,0", "bad_time")])
+    rejected = spark.read.parquet(ratings.latest().rejected_path)
+    assert_rows(rejected.select("line", "verdict"), [("8,2,3.0,0", "bad_time")])
 
 
 def test_a_new_snapshot_is_backfilled_from_the_log(lake, tmp_path, capsys):

@@ -43,8 +43,8 @@ def test_calendar_parts_in_another_zone(spark):
 
 def test_times_survive_the_hour_that_the_session_zone_skips(spark):
     assert_maps(spark, dates.epoch_text(F.col("value")), {1710037805: "2024-03-10 02:30:05", None: None}, LONG)
-    floored = {datetime(2024, 3, 10, 2, 30, 19, 999999): datetime(2024, 3, 10, 2, 30, 10)}
-    assert_maps(spark, dates.floor_time(F.col("value"), 10), floored, TIME)
+    floored = {datetime(2024, 3, 10, 2, 30, 19, 999999): datetime(2024, 3, 10, 2)}
+    assert_maps(spark, dates.hour_start(F.col("value")), floored, TIME)
 
 
 def test_titles_agree_up_to_bracketed_groups(spark):

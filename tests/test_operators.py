@@ -62,6 +62,18 @@ def test_median_of_odd_and_even_groups_with_repeats(spark, many_ranges, groups):
     assert_rows(medians, [(key, float(median(values))) for key, values in groups.items()])
 
 
+def test_asof_answers_are_carried_across_ranges(spark, many_ranges, groups):
+    events = [(2, 100, "b"), (2, 100, "a"), (2, 900, "c"), (4, groups[4][5], "d")]
+    expected = [
+        (key, time, max((note for owner, at, note in events if owner == key and at <= time), default=None))
+        for key, times in groups.items()
+        for time in times
+    ]
+    notes = spark.createDataFrame([*events, (2, None, "timeless")], "key long, value long, note string")
+    joined = ordering.asof_join(frame_of(spark, groups | {5: [None]}), notes, ["key"], "value", ["note"], "last")
+    assert_rows(joined.select("key", "value", "last.note"), [*expected, (5, None, None)])
+
+
 def test_long_ranges_are_exploded_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_EXPLODE", 3)
     exploded = ordering.explode_range(spark.range(8), F.col("id"), "step")

@@ -9,8 +9,9 @@ import pytest
 from cinelake.operators import merge
 from cinelake.plans import snapshot
 from cinelake.plans.folders import DocumentFolder
+from cinelake.schemas import INT, record
 from cinelake.sources.versioned import VersionedTable
-from tests.support import assert_rows, rows_of, write_files
+from tests.support import assert_rows, write_files
 
 ROW = "id long, title string, version long"
 CHANGE = "id long, title string, file_day date, line_id long"
@@ -47,8 +48,8 @@ def test_late_and_repeated_changesets_change_nothing(spark, tmp_path):
 
 
 def test_further_fields_pass_through_and_rows_without_id_are_quarantined(spark, tmp_path):
-    stored = spark.createDataFrame([(1, "a", 90), (1, "a", 90), (None, "lost", 1)], "id long, title string, runtime int")
-    stored.write.parquet(str(tmp_path / "imported"))
+    stored = [(1, "a", 90), (1, "a", 90), (None, "lost", 1)]
+    spark.createDataFrame(stored, "id long, title string, runtime int").write.parquet(str(tmp_path / "imported"))
     table = VersionedTable(spark, str(tmp_path / "snapshot"))
     table.adopt(str(tmp_path / "imported"))
     update = spark.createDataFrame([("fi", "b", 2), ("sv", "cut", None)], "language string, title string, id long")
@@ -72,6 +73,15 @@ def test_refresh_fails_bootstraps_keeps_and_merges(spark, tmp_path):
     assert_rows(folder.snapshot.read().select("id"), [(1,), (2,)])
 
 
+def test_a_field_that_the_snapshot_has_once_is_read_from_later_changesets(spark, tmp_path):
+    files = {"2024-03-01.json": '{"id": 1, "runtime": 90}', "2024-03-02.json": '{"id": 2, "runtime": 95}'}
+    write_files(tmp_path / "changesets", files)
+    snapshot.refresh_snapshot(DocumentFolder(spark, str(tmp_path), record(runtime=INT)), "2024-03-01")
+    folder = DocumentFolder(spark, str(tmp_path))
+    snapshot.refresh_snapshot(folder, "2024-03-02")
+    assert_rows(folder.snapshot.read().select("id", "runtime"), [(1, 90), (2, 95)])
+
+
 class CrashingTable(VersionedTable):
     """Stops after the rows of its second version are written, but before they are committed."""
 
@@ -82,8 +92,8 @@ class CrashingTable(VersionedTable):
 
 
 def test_backfill_resumes_after_a_crash(spark, tmp_path):
-    lines = [(1, "a", day(1), 1), (1, "b", day(2), 2), (2, "c", day(2), 3), (None, None, day(2), 4), (2, "d", day(4), 0)]
-    changes = spark.createDataFrame([*lines, (3, "beyond", day(5), 9)], CHANGE)
+    lines = [(1, "a", day(1), 1), (1, "b", day(2), 2), (2, "c", day(2), 3), (None, None, day(2), 4)]
+    changes = spark.createDataFrame([*lines, (2, "d", day(4), 0), (3, "beyond", day(5), 9)], CHANGE)
     with pytest.raises(InterruptedError):
         snapshot.backfill(CrashingTable(spark, str(tmp_path)), changes, day(1), day(4))
     table = VersionedTable(spark, str(tmp_path))
@@ -91,7 +101,7 @@ def test_backfill_resumes_after_a_crash(spark, tmp_path):
 
     assert snapshot.backfill(table, changes, day(1), day(4)) == [day(2), day(4)]
     assert_rows(table.read().select("id", "title"), [(1, "b"), (2, "d")])
-    assert rows_of(snapshot.ledger(table)) == [(day(1), 1, 0, 1, 0, 1), (day(2), 3, 1, 1, 1, 2), (day(4), 1, 0, 0, 1, 2)]
+    assert_rows(snapshot.ledger(table), [(day(1), 1, 0, 1, 0, 1), (day(2), 3, 1, 1, 1, 2), (day(4), 1, 0, 0, 1, 2)])
 
     finished = table.latest()
     assert snapshot.backfill(table, changes, day(1), day(4)) == []

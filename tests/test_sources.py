@@ -28,6 +28,12 @@ def test_csv_keeps_every_value_and_replaces_old_files(spark, tmp_path):
     assert_rows(read_csv(spark, f"{path}/*.csv", schema), rows)
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), write_files(tmp_path, {"notes.txt": "keep me"}))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_landing_accounts_for_every_line_and_a_rerun_replaces(spark, tmp_path):
     first = {"links.csv": "movieId,imdbId,tmdbId\n1,007,5\n"}
     second = {
