@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 from cinelake.catalog import named_queries
 from cinelake.plans import builds, landing, ratings, snapshot, star
 from cinelake.plans.folders import DocumentFolder
-from cinelake.quality import checks
+from cinelake.quality import checks, crawl
 from cinelake.schemas import RESULTS, TABLES
 from cinelake.session import create_session
-from cinelake.sources import change_feed, delivery, response_log
+from cinelake.sources import change_feed, delivery, id_lists, response_log
 from cinelake.sources.jdbc import LogDatabase
-from cinelake.sources.tables import write_parquet
+from cinelake.sources.tables import read_table, read_tables, write_parquet
 from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming import documents as document_streams
 from cinelake.streaming import ratings as rating_streams
@@ -111,6 +111,13 @@ def changed_ids(spark: SparkSession, args: Namespace) -> None:
     print(f"{change_feed.list_changed_ids(pages, args.output, args.day).count()} ids to fetch")
 
 
+@command("raw", "output")
+def refetch_list(spark: SparkSession, args: Namespace) -> None:
+    """List the ids that a restarted crawl must ask for."""
+    tables = read_tables(spark, args.raw, "id_export", "movie_docs", "doc_changes", "fetch_log")
+    id_lists.write_id_list(crawl.refetch_list(*tables), args.output)
+
+
 @command("export", "responses", "log", "documents")
 def initial_load(spark: SparkSession, args: Namespace) -> None:
     """Start the log with the responses to the exported ids, and export it as changesets."""
@@ -217,12 +224,23 @@ def stream_export(spark: SparkSession, args: Namespace) -> None:
     document_streams.export_responses(log, DocumentFolder(spark, args.documents))
 
 
-@command("inbox", "output")
+@command("inbox", "pages", "output")
+def stream_crawl(spark: SparkSession, args: Namespace) -> None:
+    """Update the crawl's monitors with the responses and feed pages that arrived, and show the latest alerts."""
+    log, pages = stream_table(spark, args.inbox, "fetch_log"), stream_table(spark, args.pages, "change_pages")
+    document_streams.ChangeMatches(spark, f"{args.output}/matches").run(pages, log)
+    health = document_streams.FetchHealth(spark, f"{args.output}/health")
+    health.run(log)
+    health.read().where("alert").orderBy("window_start", ascending=False).show()
+
+
+@command("inbox", "raw", "output")
 def stream_ratings(spark: SparkSession, args: Namespace) -> None:
-    """Add the ratings that arrived since the last run to the rating tables and the live scores."""
-    arriving = stream_table(spark, args.inbox, "ratings")
+    """Add the ratings that arrived since the last run to the rating tables, live scores and weekly figures."""
+    arriving, catalog = stream_table(spark, args.inbox, "ratings"), read_table(spark, args.raw, "movie_catalog")
     rating_streams.RatingStar(spark, f"{args.output}/star").run(arriving)
     rating_streams.MovieScores(spark, f"{args.output}/scores").run(arriving)
+    rating_streams.GenreWeeks(spark, f"{args.output}/weeks").run(arriving, catalog)
 
 
 def _known(args: Namespace) -> list[checks.KnownMovie]:

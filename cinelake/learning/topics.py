@@ -1,64 +1,81 @@
-"""The themes of overviews and reviews, by latent Dirichlet allocation."""
+"""The themes of overviews and reviews, as non-negative factors of their tf-idf matrix.
+
+Most of these texts are a few dozen words long, too short for latent Dirichlet allocation to
+separate their themes in a few passes.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import tokens
+from cinelake.operators import nmf
+from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.merge import keyed
 from cinelake.plans.star import movie_reviews
 from cinelake.schemas import DOUBLE, INT, LONG, TEXT, record
+from cinelake.search.index import term_occurrences
 from cinelake.sources.tables import literal_table
 from cinelake.storage import materialize
 
 MOVIE_TOPICS = record(tmdb_id=LONG, topic=INT, share=DOUBLE, top_terms=TEXT)
-# The model is a matrix of this many terms by the topics, whatever the size of the corpus.
-VOCABULARY_SIZE = 20_000
+# The model has weights for this many terms, whatever the size of the corpus.
+VOCABULARY_SIZE = 50_000
 # A word in more than this share of all texts is filler, in any language, and names no theme.
 FILLER_SHARE = 0.05
 TERMS_PER_TOPIC = 8
 
+_TEXT_KEY = ["tmdb_id", "text_id"]
+
 
-def movie_topics(documents: DataFrame, n_topics: int = 16, iterations: int = 20, seed: int = 0) -> DataFrame:
+def movie_topics(documents: DataFrame, n_topics: int = 16, iterations: int = 10) -> DataFrame:
     """Each movie's `share` of every topic, adding up to 1, with the terms that describe the topic.
 
-    Every distinct overview and review is modelled as a text of its own and at full length. A
-    movie's mix is that of its texts, weighted by their words, so they are never gathered in one row.
+    Every distinct overview and review is a text of its own, at full length, and a movie's mix is the
+    sum over its texts. A movie whose texts match no topic gets an even mix.
     """
     spark = documents.sparkSession
-    documents = keyed(documents)
-    texts = documents.select("id", "overview").union(movie_reviews(documents).select("movie_id", "content"))
-    texts = materialize(
-        texts.toDF("tmdb_id", "text")
-        .distinct()
-        .select("tmdb_id", tokens(F.col("text")).alias("words"))
-        .where(F.size("words") > 0),
-        "texts",
-    )
-    max_texts = max(FILLER_SHARE * texts.count(), n_topics)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, maxDF=max_texts)
-    vectorizer = vectorizer.fit(texts)
-    vocabulary = vectorizer.vocabulary
+    counts = materialize(_term_counts(keyed(documents)), "counts")
+    vocabulary = _vocabulary(counts, n_topics)
     if not vocabulary:
         return literal_table(spark, [], MOVIE_TOPICS)
+    terms = literal_table(spark, vocabulary, record(term=TEXT, index=INT, idf=DOUBLE))
+    matrix = materialize(_unit_rows(skew_safe_join(counts, terms, "term", "left")), "matrix")
 
-    counted = vectorizer.transform(texts).select("tmdb_id", F.size("words").alias("n_words"), "features")
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.25, learningOffset=1.0, seed=seed)
-    model = lda.fit(counted)
-    topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    names = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    # A text without a known word has no mix, and a movie with only such texts gets an even one.
-    weight = F.when(F.array_max(vector_to_array("topicDistribution")) > 0, F.col("n_words")).alias("weight")
-    share = F.coalesce(F.sum(F.col("share") * F.col("weight")) / F.sum("weight"), F.lit(1 / n_topics))
+    basis = nmf.fit_basis(matrix, len(vocabulary), n_topics, iterations)
+    names = [" ".join(vocabulary[at][0] for at in np.argsort(-weights)[:TERMS_PER_TOPIC]) for weights in basis.T]
+    share = F.try_divide("loading", F.sum("loading").over(Window.partitionBy("tmdb_id")))
     return (
-        model.transform(counted)
-        .select("tmdb_id", weight, mix)
+        nmf.with_loadings(matrix, basis)
+        .select("tmdb_id", F.posexplode("loadings").alias("topic", "loading"))
         .groupBy("tmdb_id", "topic")
-        .agg(share.alias("share"))
-        .withColumn("top_terms", F.lit(names)[F.col("topic")])
+        .agg(F.sum("loading").alias("loading"))
+        .select("tmdb_id", "topic", F.coalesce(share, F.lit(1 / n_topics)), F.lit(names)[F.col("topic")])
+        .toDF(*MOVIE_TOPICS.names)
     )
+
+
+def _term_counts(documents: DataFrame) -> DataFrame:
+    texts = documents.select("id", "overview").union(movie_reviews(documents).select("movie_id", "content"))
+    texts = texts.toDF("tmdb_id", "text").distinct().withColumn("text_id", F.xxhash64("text"))
+    return term_occurrences(texts).groupBy(*_TEXT_KEY, "term").count()
+
+
+def _vocabulary(counts: DataFrame, n_topics: int) -> list[tuple[str, int, float]]:
+    """The (term, index, idf) of the commonest terms that are not filler."""
+    n_texts = counts.select(_TEXT_KEY).distinct().count()
+    telling = counts.groupBy("term").count().where(F.col("count") <= max(FILLER_SHARE * n_texts, n_topics))
+    commonest = telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
+    return [(term, index, math.log((n_texts + 1) / count)) for index, (term, count) in enumerate(commonest)]
+
+
+def _unit_rows(counts: DataFrame) -> DataFrame:
+    """Each text's tf-idf weights at length 1. A row holds no more entries than the vocabulary has terms."""
+    weight = (1 + F.log("count")) * F.col("idf")
+    entry = F.when(weight.isNotNull(), F.struct("index", weight.alias("weight")))
+    rows = counts.groupBy(_TEXT_KEY).agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight**2)).alias("norm"))
+    values = F.transform("entries.weight", lambda value: value / F.col("norm"))
+    return rows.select("tmdb_id", F.col("entries.index").alias("indices"), values.alias("values"))

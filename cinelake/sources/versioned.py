@@ -18,7 +18,10 @@ from cinelake.sources.tables import literal_table, write_parquet
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: where its rows are, their schema, and the writer's notes."""
+    """One version of a table: where its rows are, their schema, and the writer's notes.
+
+    Paths are relative to the table's folder, which can therefore be moved. Only adopted rows have a URI.
+    """
 
     number: int
     rows_path: str
@@ -32,8 +35,8 @@ class VersionedTable:
     """Each version is written to a new folder and then named in a small numbered commit file.
 
     Readers follow the highest commit, so they never see a half-written version, and a write that
-    fails leaves the previous one as it was. Nothing is deleted here; expire old versions with the
-    storage's own retention rules.
+    fails leaves the previous one as it was. A table should have one writer at a time. Nothing is
+    deleted here; expire old versions with the storage's own retention rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,7 +56,11 @@ class VersionedTable:
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"no committed table in {self.folder}")
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(commit.rows_path)
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(self._resolve(commit.rows_path))
+
+    def read_rejected(self, commit: Commit) -> DataFrame:
+        """The quarantine of a version that was committed with one."""
+        return self.spark.read.parquet(self._resolve(commit.rejected_path))
 
     def notes(self, name: str, schema: StructType) -> DataFrame:
         """One row for each commit that carries the note `name`, with that note's fields."""
@@ -64,6 +71,7 @@ class VersionedTable:
 
     def adopt(self, path: str) -> Commit:
         """Make an existing Parquet table the next version, where it lies and without copying it."""
+        path = storage.absolute(self.spark, path)
         schema = self.spark.read.parquet(path).schema
         return self._publish(Commit(self._number_after(self.latest()), path, schema.jsonValue(), {}))
 
@@ -79,20 +87,23 @@ class VersionedTable:
         Raises FileExistsError if another writer has committed since `parent` was read.
         """
         number = self._number_after(parent)
-        version = f"{self.folder}/v{number:08d}-{uuid4().hex[:8]}"
+        version = f"v{number:08d}-{uuid4().hex[:8]}"
         rows_path, rejected_path, n_rejected = f"{version}/rows", None, 0
         if rejected is None:
-            rows.write.parquet(rows_path)
+            rows.write.parquet(self._resolve(rows_path))
         else:
             rejected_path = f"{version}/quarantine"
             _, n_rejected = storage.run_together(
                 self.spark,
-                lambda: rows.write.parquet(rows_path),
-                lambda: write_parquet(rejected, rejected_path),
+                lambda: rows.write.parquet(self._resolve(rows_path)),
+                lambda: write_parquet(rejected, self._resolve(rejected_path)),
             )
         schema = rows.schema.jsonValue()
         return self._publish(Commit(number, rows_path, schema, dict(notes or {}), rejected_path, n_rejected))
 
+    def _resolve(self, path: str) -> str:
+        return path if ":/" in path else f"{self.folder}/{path}"
+
     @staticmethod
     def _number_after(parent: Commit | None) -> int:
         return parent.number + 1 if parent else 1

@@ -89,7 +89,7 @@ def test_merging_a_delivery_again_changes_no_rating(spark, lake, tmp_path):
     for outcome in ("inserted", "kept"):
         assert run("merge-delivery", delivery=lake / "delivery", part="ratings", output=tmp_path) == 0
         assert_rows(ratings.read(), [(7, 1, 4.5, 1546214400, outcome)])
-    rejected = spark.read.parquet(ratings.latest().rejected_path)
+    rejected = ratings.read_rejected(ratings.latest())
     assert_rows(rejected.select("line", "verdict"), [("8,2,3.0,0", "bad_time")])
 
 

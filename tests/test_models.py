@@ -9,6 +9,7 @@ from itertools import islice
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from cinelake.learning import queries as learning
 from cinelake.learning.topics import movie_topics
@@ -188,6 +189,19 @@ def test_topic_shares_add_up_for_every_movie_with_text(spark, odd_dir):
     assert_rows(totals, [(movie, 1.0) for (movie,) in with_text])
 
 
+def test_topics_follow_genres_that_they_never_saw(spark, sample_dir):
+    genres = grouped(ask(sample_dir, "SELECT DISTINCT tmdbid, genre FROM movie_links NATURAL JOIN movie_genres"))
+    strongest = learning.review_topics(spark, sample_dir).groupBy("tmdb_id").agg(F.max_by("topic", "share"))
+    movies, topics = zip(*(row for row in rows_of(strongest) if genres[row[0]]))
+
+    def agreement(topics):
+        found = grouped((topic, genre) for topic, movie in zip(topics, movies) for genre in genres[movie])
+        return sum(max(Counter(names).values()) for names in found.values())
+
+    random = np.random.default_rng(0)
+    assert agreement(topics) > max(agreement(random.permutation(topics)) for _ in range(100))
+
+
 def test_topics_separate_planted_themes(spark):
     random = np.random.default_rng(0)
     themes = ["sea", "war"]

@@ -147,7 +147,7 @@ SLICES = st.lists(st.integers(0, 5), min_size=1, unique=True).map(sorted)
 @given(st.lists(st.tuples(SLICES, SLICES), min_size=1), st.integers(1, 4), st.booleans())
 def test_large_baskets_only_confirm_pairs_and_none_is_lost(rows, min_count, with_itself):
     left, right = zip(*rows)
-    right = pa.array([None] * len(rows) if with_itself else right, pa.list_(pa.int64()))
+    right = pa.array([[]] * len(rows) if with_itself else right, pa.list_(pa.int64()))
     tile = pa.table({"left": left, "right": right, "tile": [0] * len(rows), "lanes": [1] * len(rows)})
     counts = Counter(pair for row in rows for pair in (combinations(row[0], 2) if with_itself else product(*row)))
     with pytest.MonkeyPatch.context() as patch:

@@ -56,7 +56,7 @@ def test_further_fields_pass_through_and_rows_without_id_are_quarantined(spark,
 
     commit = snapshot.merge_without_versions(table, update)
     assert commit.n_rejected == 2
-    rejected = spark.read.parquet(commit.rejected_path).select("title", "origin")
+    rejected = table.read_rejected(commit).select("title", "origin")
     assert_rows(rejected, [("cut", "changeset"), ("lost", "snapshot")])
     snapshot.merge_without_versions(table, update)
     assert_rows(table.read(), [(1, "a", 90, None), (2, "b", None, "fi")])

@@ -146,6 +146,12 @@ def test_a_failed_write_leaves_the_old_version_readable(spark, tmp_path):
     assert versions.read(first).count() == 3
 
 
+def test_a_versioned_table_can_be_moved(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path / "here")).commit(spark.range(2), None)
+    moved = (tmp_path / "here").rename(tmp_path / "over there")
+    assert VersionedTable(spark, str(moved)).read().count() == 2
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     versions.commit(spark.range(1), None)
