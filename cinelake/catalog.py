@@ -11,18 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = (
-    "plans",
-    "sources",
-    "quality",
-    "streaming",
-    "analytics",
-    "search",
-    "recommend",
-    "learning",
-    "operators",
-    "functions",
-)
+PACKAGES = ("plans", "sources", "quality", "streaming", "analytics", "search", "recommend", "learning", "steps")
 
 
 def named_queries() -> dict[str, Query]:

@@ -21,7 +21,7 @@ def keyword_cooccurrence(documents: DataFrame, min_documents: int = 2) -> DataFr
     """Keyword pairs that share documents, with their lift: how much more often than by chance."""
     entries = materialize(_keyword_rows(documents).toDF("basket", "item").distinct(), "keywords")
     baskets = Baskets(entries, min_documents)
-    lift = F.col("n_both").cast("double") * baskets.n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n_both").cast("double") * baskets.count() / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         baskets.pairs()
         .withColumnsRenamed({"item_a": "keyword_a", "item_b": "keyword_b"})
