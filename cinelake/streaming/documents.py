@@ -17,9 +17,11 @@ from cinelake.sources.change_feed import parse_pages
 from cinelake.sources.changesets import parse_lines, stream_lines
 from cinelake.sources.response_log import split_exportable, successes
 from cinelake.storage import make_folder, materialize, run_together
-from cinelake.streaming.runner import BatchTable, in_partitions_of, run_available, write_batch
+from cinelake.streaming.runner import BatchTable, in_partitions_of, run_aggregate, run_available, write_batch
 
 ALERT_ABOVE_ONE_IN = 10
+# Tasks count their own responses first, and a day has only 96 windows.
+WINDOW_STATE_PARTITIONS = 8
 
 
 def apply_changesets(folder: DocumentFolder, **options: str | int) -> None:
@@ -77,7 +79,7 @@ class FetchHealth:
             .withColumn("window_start", F.col("window.start"))
             .withColumn("alert", F.col("n_failed") * ALERT_ABOVE_ONE_IN > F.col("n_requests"))
         )
-        run_available(windows, self._checkpoint, self._updates.write, "update")
+        run_aggregate(windows, self._checkpoint, self._updates.write, WINDOW_STATE_PARTITIONS)
 
     def read(self) -> DataFrame:
         """Every window's current figures, with an alert where more than a tenth of requests failed."""

@@ -4,30 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cinelake.operators.ranking import greatest_per_key
 from cinelake.schemas import LONG, TABLES, record
 from cinelake.sources.tables import read_parquet, replace_partitions
 
+Handler = Callable[[DataFrame, int], object]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 def stream_table(spark: SparkSession, inbox: str, name: str, **options: str | int) -> DataFrame:
     """The Parquet files of one input table as they arrive in `inbox`."""
     return spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
-def run_available(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
+def run_available(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
     """Pass every waiting batch to `handle` with its number, then stop.
 
     After a failure the last batch comes again under the same number, so `handle` must be repeatable.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    _writer(stream, checkpoint, handle).start().awaitTermination()
+
+
+def run_aggregate(aggregate: DataFrame, checkpoint: str, handle: Handler, state_partitions: int) -> None:
+    """Like `run_available` for a streaming aggregate: `handle` gets the groups that each batch updates.
+
+    A query keeps one state store per shuffle partition of the moment it starts. A session tuned for
+    large tables has far too many for a small state, so the setting is lowered for that moment.
+    """
+    settings = aggregate.sparkSession.conf
+    with _STARTING:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            query = _writer(aggregate, checkpoint, handle).outputMode("update").start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+
+
+def _writer(stream: DataFrame, checkpoint: str, handle: Handler) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True)
 
 
 def write_batch(

@@ -8,7 +8,7 @@ from cinelake.plans.folders import DocumentFolder
 from cinelake.sources.changesets import read_changesets
 from cinelake.streaming import documents, ratings
 from cinelake.streaming.runner import stream_table
-from tests.support import assert_rows, table, write_files
+from tests.support import assert_rows, settings, table, write_files
 
 FIRST_RATINGS = [(1, 7, 2.0, 100), (2, 7, 4.0, 100), (3, 7, None, None)]
 SECOND_RATINGS = [(1, 7, 5.0, 200), (2, 7, 1.0, 50), (2, 7, 4.0, 100), (3, 7, None, None)]
@@ -58,6 +58,16 @@ def test_log_export(spark, tmp_path):
     assert_rows(spark.read.parquet(folder.unusable_payloads).select("tmdb_id"), [(3,)])
 
 
+def test_fetch_health(spark, tmp_path):
+    health = documents.FetchHealth(spark, str(tmp_path))
+    noon = datetime(2024, 3, 9, 12)
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        run_with_lost_commit(spark, tmp_path, "fetch_log", [[(1, 200, noon, "")], [(1, 503, noon, None)]], health.run)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert_rows(health.read().drop("window_start"), [(2, 1, 0, 1, True)] * 4)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == documents.WINDOW_STATE_PARTITIONS
+
+
 def test_changesets_are_committed_batch_by_batch_and_only_once(spark, tmp_path):
     folder = DocumentFolder(spark, str(tmp_path))
     documents.apply_changesets(folder)
