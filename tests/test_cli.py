@@ -7,10 +7,15 @@ from datetime import datetime
 
 import pytest
 
+from cinelake.catalog import equivalent_sql
 from cinelake.cli import main
 from cinelake.plans import star
+from cinelake.plans.folders import DocumentFolder
+from cinelake.quality.queries import refetch_list
+from cinelake.sources.id_lists import read_id_list
+from cinelake.sources.jdbc import LogDatabase, database_url
 from cinelake.sources.versioned import VersionedTable
-from tests.support import assert_rows, table, write_files
+from tests.support import ask, assert_rows, table, write_files
 
 DELIVERY = {
     "movies.csv": 'movieId,title,genres\n1,"Tolvane, Too (1999)",Drama|War\n2,Quolth (2004),Comedy\n',
@@ -99,3 +104,27 @@ def test_a_new_snapshot_is_backfilled_from_the_log(lake, tmp_path, capsys):
     assert run("backfill", documents=tmp_path, first="2024-03-01", last="2024-03-31") == 0
     assert run("refresh", documents=tmp_path) == 0
     assert capsys.readouterr().out.splitlines() == ["merged 2024-03-01", "merged 2024-03-02", "kept"]
+
+
+def test_fetch_lists(spark, lake, odd_dir, tmp_path):
+    assert run("fetch-list", export=lake / "export", output=tmp_path / "all") == 0
+    assert_rows(read_id_list(spark, str(tmp_path / "all")), [(101,), (102,)])
+    assert run("refetch-list", raw=odd_dir, output=tmp_path / "again") == 0
+    expected = ask(odd_dir, equivalent_sql(refetch_list))
+    assert_rows(read_id_list(spark, str(tmp_path / "again")), [row[:1] for row in expected])
+
+
+def test_a_log_in_a_database_is_exported_and_merged(spark, lake, tmp_path):
+    database = LogDatabase.new_table(database_url(spark))
+    database.append(spark.read.parquet(str(lake / "second")))
+    days = {"start": "2024-03-02", "end": "2024-03-03"}
+    assert run("export-database", url=database.url, table=database.table, documents=tmp_path, **days) == 0
+    assert run("refresh", documents=tmp_path, prefix="", fields="runtime int") == 0
+    documents = DocumentFolder(spark, str(tmp_path)).snapshot.read()
+    assert_rows(documents.select("id", "runtime"), [(101, None), (102, None)])
+
+
+def test_responses_stream_through_to_the_snapshot(spark, lake, tmp_path):
+    assert run("stream-export", inbox=lake / "second", documents=tmp_path) == 0
+    assert run("stream-merge", documents=tmp_path) == 0
+    assert_rows(DocumentFolder(spark, str(tmp_path)).snapshot.read().select("id"), [(101,), (102,)])
