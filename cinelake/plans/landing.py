@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.responses import succeeded, success_span
@@ -38,20 +38,20 @@ def land_delivery(spark: SparkSession, delivery_folder: str, raw_folder: str) ->
 
 
 def _land_table(spark: SparkSession, delivery_folder: str, raw_folder: str, table: str) -> Landed:
+    """Parse the lines once into a working table, which costs less to copy than they do to parse again."""
     name = delivery.RAW_TABLES[table]
-    lines = delivery.read_delivered_table(spark, delivery_folder, table)
     outcome = F.col("outcome")
-    seen = Observation()
-    counted = lines.observe(seen, F.count(F.when(outcome == delivery.SKIPPED, 1)).alias("skipped"))
-    rejected = lines.where(~outcome.isin(delivery.ACCEPTED, delivery.SKIPPED)).select(
-        "file_name", "line", outcome.alias("reason")
-    )
-    n_accepted, n_rejected = run_together(
+    evidence = {column: F.when(outcome != delivery.ACCEPTED, F.col(column)) for column in ("file_name", "line")}
+    lines = materialize(delivery.read_delivered_table(spark, delivery_folder, table).withColumns(evidence), "lines")
+    rejected = lines.where(~outcome.isin(delivery.ACCEPTED, delivery.SKIPPED))
+    quarantine = rejected.select("file_name", "line", outcome.alias("reason"))
+    counts = run_together(
         spark,
-        lambda: write_parquet(delivery.accepted_rows(counted), table_path(raw_folder, name)),
-        lambda: write_parquet(rejected, table_path(f"{raw_folder}/quarantine", name)),
+        lambda: write_parquet(delivery.accepted_rows(lines), table_path(raw_folder, name)),
+        lambda: write_parquet(quarantine, table_path(f"{raw_folder}/quarantine", name)),
+        lines.where(outcome == delivery.SKIPPED).count,
     )
-    return Landed(n_accepted, n_rejected, seen.get["skipped"])
+    return Landed(*counts)
 
 
 def merge_movie_rows(table: VersionedTable, delivered: DataFrame) -> Commit:

@@ -67,11 +67,17 @@ def pooled_keywords(documents: DataFrame) -> DataFrame:
 
 
 def movie_for_search(documents: DataFrame) -> DataFrame:
-    """The search feed: the texts of each document that has keywords, linked or not."""
-    texts = documents.select("id", "title", "tagline", "overview")
-    return skew_safe_join(texts, pooled_keywords(documents), "id").select(
-        F.col("id").alias("tmdb_id"), "title", "keywords", "tagline", "overview"
-    )
+    """The search feed: the texts of each document that has keywords, linked or not.
+
+    A document with a single row is converted where it is read. Only ids are shuffled to find the few
+    with several rows, which share their keywords.
+    """
+    repeated = materialize(keyed(documents).groupBy("id").count().where("count > 1").select("id"), "repeated")
+    single = skew_safe_join(keyed(documents).where(has_keywords()), repeated, "id", "anti")
+    several = skew_safe_join(documents, repeated, "id", "semi")
+    pooled = skew_safe_join(several.drop("keywords"), pooled_keywords(several), "id")
+    feed = single.select("id", "title", keyword_text().alias("keywords"), "tagline", "overview")
+    return feed.union(pooled.select(feed.columns)).withColumnRenamed("id", "tmdb_id")
 
 
 def movie_keywords(documents: DataFrame) -> DataFrame:

@@ -110,15 +110,13 @@ def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Every table has a movie id, so only lines that name one can be a header.
     """
-    names = split_fields(F.lower("header"))
+    indices = {f"{name}_index": (F.array_position("names", name) - 1).cast("int") for name in schema.names}
     return (
-        lines.where(F.col("in_first_split") & F.col("line").rlike("(?i)movieid"))
+        lines.where(F.col("in_first_split") & F.lower("line").contains("movieid"))
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name")
         .agg(F.min_by("line", "position").alias("header"))
-        .select(
-            "*",
-            F.array_size(names).alias("n_fields"),
-            *((F.array_position(names, name) - 1).cast("int").alias(f"{name}_index") for name in schema.names),
-        )
+        .withColumn("names", split_fields(F.lower("header")))
+        .withColumns({"n_fields": F.array_size("names"), **indices})
+        .drop("names")
     )
