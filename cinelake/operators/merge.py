@@ -49,10 +49,10 @@ def replace_older(stored: DataFrame, newest: DataFrame, version: Sequence[str],
     stored = keyed(stored, key).unionByName(newest.limit(0), allowMissingColumns=True)
     own = F.struct(*version)
     offered = newest.select(key, own.alias("_rival"))
-    versioned = stored.dropna(how="all", subset=list(version)).select(key, own.alias("_rival"))
     kept = skew_safe_join(stored, offered, key, "anti", own <= F.col("_rival"))
-    fresh = skew_safe_join(newest, versioned, key, "anti", own < F.col("_rival"))
-    return kept.unionByName(fresh, allowMissingColumns=True)
+    versioned = stored.dropna(how="all", subset=list(version))
+    ahead = skew_safe_join(versioned, offered, key, "semi", own > F.col("_rival")).select(key)
+    return kept.unionByName(newest.join(ahead, key, "anti"), allowMissingColumns=True)
 
 
 def upsert_versioned(

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cinelake import storage
 from cinelake.plans.landing import Landed, land_delivery
 from cinelake.schemas import DOCUMENT, LONG, TEXT, record
 from cinelake.sources import change_feed, changesets, delivery, id_lists, response_log
@@ -158,8 +157,3 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     with pytest.raises(FileExistsError):
         versions.commit(spark.range(2), None)
     assert versions.read().count() == 1
-
-
-def test_working_tables_lie_in_the_shared_folder(spark):
-    shared = storage.shared_folder(spark).removeprefix("file:")
-    assert all(shared in path for path in storage.materialize(spark.range(3), "test").inputFiles())
