@@ -19,9 +19,10 @@ def skew_safe_join(
 
     Spark broadcasts a side that it finds small enough. Otherwise adaptive execution cuts an
     oversized partition into pieces, but only if both inputs come straight from a shuffle and no
-    later step counts on the join's partitioning; an aggregate by the same key before or after the
-    join silently prevents it. Also matching on the key's hash changes no result, but gives the
-    join a partitioning of its own, which meets both conditions.
+    later step counts on the join's partitioning; an aggregate or another join by the same key, before
+    or after, silently prevents it. Also matching on a hash of the key changes no result, but gives
+    the join a partitioning of its own, which meets both conditions. The hash is seeded by `rows`, so
+    joins that follow each other differ, while repeated joins of the same rows share one shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
@@ -29,7 +30,8 @@ def skew_safe_join(
             raise TypeError(f"join key {key} must have the same type on both sides")
     twins = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    matches.append(F.hash(*keys) == F.hash(*twins.values()))
+    seed = F.lit(str(rows.semanticHash()))
+    matches.append(F.hash(*keys, seed) == F.hash(*twins.values(), seed))
     if condition is not None:
         matches.append(condition)
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -24,7 +24,7 @@ def bridged(links: DataFrame, documents: DataFrame, catalog: DataFrame) -> DataF
     """Each link with its catalogue row (title as `catalog_title`) and each row of its document."""
     listed = links.join(catalog.withColumnRenamed("title", "catalog_title"), "movieid")
     # Documents may carry further fields, so the bridge's own names take precedence.
-    return listed.join(documents.drop(*listed.columns), F.col("tmdbid") == F.col("id"))
+    return skew_safe_join(listed.withColumnRenamed("tmdbid", "id"), documents.drop(*listed.columns), "id")
 
 
 def movies(links: DataFrame, documents: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import merge
@@ -25,8 +26,20 @@ AS_IF_LARGE = {
 }
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark):
-    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+@pytest.fixture
+def rows(spark):
+    """A table in which one key holds a third of the rows."""
+    return spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+
+
+def test_a_hot_key_is_split_in_each_of_two_joins_by_that_key(spark, rows):
+    keys = rows.select("key").distinct()
+    with settings(spark, AS_IF_LARGE):
+        joined = skew_safe_join(skew_safe_join(rows, keys, "key", "semi"), keys.where("key > 9"), "key", "anti")
+        assert final_plan(joined).count("skew=true") == 2
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, rows):
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
     spread = F.max(F.col("total") - F.col("id"))
     with settings(spark, AS_IF_LARGE):
