@@ -21,9 +21,7 @@ Aggregate = Callable[[Column], Column]
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def _running(

@@ -16,7 +16,7 @@ from cinelake.sources import delivery, id_lists, response_log
 from cinelake.sources.changesets import read_lines
 from cinelake.sources.tables import table_path, write_parquet
 from cinelake.sources.versioned import Commit, VersionedTable
-from cinelake.storage import materialize, run_together
+from cinelake.storage import exists, materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -29,12 +29,20 @@ class Landed:
 
 
 def land_delivery(spark: SparkSession, delivery_folder: str, raw_folder: str) -> dict[str, Landed]:
-    """Replace the four typed tables of the raw zone by a CSV delivery, and account for every line.
+    """Replace the typed tables of the raw zone by those of a CSV delivery, and account for every line.
 
-    Rejected lines go to `<raw_folder>/quarantine` with their file name and the reason.
+    Rejected lines go to `<raw_folder>/quarantine` with their file name and the reason. A table that
+    the delivery lacks stays as it is, or starts empty.
     """
-    jobs = (partial(_land_table, spark, delivery_folder, raw_folder, table) for table in delivery.RAW_TABLES)
-    return dict(zip(delivery.RAW_TABLES, run_together(spark, *jobs)))
+    if not exists(spark, delivery_folder):
+        raise FileNotFoundError(f"there is no delivery in {delivery_folder}")
+    tables = [
+        table
+        for table, name in delivery.RAW_TABLES.items()
+        if delivery.delivered_paths(spark, delivery_folder, table) or not exists(spark, table_path(raw_folder, name))
+    ]
+    jobs = (partial(_land_table, spark, delivery_folder, raw_folder, table) for table in tables)
+    return dict(zip(tables, run_together(spark, *jobs)))
 
 
 def _land_table(spark: SparkSession, delivery_folder: str, raw_folder: str, table: str) -> Landed:

@@ -61,7 +61,8 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The unparsed (file_day, line) rows of all changesets, as a stream of arriving files."""
-    return _dated(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    lines = _dated(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    return lines.where(F.col("file_day").isNotNull())
 
 
 def _dated(text: DataFrame) -> DataFrame:

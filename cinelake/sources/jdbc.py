@@ -18,6 +18,7 @@ from cinelake import storage
 from cinelake.functions.responses import OK
 
 URL_SETTING = "spark.cinelake.jdbc.url"
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,25 @@ class LogDatabase:
         """A log table with a name of its own, so that nothing already in the database is touched."""
         return cls(url, f"fetch_log_{uuid4().hex[:12]}")
 
-    def append(self, responses: DataFrame, reset: bool = False) -> None:
-        """Insert responses in batches, creating the table if need be. `reset` empties it first.
+    def load(self, responses: DataFrame) -> None:
+        """Make the table hold exactly these responses, creating it if need be.
 
-        Every task inserts in one transaction, so a task that fails leaves nothing behind.
+        Each task inserts in one transaction. A task whose executor is lost just after committing
+        runs again and inserts twice, so the rows are counted and such a load is repeated.
         """
+        expected = responses.count()
         rows = responses.select("tmdb_id", "http_status", F.col("ts").cast("string"), "content")
-        writer = rows.write.options(createTableColumnTypes="ts TIMESTAMP_NTZ", numPartitions=self.connections)
-        writer.jdbc(self.url, self.table, "overwrite" if reset else "append", dict(self.properties))
+        options = {"createTableColumnTypes": "ts TIMESTAMP_NTZ", "numPartitions": self.connections, "truncate": True}
+        for _ in range(LOAD_ATTEMPTS):
+            rows.write.options(**options).jdbc(self.url, self.table, "overwrite", dict(self.properties))
+            if self.count(responses.sparkSession) == expected:
+                return
+        raise OSError(f"{self.table} does not hold the {expected} rows that were loaded into it")
+
+    def count(self, spark: SparkSession) -> int:
+        """The number of rows, as the database counts them."""
+        total = f"(SELECT COUNT(*) AS n_rows FROM {self.table}) total"
+        return spark.read.jdbc(self.url, total, properties=dict(self.properties)).first()[0]
 
     def read_successes(self, spark: SparkSession, start: date, end: date) -> DataFrame:
         """The successful responses from `start` up to but not including `end`.

@@ -140,6 +140,6 @@ def scan_log_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into a relational table, and read the successes of its last two days from there."""
     log = read_table(spark, data_dir, "fetch_log")
     database = LogDatabase.new_table(database_url(spark))
-    database.append(log)
+    database.load(log)
     day, one_day = response_log.last_success_day(log) or date.today(), timedelta(days=1)
     return database.read_successes(spark, day - one_day, day + one_day).drop("http_status")

@@ -116,7 +116,7 @@ def test_fetch_lists(spark, lake, odd_dir, tmp_path):
 
 def test_a_log_in_a_database_is_exported_and_merged(spark, lake, tmp_path):
     database = LogDatabase.new_table(database_url(spark))
-    database.append(spark.read.parquet(str(lake / "second")))
+    database.load(spark.read.parquet(str(lake / "second")))
     days = {"start": "2024-03-02", "end": "2024-03-03"}
     assert run("export-database", url=database.url, table=database.table, documents=tmp_path, **days) == 0
     assert run("refresh", documents=tmp_path, prefix="", fields="runtime int") == 0

@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cinelake.functions import csv_fields, dates, payloads, queries, text
+from cinelake.functions import csv_fields, dates, payloads, text
 from cinelake.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, record
 from cinelake.sources.tables import literal_table
+from cinelake.steps import queries
 from tests.support import ask, rows_of
 
 

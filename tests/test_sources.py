@@ -33,18 +33,20 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_landing_accounts_for_every_line_and_a_rerun_replaces(spark, tmp_path):
-    first = {"links.csv": "movieId,imdbId,tmdbId\n1,007,5\n"}
+def test_landing_accounts_for_every_line_and_replaces_what_was_delivered(spark, tmp_path):
+    first = {"links.csv": "movieId,imdbId,tmdbId\n1,007,5\n", "tags.csv": "userId,movieId,tag,timestamp\n9,9,old,9\n"}
     second = {
         "tags/a.csv": '\ufeffuserId,movieId,tag,timestamp\r\n1,2,"x,y",3\r\n\r\n1,2,"x,3\r\n1,2\r\n1,two,x,3',
         "tags/headless.csv": "1,2,x,3\n",
     }
     raw = str(tmp_path / "raw")
     assert land_delivery(spark, write_files(tmp_path / "first", first), raw)["links"] == Landed(1, 0, 1)
-    assert_rows(read_table(spark, raw, "movie_links"), [(1, "007", 5)])
+    assert_rows(read_table(spark, raw, "user_tags"), [(9, 9, "old", 9)])
+    with pytest.raises(FileNotFoundError):
+        land_delivery(spark, str(tmp_path / "mistyped"), raw)
 
     assert land_delivery(spark, write_files(tmp_path / "second", second), raw)["tags"] == Landed(1, 4, 2)
-    assert_rows(read_table(spark, raw, "movie_links"), [])
+    assert_rows(read_table(spark, raw, "movie_links"), [(1, "007", 5)])
     assert_rows(read_table(spark, raw, "user_tags"), [(1, 2, "x,y", 3)])
     quarantine = spark.read.parquet(f"{raw}/quarantine/user_tags.parquet")
     assert_rows(
@@ -128,7 +130,8 @@ def test_the_database_filters_by_status_and_half_open_days(spark):
     times = [datetime(2024, 3, 9, 23, 59, 59, 999999), datetime(2024, 3, 10), datetime(2024, 3, 10, 3)]
     responses = [(1, status, time, "é" * 40_000) for time in [*times, datetime(2024, 3, 11)] for status in (200, 404)]
     database = LogDatabase.new_table(database_url(spark))
-    database.append(table(spark, "fetch_log", responses))
+    database.load(table(spark, "fetch_log", responses[2:3]))
+    database.load(table(spark, "fetch_log", responses))
     found = database.read_successes(spark, date(2024, 3, 10), date(2024, 3, 11))
     assert_rows(found, [responses[2], responses[4]])
     assert "Filter (" not in final_plan(found)

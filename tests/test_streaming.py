@@ -73,8 +73,8 @@ def test_changesets_are_committed_batch_by_batch_and_only_once(spark, tmp_path):
     documents.apply_changesets(folder)
     assert folder.snapshot.latest() is None
     files = {"2024-03-02.json": '{"id": 1, "title": "new"}', "2024-03-01.json": '{"id": 1, "title": "old"}'}
-    write_files(tmp_path / "changesets", files)
+    write_files(tmp_path / "changesets", files | {"undated.json": '{"id": 2}'})
     documents.apply_changesets(folder, maxFilesPerTrigger=1)
     documents.apply_changesets(folder)
-    assert folder.snapshot.latest().number == 2
+    assert folder.snapshot.latest().number == 3
     assert_rows(folder.snapshot.read().select("id", "title"), [(1, "new")])
