@@ -53,8 +53,8 @@ def epoch_hour(seconds: Column) -> Column:
 def epoch_text(seconds: Column) -> Column:
     """Epoch seconds as UTC text, yyyy-MM-dd HH:mm:ss."""
     minute = (F.pmod(seconds, SECONDS_PER_HOUR) / 60).cast("int")
-    clock = F.format_string(" %02d:%02d:%02d", epoch_hour(seconds), minute, F.pmod(seconds, 60))
-    return F.concat(epoch_date(seconds).cast("string"), clock)
+    clock = (F.lpad(part.cast("string"), 2, "0") for part in (epoch_hour(seconds), minute, F.pmod(seconds, 60)))
+    return F.concat(epoch_date(seconds).cast("string"), F.lit(" "), F.concat_ws(":", *clock))
 
 
 def calendar_parts(seconds: Column, zone: str = "UTC") -> dict[str, Column]:

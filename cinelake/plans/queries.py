@@ -19,7 +19,7 @@ from cinelake.sources.response_log import last_success_day
 from cinelake.sources.tables import read_table, read_tables, replace_table, table_path
 from cinelake.sources.versioned import VersionedTable
 from cinelake.storage import run_together, scratch_folder
-from cinelake.workspace import KNOWN_MOVIES, planned_results, published_results, snapshot_folder
+from cinelake.workspace import KNOWN_MOVIES, planned_results, published, published_results, snapshot_folder
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,22 +122,23 @@ def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the movie dimension, which bridges the site's catalogue to the service's documents."""
-    return star.read_result(spark, published_results(spark, data_dir, "movies"), "movies")
+    tables = read_tables(spark, data_dir, "movie_links", "movie_docs", "movie_catalog")
+    return published("movies", star.movies(*tables))
 
 
 def rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rating fact table."""
-    return star.read_result(spark, published_results(spark, data_dir, "rating"), "rating")
+    return published("rating", star.rating(read_table(spark, data_dir, "ratings")))
 
 
 def rating_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the time dimension of the ratings, one folder per year."""
-    return star.read_result(spark, published_results(spark, data_dir, "rating_time"), "rating_time")
+    return published("rating_time", star.rating_time(read_table(spark, data_dir, "ratings")))
 
 
 def movie_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the search feed: the texts of every document that has keywords."""
-    return star.read_result(spark, published_results(spark, data_dir, "movie_for_search"), "movie_for_search")
+    return published("movie_for_search", star.movie_for_search(read_table(spark, data_dir, "movie_docs")))
 
 
 def keyword_text(spark: SparkSession, data_dir: str) -> DataFrame:

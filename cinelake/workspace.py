@@ -30,9 +30,16 @@ def planned_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return documents | star.rating_results(read_table(spark, data_dir, "ratings"))
 
 
-def published_results(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Publish the named results, or all four, in a new folder and return that folder."""
-    results = planned_results(spark, data_dir)
+def published_results(spark: SparkSession, data_dir: str) -> str:
+    """Publish all four results in a new folder and return that folder."""
     folder = scratch_folder(spark, "results")
-    star.publish(spark, {name: results[name] for name in names or results}, folder)
+    star.publish(spark, planned_results(spark, data_dir), folder)
     return folder
+
+
+def published(name: str, rows: DataFrame) -> DataFrame:
+    """Publish one result in a new folder and return it as stored."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "results")
+    star.publish(spark, {name: rows}, folder)
+    return star.read_result(spark, folder, name)
