@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -15,6 +15,8 @@ from cinelake.quality.queries import refetch_list
 from cinelake.sources.id_lists import read_id_list
 from cinelake.sources.jdbc import LogDatabase, database_url
 from cinelake.sources.versioned import VersionedTable
+from cinelake.streaming.documents import ChangeMatches
+from cinelake.streaming.ratings import MovieScores
 from tests.support import ask, assert_rows, table, write_files
 
 DELIVERY = {
@@ -128,3 +130,20 @@ def test_responses_stream_through_to_the_snapshot(spark, lake, tmp_path):
     assert run("stream-export", inbox=lake / "second", documents=tmp_path) == 0
     assert run("stream-merge", documents=tmp_path) == 0
     assert_rows(DocumentFolder(spark, str(tmp_path)).snapshot.read().select("id"), [(101,), (102,)])
+
+
+def test_an_announced_change_is_listed_and_matched_with_its_fetch(spark, lake, tmp_path):
+    day, pages = date(2024, 3, 2), tmp_path / "pages"
+    body = '{"results": [{"id": 101}, {"id": 103}], "total_pages": 1}'
+    table(spark, "change_pages", [(1, day, 1, 200, body)]).write.parquet(str(pages))
+    assert run("changed-ids", pages=pages, output=tmp_path / "ids", day=day) == 0
+    assert_rows(read_id_list(spark, f"{tmp_path}/ids/feed_day={day}"), [(101,), (103,)])
+    assert run("stream-crawl", inbox=lake / "second", pages=pages, output=tmp_path) == 0
+    matches = ChangeMatches(spark, f"{tmp_path}/matches").read()
+    assert_rows(matches.select("id", "http_status"), [(101, 200), (103, None)])
+
+
+def test_arriving_ratings_reach_the_live_scores(spark, lake, tmp_path):
+    assert run("stream-ratings", inbox=lake / "raw/ratings.parquet", raw=lake / "raw", output=tmp_path) == 0
+    assert_rows(MovieScores(spark, f"{tmp_path}/scores").read(), [(1, 1, 4.5, 1546214400)])
+    assert star.read_result(spark, f"{tmp_path}/star", "rating_time").count() == 2
