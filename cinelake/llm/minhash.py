@@ -115,7 +115,7 @@ def _classes(documents: DataFrame, method: MinHash, id_column: str, text: str) -
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     components = _confirm(_candidate_clusters(nodes, method), nodes, rows, method)
-    labelled = nodes.join(components, "node", "left").select("digest", "key", F.coalesce("component", "node").alias("root"))
+    labelled = nodes.join(components, "node", "left").withColumn("root", F.coalesce("component", "node"))
     leaders = labelled.groupBy("root").agg(F.min("key").alias("leader"))
     led = skew_safe_join(labelled, leaders, "root").select("digest", "leader")
     leader = F.coalesce("leader", "key")
@@ -130,7 +130,8 @@ def _candidate_clusters(nodes: DataFrame, method: MinHash) -> DataFrame:
     signatures = nodes.select("node", F.col("signature").alias("payload"))
     judge = partial(_judge_signatures, column="payload", method=method)
     clusters = connect_groups(buckets, signatures, judge, method.block_rows)
-    return clusters.union(clusters.select("component").distinct().select("component", "component")).toDF("node", "group")
+    roots = clusters.select("component").distinct().select("component", "component")
+    return clusters.union(roots).toDF("node", "group")
 
 
 def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: MinHash) -> DataFrame:
@@ -139,8 +140,8 @@ def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: Min
     members = nodes.join(clusters, "node").select("key", "node", "group", weight, "signature")
     texts = top_k(rows.join(members, "key"), ["key"], ["node"], 1)
     texts = settle(texts.select("node", "group", "weight", "signature", F.col("text").alias("payload")), "texts")
-    payloads = texts.select("node", "payload", "signature")
-    return connect_groups(texts.select("group", "node", "weight"), payloads, partial(_judge_sets, method=method), BLOCK_BYTES)
+    payloads, judge = texts.select("node", "payload", "signature"), partial(_judge_sets, method=method)
+    return connect_groups(texts.select("group", "node", "weight"), payloads, judge, BLOCK_BYTES)
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:

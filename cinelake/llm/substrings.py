@@ -54,17 +54,18 @@ def remove_repeats(
     """
     lengths = [*takewhile(lambda length: length < min_words, _doubling(first_words)), min_words]
     *_, (_, spans) = _levels(documents, lengths, min_words, id_column, text)
-    rows = documents.select(F.struct("*").alias("row"), _row_key(id_column, text).alias("key"))
-    cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")
-    joined = rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    result = {name: F.col("row")[name] for name in documents.columns} | {
-        text: F.when(F.col("row")[text].isNotNull(), F.col("cut.text")),
-        "n_words": F.col("cut.n_words"),
-        "n_removed": F.col("cut.n_removed"),
-        "removed_spans": F.col("spans"),
-    }
-    with_cut = joined.withColumn("cut", cut(F.col("row")[text], "spans"))
-    return with_cut.select(*(value.alias(name) for name, value in result.items()))
+    blanked = F.struct("*").withField(text, F.when(F.col(text).isNotNull(), ""))
+    rows = documents.select(blanked.alias("row"), F.col(text).alias("text"), _row_key(id_column, text).alias("key"))
+    marked = rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"), "text")
+    cut = marked.mapInArrow(_cut_texts, f"{marked.schema.toDDL()}, n_words long, n_removed long")
+    row = (
+        F.col("row")
+        .withField(text, F.when(F.col("row")[text].isNotNull(), F.col("text")))
+        .withField("n_words", F.col("n_words"))
+        .withField("n_removed", F.col("n_removed"))
+        .withField("removed_spans", F.col("spans"))
+    )
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def longest_repeats(
@@ -180,7 +181,8 @@ def _send_windows(
 
 def _layout(keys: pa.Array, words: Words, repeated: np.ndarray) -> pa.StructArray:
     """A block's rows, their first words, and the windows that already repeat inside the block."""
-    fields = [pa.ListArray.from_arrays([0, len(keys)], keys), [words.first.tobytes()], [np.packbits(repeated).tobytes()]]
+    all_keys = pa.ListArray.from_arrays([0, len(keys)], keys)
+    fields = [all_keys, [words.first.tobytes()], [np.packbits(repeated).tobytes()]]
     return pa.StructArray.from_arrays(fields, ["keys", "first", "repeated"])
 
 
@@ -210,21 +212,26 @@ def _join_places(answers: pa.Table, length: int, min_words: int) -> pa.Table:
     return pa.table({"key": keys, "spans": pa.ListArray.from_arrays(offsets, spans)})
 
 
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_block(texts[part], spans[part]) for part in batches.slices(texts, BLOCK_BYTES)])
-
-
-def _cut_block(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
-    words = Words(texts)
-    starts, ends = _span_bounds(spans, words)
-    size = len(words.starts) + 1
-    removed = np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)))
-    text_end = words.text_offsets[np.searchsorted(words.first, removed, "right")]
-    next_word = np.append(words.starts, len(words.data))[removed + 1]
-    lost_bytes = np.minimum(next_word, text_end) - words.starts[removed]
-    stays = np.ones(len(words.data), bool)
-    stays[batches.ranges(words.starts[removed], lost_bytes)] = False
-    removed_before = np.searchsorted(removed, words.first)
-    offsets = words.text_offsets - batches.offsets_of(lost_bytes)[removed_before]
-    fields = [batches.pack(words.data[stays], offsets, pa.string()), words.counts, np.diff(removed_before)]
-    return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
+def _cut_texts(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the words of its spans out of each text, and count its words and those removed."""
+    for block in batches.bounded(rows, "text", BLOCK_BYTES):
+        words = Words(block["text"])
+        starts, ends = _span_bounds(block["spans"], words)
+        size = len(words.starts) + 1
+        removed = np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)))
+        text_end = words.text_offsets[np.searchsorted(words.first, removed, "right")]
+        next_word = np.append(words.starts, len(words.data))[removed + 1]
+        lost_bytes = np.minimum(next_word, text_end) - words.starts[removed]
+        stays = np.ones(len(words.data), bool)
+        stays[batches.ranges(words.starts[removed], lost_bytes)] = False
+        removed_before = np.searchsorted(removed, words.first)
+        offsets = words.text_offsets - batches.offsets_of(lost_bytes)[removed_before]
+        yield pa.record_batch(
+            {
+                "row": block["row"],
+                "spans": block["spans"],
+                "text": batches.pack(words.data[stays], offsets, pa.string()),
+                "n_words": words.counts,
+                "n_removed": np.diff(removed_before),
+            }
+        )
