@@ -1,24 +1,19 @@
-"""The corpus tables."""
+"""Where the corpus tables and the tokenizer files are read from."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.sources.tables import table_path
 
-# The columns that the queries need. A table may have more, and narrower or wider number types.
-COLUMNS = {
-    "documents": ("doc_id", "text"),
-    "labels": ("doc_id", "quality"),
-    "embeddings": ("vec_id", "embedding"),
-    "pages": ("page_id", "url"),
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables, with all the columns that its files have."""
-    table = spark.read.parquet(table_path(folder, name))
-    missing = [column for column in COLUMNS[name] if column not in table.columns]
-    if missing:
-        raise ValueError(f"the table {name} lacks {', '.join(missing)}")
-    return table
+    """A corpus table (documents, labels, embeddings or pages), with all the columns that its files have."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
