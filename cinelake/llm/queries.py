@@ -1,13 +1,15 @@
-"""Named queries that apply each corpus operator to a whole table and return a digest of its output."""
+"""Named queries that apply a corpus operator to a whole table and return a digest of its output."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import minhash, substrings
-from cinelake.llm.columns import words
-from cinelake.llm.tables import read_table
+from cinelake.llm import bpe, minhash, mixing, mtree, quality, sharding, substrings, token_store
+from cinelake.llm.columns import or_empty, word_count, words
+from cinelake.llm.tables import read_table, tokenizer_path
+from cinelake.sources.versioned import VersionedTable
+from cinelake.storage import materialize, scratch_folder
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,67 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the greatest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), mtree.quantize("embedding", 256).alias("vector"))
+    found = mtree.search(mtree.build_index(vectors), vectors.where(F.col("id") % 50 == 0), k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as a token store; return each document's place and checksum as read back from it."""
+    folder = scratch_folder(spark, "tokens")
+    token_store.write_store(read_table(spark, data_dir, "documents"), folder, tokenizer_path("byte_bpe_50k.json"))
+    stored = token_store.read_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; return digests of the ids and of the bytes."""
+    vocabulary = bpe.Vocabulary.load(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and the verdict of the base rules and of those learned from the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality.learn(documents, read_table(spark, data_dir, "labels"))
+    return quality.judge(documents, rules).drop("text")
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: those that share 80% of their word pairs, in chains."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=2))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, with sources weighing 5, 2, 1 in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    targets = mixing.set_targets(mixing.weigh_in_turn(mixing.measure_sources(sized, F.col("size")), (5, 2, 1)))
+    plan = mixing.plan_copies(sized, targets, F.col("size"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among eight shards of nearly equal bytes, with equal texts together."""
+    text = or_empty("text")
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    sized = materialize(sized, "sizes")
+    maps = VersionedTable(spark, scratch_folder(spark, "slot-map"))
+    slot_map = sharding.rebalance(sized, maps, 8, F.col("size"), group="text_hash")
+    placed = sharding.with_positions(sharding.assign(sized, slot_map), slot_map, "slot")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "virtual_slot")
