@@ -27,7 +27,10 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the input tables that states what `query` returns, from the `sql` folder beside it."""
-    source = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    source = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
