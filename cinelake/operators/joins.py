@@ -26,7 +26,7 @@ def skew_safe_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        if rows.schema[key].dataType != other.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != other.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
     twins = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
