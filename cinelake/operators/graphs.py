@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import skew_safe_join
-from cinelake.storage import materialize
+from cinelake.storage import materialize, release
 
 # Iterations that share one plan, and with it one shuffle of the edges, before the lineage is cut.
 ITERATIONS_PER_PLAN = 5
@@ -21,10 +21,17 @@ def connected_components(edges: DataFrame, one: str, another: str) -> DataFrame:
     links = edges.select(F.greatest(one, another).alias("high"), F.least(one, another).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "components")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = _supersede(links, _small_star(_large_star(links)), "components")
     return links.toDF("node", "component")
 
 
+def _supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Store the next state of an iteration and release the one before."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
+
+
 def _least_neighbour(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", node)
 
@@ -49,14 +56,16 @@ def _only_stars(links: DataFrame) -> bool:
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """Return (kind, id, degree) for the largest subgraph in which no degree is below `min_degree`.
 
-    `edges` has two columns, whose names become the kinds of node. Only degrees are rewritten: each
-    pass removes the weak nodes and subtracts their edges from their partners, until none is weak.
+    `edges` has two columns, whose names become the kinds of node. Each pass removes the weak nodes
+    and subtracts their edges from their partners, until none is weak. Spark broadcasts the weak nodes
+    when they are few, so that only their edges are shuffled, and the edge table drops the peeled
+    edges whenever they have become a quarter of it.
     """
     kinds = edges.columns
     edges = materialize(edges.distinct(), "edges")
     ends = edges.unpivot([], kinds, "kind", "id")
     degrees = materialize(ends.groupBy("kind", "id").agg(F.count("*").alias("degree")), "degrees")
-    is_weak = F.col("degree") < min_degree
+    is_weak, n_stored = F.col("degree") < min_degree, edges.count()
     while not (weak := materialize(degrees.where(is_weak), "weak")).isEmpty():
         changes = degrees.where(~is_weak)
         for kind, partner in (kinds, reversed(kinds)):
@@ -65,7 +74,16 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
             changes = changes.union(lost.select(F.lit(partner), partner, F.lit(-1)))
         # A node removed earlier has only losses, so its sum is negative.
         remaining = changes.groupBy("kind", "id").agg(F.sum("degree").alias("degree"))
-        degrees = materialize(remaining.where(F.col("degree") > 0), "degrees")
+        left = Observation()
+        remaining = remaining.where(F.col("degree") > 0).observe(left, F.zeroifnull(F.sum("degree")).alias("ends"))
+        degrees = _supersede(degrees, remaining, "degrees")
+        release(weak)
+        if (n_live := left.get["ends"] / 2) <= 0.75 * n_stored:
+            live = edges
+            for kind in kinds:
+                nodes = degrees.where(F.col("kind") == kind).select(F.col("id").alias(kind))
+                live = skew_safe_join(live, nodes, kind, "semi")
+            edges, n_stored = _supersede(edges, live, "edges"), n_live
     return degrees
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -15,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# The folder that `materialize` made for each table, and the tables of the innermost `working_tables` block.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_BLOCK: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -120,9 +127,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     computation, and tells the optimizer the true size, so that it broadcasts only what is small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _OWN_FOLDERS[table] = folder
+    _BLOCK.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. A table that `materialize` did not return is left alone."""
+    for table in tables:
+        if folder := _OWN_FOLDERS.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Release, at its end, the working tables that a block makes."""
+    made = []
+    token = _BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _BLOCK.reset(token)
+        release(*made)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -131,5 +162,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     One write's last tasks then overlap with another's first instead of leaving the cluster idle.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -34,3 +34,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder_or_database(master):
 def test_a_failure_of_one_of_several_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         storage.run_together(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_only_working_tables_are_released(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/own")
+    own, lasting = spark.read.parquet(f"{tmp_path}/own"), storage.materialize(spark.range(1), "lasting")
+    with storage.working_tables():
+        (passing,) = storage.run_together(spark, lambda: storage.materialize(own, "passing"))
+        storage.release(own)
+    assert not storage.exists(spark, passing.inputFiles()[0])
+    assert own.count() == lasting.count() == 1
