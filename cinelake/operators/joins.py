@@ -35,3 +35,8 @@ def skew_safe_join(
     if condition is not None:
         matches.append(condition)
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions, which Spark then does not merge by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
