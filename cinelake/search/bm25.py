@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import label, tokens
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import best_first, top_k
-from cinelake.search.index import feed_terms, searchable_ids
+from cinelake.search.index import feed_texts, searchable_ids
 from cinelake.storage import materialize, run_together
 
 # The customary BM25 parameters: how fast repeats saturate, and how much length counts.
@@ -48,16 +48,17 @@ def search(documents: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
 
 def _postings(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, int]:
     """The (term, tmdb_id, strength) of the wanted terms, and the number of documents in the feed."""
-    counts, n_documents = run_together(
-        documents.sparkSession,
-        lambda: materialize(feed_terms(documents).groupBy("term", "tmdb_id").count(), "counts"),
-        searchable_ids(documents).count,
+    texts = feed_texts(documents).select("tmdb_id", tokens(F.col("text")).alias("terms"))
+    texts, n_documents = run_together(
+        documents.sparkSession, lambda: materialize(texts, "tokens"), searchable_ids(documents).count
     )
-    lengths = counts.groupBy("tmdb_id").agg(F.sum("count").alias("length"))
-    relative_length = F.col("length") * n_documents / counts.agg(F.sum("count")).scalar()
+    lengths = texts.groupBy("tmdb_id").agg(F.sum(F.size("terms")).alias("length"))
+    relative_length = F.col("length") * n_documents / texts.agg(F.sum(F.size("terms"))).scalar()
     count = F.col("count")
     strength = (K1 + 1) * count / (count + K1 * (1 - B + B * relative_length))
-    wanted = skew_safe_join(skew_safe_join(counts, terms, "term", "semi"), lengths, "tmdb_id")
+    occurrences = texts.select("tmdb_id", F.explode("terms").alias("term"))
+    counts = skew_safe_join(occurrences, materialize(terms, "terms"), "term", "semi").groupBy("term", "tmdb_id").count()
+    wanted = skew_safe_join(counts, lengths, "tmdb_id")
     return materialize(wanted.select("term", "tmdb_id", strength.alias("strength")), "postings"), n_documents
 
 

@@ -38,9 +38,14 @@ def term_occurrences(texts: DataFrame) -> DataFrame:
     return texts.withColumn("term", F.explode(tokens(F.col("text")))).drop("text")
 
 
+def feed_texts(documents: DataFrame) -> DataFrame:
+    """The texts of the documents in the search feed."""
+    return skew_safe_join(document_texts(documents), searchable_ids(documents), "tmdb_id", "semi")
+
+
 def feed_terms(documents: DataFrame) -> DataFrame:
     """One (tmdb_id, field, term) row for every token of the documents in the search feed."""
-    return term_occurrences(skew_safe_join(document_texts(documents), searchable_ids(documents), "tmdb_id", "semi"))
+    return term_occurrences(feed_texts(documents))
 
 
 def write_inverted_index(documents: DataFrame, path: str) -> DataFrame:
