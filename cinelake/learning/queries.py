@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.learning import genres, regression, tastes, topics
+from cinelake.learning import genres, regression, sentiment, tastes, topics
 from cinelake.sources.tables import read_table, read_tables, write_parquet
 from cinelake.storage import scratch_folder
 
@@ -34,3 +34,8 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mix of the themes found in overviews and reviews."""
     return topics.movie_topics(read_table(spark, data_dir, "movie_docs"))
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score of praise or blame for every review, learnt from the service's votes."""
+    return sentiment.review_sentiment(read_table(spark, data_dir, "movie_docs"))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.analytics.genres import by_genre, genre_lists
+from cinelake.analytics.genres import by_genre
 from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.ordering import number_rows
+from cinelake.schemas import record
 from cinelake.storage import materialize
 
-# Genres are the columns of a profile. A catalogue with more than this many is taken to be corrupt.
-MAX_GENRES = 2_000
-
 
 class Segments(NamedTuple):
     """`members` (userid, n_movies, cluster) and `centres` (cluster, genre, share, n_users)."""
@@ -27,33 +26,47 @@ class Segments(NamedTuple):
 def taste_segments(
     ratings: DataFrame, catalog: DataFrame, n_clusters: int = 8, min_movies: int = 5, seed: int = 0
 ) -> Segments:
-    """Cluster users with k-means by the share that each genre has in the movies they have seen."""
-    genres = sorted(row.genre for row in by_genre(catalog).select("genre").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"the catalogue names more than {MAX_GENRES} genres")
+    """Cluster users with k-means by the share that each genre has in the movies they have seen.
+
+    Profiles are sparse, so the number of genres is free. A centre lists the genres that it has a share in.
+    """
+    genres = materialize(number_rows(by_genre(catalog).select("genre").distinct(), [], ["genre"], "number"), "genres")
     profiles = materialize(_profiles(ratings, catalog, genres, min_movies), "profiles")
     if profiles.isEmpty():
         members = profiles.withColumn("cluster", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
+        features = _sparse_vector(F.col("profile"), genres.count())
+        points = materialize(profiles.withColumn("features", features), "points")
         kmeans = KMeans(k=n_clusters, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster")
         members = kmeans.fit(points).transform(points)
-    shares = F.explode(F.map_from_arrays(F.lit(genres).cast("array<string>"), "profile")).alias("genre", "share")
-    centres = (
-        members.select("cluster", shares)
-        .groupBy("cluster", "genre")
-        .agg(F.avg("share").alias("share"), F.count("*").alias("n_users"))
-    )
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
+    totals = members.select("cluster", F.inline("profile")).groupBy("cluster", "number").sum("share")
+    share = (F.col("sum(share)") / F.col("n_users")).alias("share")
+    centres = totals.join(genres, "number").join(sizes, "cluster").select("cluster", "genre", share, "n_users")
     return Segments(members.select("userid", "n_movies", "cluster"), centres)
 
 
-def _profiles(ratings: DataFrame, catalog: DataFrame, genres: list[str], min_movies: int) -> DataFrame:
-    flags = F.array(*(F.array_contains("genres", genre).cast("byte") for genre in genres))
-    movies = genre_lists(catalog).select("movieid", F.size("genres").alias("n_genres"), flags.alias("flags"))
-    seen = skew_safe_join(ratings.select("userid", "movieid").distinct(), movies.where("n_genres > 0"), "movieid")
-    shares = (F.sum(F.col("flags")[at]) / F.sum("n_genres") for at in range(len(genres)))
-    return (
-        seen.groupBy("userid")
-        .agg(F.count("*").alias("n_movies"), F.array(*shares).cast("array<double>").alias("profile"))
-        .where(F.col("n_movies") >= min_movies)
+def _profiles(ratings: DataFrame, catalog: DataFrame, genres: DataFrame, min_movies: int) -> DataFrame:
+    """Each regular user's n_movies and `profile`: the (number, share) of their genres, by number."""
+    numbered = skew_safe_join(by_genre(catalog).select("movieid", "genre"), genres, "genre")
+    movies = numbered.groupBy("movieid").agg(F.collect_list("number").alias("numbers"))
+    seen = skew_safe_join(ratings.select("userid", "movieid").distinct(), materialize(movies, "movies"), "movieid")
+    counts = (
+        seen.select("userid", F.posexplode("numbers").alias("position", "number"))
+        .groupBy("userid", "number")
+        .agg(F.count("*").alias("share"), F.count_if(F.col("position") == 0).alias("n_movies"))
     )
+    users = counts.groupBy("userid").agg(
+        F.sum("n_movies").alias("n_movies"),
+        F.sum("share").alias("total"),
+        F.sort_array(F.collect_list(F.struct("number", "share"))).alias("profile"),
+    )
+    scaled = F.transform("profile", lambda entry: entry.withField("share", entry["share"] / F.col("total")))
+    return users.where(F.col("n_movies") >= min_movies).select("userid", "n_movies", scaled.alias("profile"))
+
+
+def _sparse_vector(profile: Column, size: int) -> Column:
+    """An MLlib vector, built from its stored form because Spark has no function that makes a sparse one."""
+    indices = F.transform(profile["number"], lambda number: number - 1).alias("indices")
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices, profile["share"].alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), record(vector=VectorUDT()))["vector"]

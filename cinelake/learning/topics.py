@@ -6,55 +6,48 @@ separate their themes in a few passes.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators import nmf
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.merge import keyed
+from cinelake.operators.ranking import top_k
 from cinelake.plans.star import movie_reviews
-from cinelake.schemas import DOUBLE, INT, LONG, TEXT, record
 from cinelake.search.index import term_occurrences
-from cinelake.sources.tables import literal_table
 from cinelake.storage import materialize
 
-MOVIE_TOPICS = record(tmdb_id=LONG, topic=INT, share=DOUBLE, top_terms=TEXT)
-# The model has weights for this many terms, whatever the size of the corpus.
-VOCABULARY_SIZE = 50_000
-# A word in more than this share of all texts is filler, in any language, and names no theme.
-FILLER_SHARE = 0.05
 TERMS_PER_TOPIC = 8
 
 _TEXT_KEY = ["tmdb_id", "text_id"]
 
 
-def movie_topics(documents: DataFrame, n_topics: int = 16, iterations: int = 10) -> DataFrame:
-    """Each movie's `share` of every topic, adding up to 1, with the terms that describe the topic.
+def movie_topics(
+    documents: DataFrame, n_topics: int = 16, iterations: int = 10, width: int = 1 << 16, filler_share: float = 0.05
+) -> DataFrame:
+    """(tmdb_id, topic, share, top_terms): each movie's mix of the topics, and the terms that describe them.
 
     Every distinct overview and review is a text of its own, at full length, and a movie's mix is the
-    sum over its texts. A movie whose texts match no topic gets an even mix.
+    sum over its texts. Every term, however rare, is hashed to one of the model's `width` columns.
+    A term in more than `filler_share` of all texts names no theme, in any language, and weighs
+    nothing; 1 turns that rule off. A movie whose texts match no topic gets an even mix.
     """
-    spark = documents.sparkSession
     counts = materialize(_term_counts(keyed(documents)), "counts")
-    vocabulary = _vocabulary(counts, n_topics)
-    if not vocabulary:
-        return literal_table(spark, [], MOVIE_TOPICS)
-    terms = literal_table(spark, vocabulary, record(term=TEXT, index=INT, idf=DOUBLE))
-    matrix = materialize(_unit_rows(skew_safe_join(counts, terms, "term", "left")), "matrix")
-
-    basis = nmf.fit_basis(matrix, len(vocabulary), n_topics, iterations)
-    names = [" ".join(vocabulary[at][0] for at in np.argsort(-weights)[:TERMS_PER_TOPIC]) for weights in basis.T]
+    n_texts = counts.select(_TEXT_KEY).distinct().count()
+    idf = F.when(F.count("*") <= filler_share * n_texts, F.log((n_texts + 1) / F.count("*")))
+    terms = materialize(counts.groupBy("term").agg(idf.alias("idf")), "terms")
+    weights = skew_safe_join(counts, terms, "term").withColumn("weight", (1 + F.log("count")) * F.col("idf"))
+    matrix = materialize(_unit_rows(weights, width), "matrix")
+    loadings = materialize(nmf.with_loadings(matrix, nmf.fit_basis(matrix, width, n_topics, iterations)), "loadings")
+
     share = F.try_divide("loading", F.sum("loading").over(Window.partitionBy("tmdb_id")))
+    names = F.lit(_topic_names(weights, loadings, n_topics))
     return (
-        nmf.with_loadings(matrix, basis)
-        .select("tmdb_id", F.posexplode("loadings").alias("topic", "loading"))
+        loadings.select("tmdb_id", F.posexplode("loadings").alias("topic", "loading"))
         .groupBy("tmdb_id", "topic")
         .agg(F.sum("loading").alias("loading"))
-        .select("tmdb_id", "topic", F.coalesce(share, F.lit(1 / n_topics)), F.lit(names)[F.col("topic")])
-        .toDF(*MOVIE_TOPICS.names)
+        .select("tmdb_id", "topic", F.coalesce(share, F.lit(1 / n_topics)), names[F.col("topic")])
+        .toDF("tmdb_id", "topic", "share", "top_terms")
     )
 
 
@@ -64,18 +57,22 @@ def _term_counts(documents: DataFrame) -> DataFrame:
     return term_occurrences(texts).groupBy(*_TEXT_KEY, "term").count()
 
 
-def _vocabulary(counts: DataFrame, n_topics: int) -> list[tuple[str, int, float]]:
-    """The (term, index, idf) of the commonest terms that are not filler."""
-    n_texts = counts.select(_TEXT_KEY).distinct().count()
-    telling = counts.groupBy("term").count().where(F.col("count") <= max(FILLER_SHARE * n_texts, n_topics))
-    commonest = telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
-    return [(term, index, math.log((n_texts + 1) / count)) for index, (term, count) in enumerate(commonest)]
-
-
-def _unit_rows(counts: DataFrame) -> DataFrame:
-    """Each text's tf-idf weights at length 1. A row holds no more entries than the vocabulary has terms."""
-    weight = (1 + F.log("count")) * F.col("idf")
-    entry = F.when(weight.isNotNull(), F.struct("index", weight.alias("weight")))
-    rows = counts.groupBy(_TEXT_KEY).agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight**2)).alias("norm"))
-    values = F.transform("entries.weight", lambda value: value / F.col("norm"))
-    return rows.select("tmdb_id", F.col("entries.index").alias("indices"), values.alias("values"))
+def _unit_rows(weights: DataFrame, width: int) -> DataFrame:
+    """Each text's hashed tf-idf weights at length 1."""
+    weight = F.col("weight")
+    entry = F.when(weight.isNotNull(), F.struct(F.pmod(F.hash("term"), F.lit(width)).alias("index"), weight))
+    rows = weights.groupBy(_TEXT_KEY).agg(F.collect_list(entry).alias("entries"), F.sum(weight**2).alias("squares"))
+    values = F.transform("entries.weight", lambda value: value / F.sqrt("squares"))
+    return rows.select(*_TEXT_KEY, F.col("entries.index").alias("indices"), values.alias("values"))
+
+
+def _topic_names(weights: DataFrame, loadings: DataFrame, n_topics: int) -> list[str]:
+    """For each topic, the terms that weigh most in the texts whose strongest topic it is."""
+    strength = F.array_max("loadings")
+    topic = F.array_position("loadings", strength) - 1
+    led = loadings.where(strength > 0).select(*_TEXT_KEY, topic.alias("topic"), strength.alias("strength"))
+    mass = F.sum(F.col("weight") * F.col("strength")).alias("mass")
+    masses = weights.dropna(subset="weight").join(led, _TEXT_KEY).groupBy("topic", "term").agg(mass)
+    best = top_k(masses, ["topic"], [F.desc("mass"), "term"], TERMS_PER_TOPIC).select("topic", "rank", "term")
+    ranked = sorted(best.collect())
+    return [" ".join(row.term for row in ranked if row.topic == number) for number in range(n_topics)]

@@ -14,15 +14,12 @@ from pyspark.sql.types import ArrayType, StructType
 from cinelake.operators import tiles
 from cinelake.schemas import DOUBLE, LONG, record
 
-MAX_BASIS_CELLS = 5_000_000
 # Keeps a component that lost all its weight from staying at zero for good.
 _FLOOR = 1e-12
 
 
 def fit_basis(matrix: DataFrame, width: int, rank: int, iterations: int, seed: int = 0) -> np.ndarray:
     """The `width` by `rank` basis of unit columns whose non-negative mixes best give the rows."""
-    if width * rank > MAX_BASIS_CELLS:
-        raise ValueError(f"a basis of {width} by {rank} is too large to send to every task")
     basis = np.random.default_rng(seed).random((width, rank))
     for _ in range(iterations):
         basis = _improved(matrix, basis)
@@ -45,9 +42,10 @@ def _improved(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
         .groupBy("row")
         .agg(*(F.sum(F.col("sums")[at]) for at in range(rank)))
         .toArrow()
-        .sort_by("row")
     )
-    products, gram = np.split(np.column_stack(sums.columns[1:]), [width])
+    totals = np.zeros((width + rank, rank))
+    totals[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
+    products, gram = np.split(totals, [width])
     basis = np.maximum(products @ np.linalg.pinv(gram), _FLOOR)
     return basis / np.linalg.norm(basis, axis=0)
 

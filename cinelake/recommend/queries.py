@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans.ratings import current_ratings
-from cinelake.recommend import factors, graphs, neighbours
+from cinelake.recommend import backtest, factors, graphs, neighbours
 from cinelake.sources.tables import read_table, read_tables, replace_table
 from cinelake.storage import materialize, scratch_folder
 
@@ -65,3 +65,9 @@ def movie_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
     vectors = replace_table(factors.movie_vectors(ratings), f"{scratch_folder(spark, 'embedding')}/vectors")
     return factors.vector_neighbours(vectors, catalog)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well last year's favourites predict each year's likes, which is the score for recommenders to beat."""
+    history = backtest.first_ratings(read_table(spark, data_dir, "ratings"))
+    return backtest.score_lists(backtest.last_years_favourites(history), history)

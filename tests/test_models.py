@@ -8,12 +8,14 @@ from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from cinelake.learning import queries as learning
+from cinelake.learning.sentiment import review_sentiment
+from cinelake.learning.tastes import taste_segments
 from cinelake.learning.topics import movie_topics
-from cinelake.recommend import factors
+from cinelake.operators.als import Factorization, factorize
+from cinelake.recommend import backtest, factors
 from cinelake.recommend import queries as recommend
 from tests.support import ask, assert_rows, rows_of, table
 
@@ -214,15 +216,61 @@ def test_topics_separate_planted_themes(spark):
     assert np.mean([terms.startswith(themes[movie % 2]) for movie, _, _, terms in rows]) >= 0.95
 
 
-def test_sharded_factors_still_find_the_two_camps(spark):
-    rows = [(2**40 + user, movie, 1.0) for user in range(60) for movie in range(8) if user % 2 == movie % 2]
+def test_a_theme_of_rare_words_is_found_among_many_commoner_terms(spark):
+    random = np.random.default_rng(0)
+    common = random.permutation(np.arange(52_000).repeat(13)).reshape(-1, 260)
+    rare = random.permutation(np.arange(30).repeat(12)).reshape(-1, 12)
+    texts = [" ".join(f"{kind}{n}" for n in row) for kind, rows in (("rare", rare), ("w", common)) for row in rows]
+    documents = table(spark, "movie_docs", [{"id": movie, "overview": text} for movie, text in enumerate(texts)])
+    rows = rows_of(movie_topics(documents, n_topics=2).where(f"share > 0.5 and tmdb_id < {len(rare)}"))
+    assert len(rows) == len(rare)
+    assert all(terms.startswith("rare") for *_, terms in rows)
+
+
+def test_taste_clusters_with_thousands_of_genres(spark):
+    catalog = table(spark, "movie_catalog", [(movie, "", f"Camp{movie % 2}|Own{movie}") for movie in range(2500)])
+    ratings = [(user, (user + 2 * step) % 2500, 3.0, 1) for user in range(0, 2500, 25) for step in range(20)]
+    members, centres = taste_segments(table(spark, "ratings", ratings), catalog, n_clusters=2)
+    assert members.selectExpr("userid % 2", "cluster").distinct().count() == 2
+    assert_rows(centres.groupBy("cluster").sum("share"), [(0, 1.0), (1, 1.0)])
+
+
+@pytest.mark.parametrize("confidence", [None, 2.0])
+def test_factors_are_the_least_squares_solution_however_an_id_is_split(spark, confidence):
+    matrix = np.random.default_rng(0).integers(0, 4, (60, 8)).astype(float)
+    rows = [(2**40 + int(user), int(movie), float(matrix[user, movie])) for user, movie in np.argwhere(matrix)]
     ratings = spark.createDataFrame(rows, "userid long, movieid long, rating double")
-    users, movies = factors.factorize(ratings, ALS(rank=2, implicitPrefs=True, maxIter=4, seed=0), ratings_per_shard=10)
-    vectors = np.array([vector for _, vector in sorted(movies.collect())])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    same_camp = np.equal.outer(np.arange(8) % 2, np.arange(8) % 2)
-    assert users.count() == 60
-    assert (vectors @ vectors.T)[same_camp].min() > (vectors @ vectors.T)[~same_camp].max()
+    model = Factorization(rank=3, regularization=0.1, iterations=2, confidence=confidence)
+    whole, split = ([rows_of(side) for side in factorize(ratings, model, per_task)] for per_task in (1000, 10))
+    users, movies = (np.array([vector for _, vector in side]) for side in whole)
+    assert np.allclose(movies, [vector for _, vector in split[1]])
+    for column, vector in zip(matrix.T, movies):
+        weights, targets = (column > 0, column) if confidence is None else (1 + confidence * column, column > 0)
+        gradient = users.T @ (weights * (users @ vector - targets)) + 0.1 * np.count_nonzero(column) * vector
+        assert np.allclose(gradient, 0)
+
+
+def test_sentiment_follows_wording_and_ignores_held_out_votes(spark):
+    def document(movie, vote, content):
+        return {"id": movie, "vote_count": 1, "vote_average": vote, "reviews": {"results": [{"content": content}] * 2}}
+
+    taught = [document(1, 9.0, "A fine film"), document(2, 2.0, "A dull film"), document(3, 8.0, "")]
+    asked = [document(5, 1.0, "Fine!"), document(10, 9.0, "dull"), document(15, 9.0, "new"), document(6, 11.0, "dull")]
+    scored = review_sentiment(table(spark, "movie_docs", taught + asked)).where("role != 'train'")
+    expected = [(5, "held_out", 1.0), (10, "held_out", -1.0), (15, "held_out", 0.0), (6, "unlabelled", -1.0)]
+    assert_rows(scored.select("movie_id", "role", F.signum("sentiment")), expected)
+
+
+def test_backtest_scores_by_hand(spark):
+    last_year, this_year = 10, 366 * 86_400
+    ratings = [(1, 7, 5.0, last_year), (2, 7, 4.0, last_year), (2, 8, 4.0, last_year), (3, 7, 1.0, last_year)]
+    ratings += [(1, 8, 4.0, this_year), (3, 7, 5.0, this_year), (4, 8, 4.0, this_year), (4, 9, 4.0, this_year)]
+    history = backtest.first_ratings(table(spark, "ratings", ratings))
+    second_place = 1 / math.log2(3)
+    assert_rows(
+        backtest.score_lists(backtest.last_years_favourites(history), history),
+        [(1970, 2, 0, 0.0, 0.0, 0.0), (1971, 2, 2, 0.1, 0.75, (1 + second_place / (1 + second_place)) / 2)],
+    )
 
 
 def test_saved_model_predicts_the_mean_for_strangers(spark, tmp_path):

@@ -208,3 +208,12 @@ def test_nearest_neighbours_in_small_tiles_find_most_true_ones(spark):
     found = rows_of(nearest_neighbours(vectors, 5, vectors_per_tile=50))
     assert Counter(row[0] for row in found) == dict.fromkeys(range(601), 5)
     assert len(truth & {row[:2] for row in found}) / len(truth) >= 0.95
+
+
+def test_nearest_neighbours_keep_their_recall_over_many_tiles_of_unclustered_vectors(spark):
+    points = np.random.default_rng(0).normal(size=(16_000, 16))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    truth = {(row, other) for row, nearest in enumerate(np.argsort(-unit[:200] @ unit.T)) for other in nearest[1:11]}
+    vectors = spark.createDataFrame(pa.table({"id": range(len(points)), "vector": list(points)}))
+    found = rows_of(nearest_neighbours(vectors, 10, vectors_per_tile=1000).where("id < 200").select("id", "neighbour"))
+    assert len(truth.intersection(found)) / len(truth) >= 0.9
