@@ -1,6 +1,6 @@
 """Strict reading of JSON payloads, on Spark's variant type.
 
-`from_json` salvages fields from cut text and turns numbers into strings. A document that replaces
+Typed `from_json` salvages fields from cut text and turns numbers into strings. A document that replaces
 a stored one must not be guessed at, so here a payload is either whole or unusable, and a member of
 the wrong type is null.
 """
@@ -21,8 +21,10 @@ from pyspark.sql.types import (
 
 FETCHED_AT = "_fetched_at"
 
-# Where the object lies in the parsed `payload`.
-_OBJECT = "$[0]"
+_OBJECT = "$"
+_ESCAPED_LETTER = r"\\u00[5-7]"
+# Standard JSON and nothing else, of any size that fits a row.
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # Spark's names for the kinds of JSON value; every other name is a number.
 _JSON_TYPES = {
@@ -49,15 +51,19 @@ _ONE_LINE_SPACING = {"\t": "\t\t\t", "\n": "\t\t ", "\r": "\t "}
 def with_payload(rows: DataFrame, column: str) -> DataFrame:
     """Add `payload` for `member` to read: the parsed `column`, null unless it is exactly one JSON object.
 
-    An object that names a member twice is ambiguous and counts as malformed.
+    Of a repeated name the last counts. Spark offers that only as a setting of the session, which is
+    turned on here; all that it changes is that such objects are no longer refused.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(column)
     # The parser stops after the first value, so the text is put in a list before a mark that it can
     # only reach if nothing trails the object. The generator keeps later filters from parsing again.
     mark = F.xxhash64(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.expr(_is_object("payload", _OBJECT)) & (F.try_variant_get("payload", "$[1]", "long") == mark)
-    return rows.withColumn("payload", F.explode(F.array(listed))).withColumn("payload", F.when(whole, F.col("payload")))
+    listed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    values = F.explode(F.array(F.from_json(listed, "array<variant>", _PARSER_OPTIONS)))
+    reached_mark = F.try_variant_get(F.get("payload", 1), "$", "long") == mark
+    whole = F.expr(_is_object("get(payload, 0)", _OBJECT)) & reached_mark
+    return rows.withColumn("payload", values).withColumn("payload", F.when(whole, F.get("payload", 0)))
 
 
 def all_members() -> Column:
@@ -65,6 +71,12 @@ def all_members() -> Column:
     return F.try_variant_get("payload", _OBJECT, "map<string, variant>")
 
 
+def other_members(known: Column) -> Column:
+    """A JSON object of the non-null members of `payload` that the array `known` does not name; null without any."""
+    others = F.map_filter(all_members(), lambda name, value: ~F.array_contains(known, name) & ~F.is_variant_null(value))
+    return F.get(F.array_remove(F.array(F.to_json(others)), "{}"), 0)
+
+
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for an absent value."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -117,7 +129,8 @@ def _literal(text: str) -> str:
 def stamped_line(content: Column, fetched_at: Column) -> Column:
     """A well-formed JSON object on one line, with its fetch time as an added first member.
 
-    The text is edited and never re-serialised, so unknown members and number formats survive.
+    The text is edited and never re-serialised, so unknown members and number formats survive. If it
+    may hold a fetch time of its own, the new one is added last as well, where it is the one that counts.
     """
     line = content
     for original, stand_in in _ONE_LINE_SPACING.items():
@@ -125,6 +138,10 @@ def stamped_line(content: Column, fetched_at: Column) -> Column:
     stamp = F.to_json(
         F.struct(fetched_at.alias(FETCHED_AT)), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     )
+    stamp = F.btrim(stamp, F.lit("{}"))
+    restamped = F.regexp_replace(line, F.lit(r"(?=\}\s*+\z)"), F.concat(F.lit(","), stamp))
+    has_stamp = content.contains(FETCHED_AT) | content.rlike(_ESCAPED_LETTER)
     brace = F.instr(line, "{")
     comma = F.when(content.rlike(r"\A\s*+\{\s*+\}"), "").otherwise(",")
-    return F.concat(F.left(line, brace), F.btrim(stamp, F.lit("{}")), comma, F.substr(line, brace + 1))
+    rest = F.substr(F.when(has_stamp, restamped).otherwise(line), brace + 1)
+    return F.concat(F.left(line, brace), stamp, comma, rest)

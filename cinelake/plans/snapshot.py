@@ -11,16 +11,17 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.functions.payloads import all_members, json_type, with_payload
 from cinelake.operators import merge
 from cinelake.plans.folders import DocumentFolder
 from cinelake.schemas import DATE, LONG, TEXT, TIME, record
-from cinelake.sources.changesets import VERSION
+from cinelake.sources.changesets import EXTRAS, VERSION
 from cinelake.sources.tables import literal_table, read_parquet, write_parquet
 from cinelake.sources.versioned import Commit, VersionedTable
-from cinelake.storage import run_together, scratch_folder
+from cinelake.storage import materialize, run_together, scratch_folder, working_tables
 
 MERGED = "merged"
 KEPT = "kept"
@@ -38,11 +39,13 @@ def merge_changes(snapshot: VersionedTable, changes: DataFrame) -> Commit:
     `changes` are documents with a `file_day` and optionally `fetched_at` and `line_id`. The
     snapshot keeps each row's version, so a changeset that comes late or twice does no harm.
     """
-    changes = _versioned(changes)
     parent = snapshot.latest()
-    stored = snapshot.read(parent) if parent else changes.drop(*_TIES).limit(0)
-    merged = merge.upsert_versioned(_tidy(stored, parent), changes, VERSION, ties=_TIES)
-    return _commit(snapshot, parent, merged, changes)
+    with working_tables():
+        # Documents that come from text are stored first, so that the merge and the quarantine share one parse.
+        changes = _versioned(materialize(changes, "changes") if "line" in changes.columns else changes)
+        stored = snapshot.read(parent) if parent else changes.drop(*_TIES).limit(0)
+        merged = merge.upsert_versioned(_tidy(stored, parent), changes, VERSION, ties=_TIES)
+        return _commit(snapshot, parent, merged, changes)
 
 
 def merge_without_versions(snapshot: VersionedTable, documents: DataFrame) -> Commit:
@@ -73,6 +76,28 @@ def refresh_snapshot(folder: DocumentFolder, prefix: str | None = None) -> str:
     raise FileNotFoundError(f"{folder.root} has no snapshot and no changesets with the prefix {prefix!r}")
 
 
+def extra_members(documents: DataFrame) -> DataFrame:
+    """One row for each member in each document's extras, with its type and value; one for a document without."""
+    if EXTRAS not in documents.columns:
+        documents = documents.withColumn(EXTRAS, F.lit(None).cast(TEXT))
+    members = F.explode_outer(all_members()).alias("member", "value")
+    typed = with_payload(documents, EXTRAS).select("id", "title", members).withColumn("kind", json_type(F.col("value")))
+
+    def value_as(data_type: str, *kinds: str) -> Column:
+        return F.when(F.col("kind").isin(*kinds), F.try_variant_get("value", "$", data_type))
+
+    items = F.coalesce(value_as("array<variant>", "array"), F.map_values(value_as("map<string, variant>", "object")))
+    return typed.select(
+        "id",
+        "title",
+        "member",
+        F.col("kind").alias("json_type"),
+        value_as("string", "string", "boolean").alias("text_value"),
+        value_as("double", "number").alias("number_value"),
+        F.array_size(items).alias("n_items"),
+    )
+
+
 def snapshot_size(snapshot: VersionedTable) -> DataFrame:
     """One row with the snapshot's rows, distinct ids and total votes; all null if there is no snapshot."""
     figures = record(n_rows=LONG, n_ids=LONG, total_votes=LONG)
@@ -93,6 +118,7 @@ def backfill(snapshot: VersionedTable, changes: DataFrame, first: date, last: da
     finished = [entry.file_day for entry in ledger(snapshot).collect()]
     day = F.col("file_day")
     changes = _versioned(changes).where(day.between(F.lit(first), F.lit(last)) & ~day.isin(finished))
+    changes = materialize(changes, "changes")
     newest = merge.newest_versions(changes, ["file_day", "id"], VERSION, _TIES)
     stored = snapshot.read(parent) if parent else newest.limit(0)
 

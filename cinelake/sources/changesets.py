@@ -10,16 +10,18 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cinelake import storage
-from cinelake.functions.payloads import FETCHED_AT, member, members, with_payload
-from cinelake.schemas import DOCUMENT, LONG, TEXT, record
+from cinelake.functions.payloads import FETCHED_AT, member, other_members, with_payload
+from cinelake.schemas import DOCUMENT, DOUBLE, LONG, TEXT, record
 from cinelake.sources.tables import literal_table
 
 LINE_ID = "_line_id"
+# The column that holds, as a JSON object, all members of a document that have no column of their own.
+EXTRAS = "extras"
 # The columns that order the versions of a document, most significant first.
 VERSION = ("file_day", "fetched_at", "line_id")
 
@@ -71,18 +73,38 @@ def _dated(text: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
-    """Each line's document, its version and its text. A cut line gives a document of nulls."""
+    """Each line's document with its extras, its version and its text. A cut line gives a document of nulls."""
+    fetched_at = member(FETCHED_AT, TEXT)
+    # A line without a fetch time was written from a table, not exported from a payload.
+    from_table = fetched_at.isNull()
+    known = F.array(*map(F.lit, [*schema.names, FETCHED_AT]), F.when(from_table, LINE_ID).otherwise(FETCHED_AT))
     return with_payload(lines, "line").select(
-        *members(schema),
+        *(_field(field, from_table) for field in schema),
+        other_members(known).alias(EXTRAS),
         "file_day",
-        member(FETCHED_AT, TEXT).try_cast("timestamp_ntz").alias("fetched_at"),
-        member(LINE_ID, LONG).alias("line_id"),
+        fetched_at.try_cast("timestamp_ntz").alias("fetched_at"),
+        F.when(from_table, member(LINE_ID, LONG)).alias("line_id"),
         "line",
     )
 
 
+def _field(field: StructField, from_table: Column) -> Column:
+    """A typed member. JSON has no number for NaN and the infinities, so a table's were written as text."""
+    value, text = member(field.name, field.dataType), member(field.name, TEXT)
+    if field.dataType != DOUBLE:
+        return value
+    restored = F.when(from_table & text.isin("NaN", "Infinity", "-Infinity"), text.try_cast(DOUBLE))
+    return F.coalesce(value, restored).alias(field.name)
+
+
 def read_changesets(
-    spark: SparkSession, folder: str, prefix: str = "", schema: StructType = DOCUMENT
+    spark: SparkSession, folder: str, prefix: str = "", schema: StructType | None = DOCUMENT
 ) -> DataFrame:
-    """The documents under `prefix`, typed by `schema`; no rows if no changeset matches."""
-    return parse_lines(read_lines(spark, folder, prefix), schema)
+    """The documents under `prefix`; no rows if no changeset matches. Without a `schema`, a first pass infers one."""
+    lines = read_lines(spark, folder, prefix)
+    if schema is None:
+        paths = list_changesets(spark, folder, prefix)
+        found = spark.read.json(paths, recursiveFileLookup=True, mode="DROPMALFORMED").schema if paths else DOCUMENT
+        reserved = {FETCHED_AT, LINE_ID, EXTRAS, *VERSION, "line"}
+        schema = StructType([field for field in found if field.name not in reserved])
+    return parse_lines(lines, schema)
