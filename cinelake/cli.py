@@ -10,16 +10,17 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinelake.catalog import named_queries
-from cinelake.plans import builds, landing, ratings, snapshot, star
+from cinelake.plans import builds, landing, snapshot, star
 from cinelake.plans.folders import DocumentFolder
 from cinelake.quality import checks, crawl
 from cinelake.schemas import RESULTS, TABLES
 from cinelake.session import create_session
-from cinelake.sources import change_feed, delivery, id_lists, response_log
+from cinelake.sources import change_feed, id_lists, response_log
 from cinelake.sources.jdbc import LogDatabase
 from cinelake.sources.tables import read_table, read_tables, write_parquet
 from cinelake.sources.versioned import VersionedTable
@@ -33,7 +34,10 @@ Command = Callable[[SparkSession, Namespace], Sequence[str] | None]
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "folder of the rating site's CSV files"},
-    "part": {"choices": ["ratings", "movies", "links"], "help": "the delivered table"},
+    "part": {"choices": landing.MERGED_PARTS, "help": "the delivered table"},
+    "deliveries": {"nargs": "+", "help": "folders of the rating site's CSV files, the earliest first"},
+    "catalog": {"help": "the rating site's catalogue as headed CSV"},
+    "zone": {"default": "UTC", "help": "the time zone of the time dimension, such as Europe/Oslo"},
     "raw": {"help": "folder of the typed input tables"},
     "documents": {"help": "folder of the changesets and the snapshot"},
     "results": {"help": "folder of the published results"},
@@ -47,7 +51,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "url": {"help": "JDBC URL of a database that all executors can reach"},
     "table": {"help": "name of the log's table in the database"},
     "prefix": {"help": "merge the changesets whose day starts with this; '' for all"},
-    "fields": {"help": "further members of the payloads to keep from now on, such as 'runtime int'"},
+    "fields": {"help": "further members of the payloads that get typed columns from now on, such as 'runtime int'"},
     "day": {**_DAY, "help": "the day to process"},
     "first": {**_DAY, "help": "the first day"},
     "last": {**_DAY, "help": "the last day, included"},
@@ -90,11 +94,7 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> None:
     table = VersionedTable(spark, args.output)
     if args.parquet and table.latest() is None:
         table.adopt(args.parquet)
-    if args.part == "ratings":
-        commit = ratings.merge_rating_delivery(table, delivery.read_delivered_lines(spark, args.delivery, args.part))
-    else:
-        lines = delivery.read_delivered_table(spark, args.delivery, args.part)
-        commit = landing.merge_movie_rows(table, delivery.accepted_rows(lines))
+    commit = landing.merge_part(table, args.delivery, args.part)
     print(f"committed version {commit.number}; {commit.n_rejected} rows quarantined")
 
 
@@ -139,12 +139,18 @@ def export(spark: SparkSession, args: Namespace) -> None:
     response_log.export_changesets(log, folder.changesets, folder.unusable_payloads, args.start, args.end)
 
 
-@command("url", "table", "documents", "start", "end")
+@command("responses", "url", "table", optional=["reset"])
+def append_database(spark: SparkSession, args: Namespace) -> None:
+    """Append responses to a log that a relational database holds. --reset also creates it."""
+    responses = spark.read.schema(TABLES["fetch_log"]).parquet(args.responses)
+    LogDatabase(args.url, args.table).append(responses, args.reset)
+
+
+@command("url", "table", "documents", optional=["start", "end"])
 def export_database(spark: SparkSession, args: Namespace) -> None:
-    """Export a range of days of a log that a relational database holds as changesets."""
+    """Export all days of a log that a relational database holds, or a range of them, as changesets."""
     folder = DocumentFolder(spark, args.documents)
-    log = LogDatabase(args.url, args.table).read_successes(spark, args.start, args.end)
-    response_log.export_changesets(log, folder.changesets, folder.unusable_payloads)
+    LogDatabase(args.url, args.table).export(spark, folder.changesets, folder.unusable_payloads, args.start, args.end)
 
 
 @command("parquet", "documents")
@@ -168,10 +174,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         print(f"merged {day}")
 
 
-@command("documents", "raw", "results", optional=["expect"])
+@command("documents", "raw", "results", optional=["expect", "zone"])
 def full_build(spark: SparkSession, args: Namespace) -> Sequence[str]:
     """Merge all changesets, replace the four results and check them."""
-    return _outcome(builds.full_build(DocumentFolder(spark, args.documents), args.raw, args.results, _known(args)))
+    folder = DocumentFolder(spark, args.documents)
+    return _outcome(builds.full_build(folder, args.raw, args.results, _known(args), args.zone))
+
+
+@command("deliveries", "documents", "raw", "results", optional=["expect", "zone"])
+def rebuild(spark: SparkSession, args: Namespace) -> Sequence[str]:
+    """Merge CSV deliveries into the raw zone, then replace the star schema and check it."""
+    folder, known = DocumentFolder(spark, args.documents), _known(args)
+    return _outcome(builds.rebuild_after_deliveries(args.deliveries, folder, args.raw, args.results, known, args.zone))
 
 
 @command("day", "log", "documents", "raw", "results", optional=["expect"])
@@ -193,6 +207,13 @@ def check_titles(spark: SparkSession, args: Namespace) -> Sequence[str]:
     return checks.wrong_titles(spark, args.raw, args.results, _known(args))
 
 
+@command("results", "catalog", optional=["expect"])
+def check_csv(spark: SparkSession, args: Namespace) -> Sequence[str]:
+    """Fail if a result in CSV is missing or has no rows, or a known movie has another title."""
+    report = checks.csv_report(spark, args.results, args.catalog, _known(args)).collect()
+    return [f"{row.check_name} of {row.subject}, with {row.n_rows} rows" for row in sorted(report) if not row.passed]
+
+
 @command("results", "output", optional=["tables"])
 def publish_csv(spark: SparkSession, args: Namespace) -> None:
     """Copy published results to headed CSV."""
@@ -279,6 +300,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         failures = args.run(SparkSession.getActiveSession() or create_session(), args) or []
     except (FileNotFoundError, FileExistsError) as error:
         failures = [str(error)]
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        failures = [error.getMessage()]
     for failure in failures:
         print(f"FAILED: {failure}", file=sys.stderr)
     return 1 if failures else 0

@@ -60,7 +60,9 @@ def epoch_text(seconds: Column) -> Column:
 def calendar_parts(seconds: Column, zone: str = "UTC") -> dict[str, Column]:
     """The year, month, day, hour, ISO week and weekday (1 is Sunday) of epoch seconds in `zone`."""
     if zone != "UTC":
-        seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+        # Seconds beyond the range of timestamps take the offset of the nearest one.
+        near = F.least(F.greatest(seconds, F.lit(-(2**42))), F.lit(2**42))
+        seconds = F.try_add(seconds, F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(near), zone)) - near)
     day = epoch_date(seconds)
     return {
         "year": F.year(day),
@@ -86,7 +88,7 @@ def in_days(day: Column, start: date | None, end: date | None) -> Column:
     """Whether `day` lies from `start` up to but not including `end`; a missing bound is open."""
     inside = F.lit(True)
     if start is not None:
-        inside &= day >= F.lit(start)
+        inside &= day >= F.lit(start.isoformat()).cast("date")
     if end is not None:
-        inside &= day < F.lit(end)
+        inside &= day < F.lit(end.isoformat()).cast("date")
     return inside

@@ -1,4 +1,4 @@
-"""The two end-to-end runs: the full build and the daily update."""
+"""The end-to-end runs: the full build, the daily update and the rebuild after deliveries."""
 
 from __future__ import annotations
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cinelake.plans import star
 from cinelake.plans.folders import DocumentFolder
-from cinelake.plans.snapshot import merge_changes
+from cinelake.plans.landing import current_table, merge_delivery
+from cinelake.plans.snapshot import refresh_snapshot, tidy_import
 from cinelake.quality import checks
 from cinelake.quality.checks import KnownMovie
 from cinelake.sources.response_log import export_changesets
-from cinelake.sources.tables import read_table, read_tables
 from cinelake.storage import run_together
 
+_BRIDGE = ("movie_links", "movie_catalog")
 _KEYS = {
     "snapshot": "id",
     "movies": "ml_movie_id",
@@ -37,14 +38,18 @@ class BuildReport:
 
 
 def full_build(
-    documents: DocumentFolder, raw_folder: str, result_folder: str, known_movies: Sequence[KnownMovie] = ()
+    documents: DocumentFolder,
+    raw_folder: str,
+    result_folder: str,
+    known_movies: Sequence[KnownMovie] = (),
+    zone: str = "UTC",
 ) -> BuildReport:
-    """Merge all changesets, replace all four results and check them.
+    """Merge all changesets, replace all four results, with calendar parts in the time `zone`, and check them.
 
     The rating tables do not depend on the snapshot, so they are built while it is being merged.
     """
     spark = documents.spark
-    rating_results = star.rating_results(read_table(spark, raw_folder, "ratings"))
+    rating_results = star.rating_results(current_table(spark, raw_folder, "ratings"), zone)
     from_documents, from_ratings = run_together(
         spark,
         lambda: _merge_and_publish(documents, "", raw_folder, result_folder),
@@ -73,6 +78,24 @@ def daily_update(
     return BuildReport(n_rows, failures)
 
 
+def rebuild_after_deliveries(
+    deliveries: Sequence[str],
+    documents: DocumentFolder,
+    raw_folder: str,
+    result_folder: str,
+    known_movies: Sequence[KnownMovie] = (),
+    zone: str = "UTC",
+) -> BuildReport:
+    """Merge the rating site's delivery folders in order, then replace and check the star schema."""
+    spark, snapshot = documents.spark, documents.snapshot.read()
+    for folder in deliveries:
+        merge_delivery(spark, folder, raw_folder)
+    links, catalog, ratings = (current_table(spark, raw_folder, name) for name in (*_BRIDGE, "ratings"))
+    results = {"movies": star.movies(links, snapshot, catalog)} | star.rating_results(ratings, zone)
+    n_rows = star.publish(spark, results, result_folder)
+    return BuildReport(n_rows, checks.failures(spark, raw_folder, result_folder, list(n_rows), known_movies))
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, distinct keys and title characters of the snapshot and results, for comparing two builds."""
 
@@ -93,8 +116,7 @@ def _merge_and_publish(
     documents: DocumentFolder, prefix: str, raw_folder: str, result_folder: str
 ) -> dict[str, int]:
     spark, snapshot = documents.spark, documents.snapshot
-    if snapshot.latest() is None and not documents.has_changes(prefix):
-        raise FileNotFoundError(f"{documents.root} has no snapshot and no changesets to start one from")
-    commit = merge_changes(snapshot, documents.read_changes(prefix))
-    links, catalog = read_tables(spark, raw_folder, "movie_links", "movie_catalog")
-    return star.publish(spark, star.document_results(links, snapshot.read(commit), catalog), result_folder)
+    refresh_snapshot(documents, prefix)
+    tidy_import(snapshot)
+    links, catalog = (current_table(spark, raw_folder, name) for name in _BRIDGE)
+    return star.publish(spark, star.document_results(links, snapshot.read(), catalog), result_folder)

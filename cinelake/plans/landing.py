@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,17 @@ from cinelake.functions.responses import succeeded, success_span
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.merge import upsert
 from cinelake.plans.folders import DocumentFolder
+from cinelake.plans.ratings import merge_rating_delivery
+from cinelake.schemas import TABLES
 from cinelake.sources import delivery, id_lists, response_log
 from cinelake.sources.changesets import read_lines
-from cinelake.sources.tables import table_path, write_parquet
+from cinelake.sources.tables import read_table, switch_table, table_path, write_parquet
 from cinelake.sources.versioned import Commit, VersionedTable
 from cinelake.storage import exists, materialize, run_together
 
+# The delivered tables that have a key by which they can be merged.
+MERGED_PARTS = ("ratings", "movies", "links")
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -48,32 +54,72 @@ def land_delivery(spark: SparkSession, delivery_folder: str, raw_folder: str) ->
 def _land_table(spark: SparkSession, delivery_folder: str, raw_folder: str, table: str) -> Landed:
     """Parse the lines once into a working table, which costs less to copy than they do to parse again."""
     name = delivery.RAW_TABLES[table]
-    outcome = F.col("outcome")
+    path, outcome = table_path(raw_folder, name), F.col("outcome")
     evidence = {column: F.when(outcome != delivery.ACCEPTED, F.col(column)) for column in ("file_name", "line")}
     lines = materialize(delivery.read_delivered_table(spark, delivery_folder, table).withColumns(evidence), "lines")
-    rejected = lines.where(~outcome.isin(delivery.ACCEPTED, delivery.SKIPPED))
-    quarantine = rejected.select("file_name", "line", outcome.alias("reason"))
     counts = run_together(
         spark,
-        lambda: write_parquet(delivery.accepted_rows(lines), table_path(raw_folder, name)),
-        lambda: write_parquet(quarantine, table_path(f"{raw_folder}/quarantine", name)),
+        lambda: switch_table(spark, path, partial(write_parquet, delivery.accepted_rows(lines))),
+        lambda: write_parquet(delivery.rejected_lines(lines), table_path(f"{raw_folder}/quarantine", name)),
         lines.where(outcome == delivery.SKIPPED).count,
     )
+    merged = merged_table(spark, raw_folder, name)
+    if merged.latest():
+        merged.adopt(path)
     return Landed(*counts)
 
 
-def merge_movie_rows(table: VersionedTable, delivered: DataFrame) -> Commit:
-    """Commit the catalogue or the links after a delivery of their rows, keeping one row per movie.
+def merged_table(spark: SparkSession, raw_folder: str, name: str) -> VersionedTable:
+    """The versions of a raw table that merged deliveries have made."""
+    return VersionedTable(spark, f"{raw_folder}/{name}")
+
+
+def current_table(spark: SparkSession, raw_folder: str, name: str) -> DataFrame:
+    """A raw table as builds use it: after the last merged delivery if there was one, else as it was landed."""
+    merged = merged_table(spark, raw_folder, name)
+    return merged.read().select(*TABLES[name].names) if merged.latest() else read_table(spark, raw_folder, name)
+
+
+def merge_part(table: VersionedTable, delivery_folder: str, part: str) -> Commit:
+    """Upsert the 'ratings', 'movies' or 'links' of a delivery into a versioned table."""
+    if not delivery.delivered_paths(table.spark, delivery_folder, part):
+        raise FileNotFoundError(f"there are no {part} in {delivery_folder}")
+    if part == "ratings":
+        return merge_rating_delivery(table, delivery.read_delivered_lines(table.spark, delivery_folder, part))
+    return merge_movie_rows(table, delivery.read_delivered_table(table.spark, delivery_folder, part))
+
+
+def merge_delivery(spark: SparkSession, delivery_folder: str, raw_folder: str) -> dict[str, Commit]:
+    """Upsert whichever of the ratings, movies and links a delivery has into the raw zone's tables."""
+    if not exists(spark, delivery_folder):
+        raise FileNotFoundError(f"there is no delivery in {delivery_folder}")
+
+    def merge(part: str) -> Commit:
+        name = delivery.RAW_TABLES[part]
+        table = merged_table(spark, raw_folder, name)
+        if table.latest() is None and exists(spark, table_path(raw_folder, name)):
+            table.adopt(table_path(raw_folder, name))
+        return merge_part(table, delivery_folder, part)
+
+    parts = [part for part in MERGED_PARTS if delivery.delivered_paths(spark, delivery_folder, part)]
+    return dict(zip(parts, run_together(spark, *(partial(merge, part) for part in parts))))
+
+
+def merge_movie_rows(table: VersionedTable, lines: DataFrame) -> Commit:
+    """Commit the catalogue or the links after the parsed lines of a delivery, keeping one row per movie.
 
     A delivery that gives a movie different rows does not say which is right. Those rows go to the
-    version's quarantine, as do rows without a movie, and the stored row stands.
+    version's quarantine, as do rejected lines and rows without a movie, and the stored row stands.
     """
     parent = table.latest()
-    rows = materialize(delivered.distinct(), "delivered")
+    lines = materialize(lines, "delivered")
+    rows = delivery.accepted_rows(lines).distinct()
     certain = rows.groupBy("movieid").count().where(F.col("count") == 1).select("movieid")
     stored = table.read(parent) if parent else rows.limit(0)
     merged = upsert(stored, skew_safe_join(rows, certain, "movieid", "semi"), "movieid")
-    return table.commit(merged, parent, skew_safe_join(rows, certain, "movieid", "anti"))
+    reason = F.when(F.col("movieid").isNull(), "no_movie").otherwise("ambiguous")
+    unsure = skew_safe_join(rows, certain, "movieid", "anti").withColumn("reason", reason)
+    return table.commit(merged, parent, unsure.unionByName(delivery.rejected_lines(lines), allowMissingColumns=True))
 
 
 def prepare_fetch_list(spark: SparkSession, export_path: str, id_list_path: str) -> DataFrame:
@@ -85,13 +131,13 @@ def prepare_fetch_list(spark: SparkSession, export_path: str, id_list_path: str)
 def initial_document_load(responses: DataFrame, export_path: str, log_path: str, folder: DocumentFolder) -> DataFrame:
     """Start the service's side of the lake, and return a summary of each day that was loaded.
 
-    The responses to the exported ids replace the log, and the log is exported day by day.
+    The responses to the exported ids replace the log, and its export replaces all earlier exports.
     """
     spark = folder.spark
     wanted = prepare_fetch_list(spark, export_path, folder.fetch_list).toDF("tmdb_id")
     response_log.append_to_log(skew_safe_join(responses, wanted, "tmdb_id", "semi"), log_path, reset=True)
     log = response_log.read_log(spark, log_path)
-    response_log.export_changesets(log, folder.changesets, folder.unusable_payloads)
+    response_log.export_changesets(log, folder.changesets, folder.unusable_payloads, date.min, date.max)
 
     logged = log.groupBy("day").agg(
         F.count("*").alias("n_responses"),

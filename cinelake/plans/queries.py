@@ -13,13 +13,21 @@ from cinelake.plans import builds, changes, landing, ratings, snapshot, star
 from cinelake.plans.folders import DocumentFolder
 from cinelake.schemas import RESULTS
 from cinelake.sources import delivery
-from cinelake.sources.changesets import deliver_changesets
+from cinelake.sources.changesets import deliver_changesets, read_lines
 from cinelake.sources.id_lists import write_id_export
-from cinelake.sources.response_log import last_success_day
+from cinelake.sources.response_log import export_changesets, last_success_day
 from cinelake.sources.tables import read_table, read_tables, replace_table, table_path
 from cinelake.sources.versioned import VersionedTable
 from cinelake.storage import run_together, scratch_folder
-from cinelake.workspace import KNOWN_MOVIES, planned_results, published, published_results, snapshot_folder
+from cinelake.workspace import (
+    KNOWN_MOVIES,
+    planned_results,
+    published,
+    published_results,
+    raw_folder,
+    snapshot_folder,
+    waiting_deliveries,
+)
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,17 +234,29 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the next CSV delivery into the catalogue and the links, and return both side by side."""
-    work = scratch_folder(spark, "catalog")
-    names = ("movies", "links")
-    lines = read_table(spark, data_dir, "csv_lines").where(delivery.delivered_table().isin(*names))
-    delivery.write_delivery(lines, f"{work}/delivery")
-
-    def merged(name: str) -> DataFrame:
-        table = VersionedTable(spark, f"{work}/{name}")
-        table.adopt(table_path(data_dir, delivery.RAW_TABLES[name]))
-        delivered = delivery.accepted_rows(delivery.read_delivered_table(spark, f"{work}/delivery", name))
-        return table.read(landing.merge_movie_rows(table, delivered))
-
-    catalog, links = run_together(spark, *(partial(merged, name) for name in names))
+    """Upsert the waiting CSV deliveries into the catalogue and the links, and return both side by side."""
+    raw = raw_folder(spark, data_dir)
+    for folder in waiting_deliveries(spark, data_dir, "movies", "links"):
+        landing.merge_delivery(spark, folder, raw)
+    catalog, links = (landing.current_table(spark, raw, name) for name in ("movie_catalog", "movie_links"))
     return catalog.join(links, "movieid", "full")
+
+
+def rebuild_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the waiting deliveries, rebuild the star schema in New York time, and summarise each local hour."""
+    documents, results = snapshot_folder(spark, data_dir), scratch_folder(spark, "results")
+    deliveries = waiting_deliveries(spark, data_dir, *landing.MERGED_PARTS)
+    raw = raw_folder(spark, data_dir)
+    builds.rebuild_after_deliveries(deliveries, documents, raw, results, KNOWN_MOVIES, "America/New_York")
+    return star.hourly_ratings(spark, results)
+
+
+def merge_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the log and merge it day by day, and list the members that the snapshot keeps beside its fields."""
+    folder = snapshot_folder(spark, data_dir)
+    export_changesets(read_table(spark, data_dir, "fetch_log"), folder.changesets, folder.unusable_payloads)
+    first, last = changes.day_span(read_lines(spark, folder.changesets))
+    if first is not None:
+        snapshot.backfill(folder.snapshot, folder.read_changes(), first, last)
+    snapshot.tidy_import(folder.snapshot)
+    return snapshot.extra_members(folder.snapshot.read())

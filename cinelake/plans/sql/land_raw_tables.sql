@@ -1 +1 @@
-SELECT * FROM delivered_rows
+SELECT * EXCLUDE (delivery) FROM delivered_rows WHERE delivery = 1

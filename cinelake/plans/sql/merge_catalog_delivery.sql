@@ -1,12 +1 @@
-WITH certain AS (
-    SELECT * FROM (SELECT DISTINCT * FROM delivered_rows WHERE movieid IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY table_name, movieid) = 1
-), new_movies AS (
-    SELECT movieid, title, genres FROM certain WHERE table_name = 'movies'
-), new_links AS (
-    SELECT movieid, imdbid, tmdbid FROM certain WHERE table_name = 'links'
-)
-SELECT *
-FROM (SELECT * FROM movie_catalog ANTI JOIN new_movies USING (movieid) UNION ALL SELECT * FROM new_movies)
-FULL JOIN (SELECT * FROM movie_links ANTI JOIN new_links USING (movieid) UNION ALL SELECT * FROM new_links)
-USING (movieid)
+SELECT * EXCLUDE (is_listed) FROM merged_catalog

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import calendar_parts, release_parts
 from cinelake.functions.documents import KEYWORD_LIST, REVIEW_LIST, has_keywords, keyword_names, keyword_text
-from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.joins import skew_safe_join, spread
 from cinelake.operators.merge import keyed
 from cinelake.operators.ranking import greatest_per_key
 from cinelake.schemas import RESULTS
-from cinelake.sources.tables import read_csv, read_parquet, table_path, write_csv, write_parquet
-from cinelake.storage import materialize, run_together
+from cinelake.sources.tables import read_csv, read_parquet, switch_table, table_path, write_csv, write_parquet
+from cinelake.storage import exists, materialize, run_together
+
+POOLED_CHARS_PER_TASK = 16_000_000
 
 _PARTITIONS = {"rating_time": ["year"]}
 
@@ -66,6 +68,22 @@ def pooled_keywords(documents: DataFrame) -> DataFrame:
     return texts.groupBy("id").agg(F.concat_ws(" ", F.flatten(repeated)).alias("keywords"))
 
 
+def with_pooled_keywords(documents: DataFrame, chars_per_task: int = POOLED_CHARS_PER_TASK) -> DataFrame:
+    """The rows of the ids that have keywords, each with its id's pooled text as `keywords`.
+
+    An id's output grows with the square of its rows while its input stays too small for Spark to
+    split. So its rows are first dealt into as many parts as its output needs.
+    """
+    rows = materialize(keyed(documents).withColumn("_draw", F.monotonically_increasing_id()), "rows")
+    n_parts = F.least("count", F.floor(F.col("count") * F.length("keywords") / chars_per_task) + 1)
+    texts = pooled_keywords(rows).join(rows.groupBy("id").count(), "id")
+    texts = materialize(texts.select("id", "keywords", n_parts.alias("_parts")), "texts")
+    dealt = skew_safe_join(rows.drop("keywords"), texts.drop("keywords"), "id")
+    dealt = spread(dealt.withColumn("_part", F.pmod(F.xxhash64("_draw"), "_parts")), "id", "_part")
+    parts = texts.select("id", "keywords", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return dealt.join(parts.hint("merge"), ["id", "_part"]).select(*documents.columns)
+
+
 def movie_for_search(documents: DataFrame) -> DataFrame:
     """The search feed: the texts of each document that has keywords, linked or not.
 
@@ -75,7 +93,7 @@ def movie_for_search(documents: DataFrame) -> DataFrame:
     repeated = materialize(keyed(documents).groupBy("id").count().where("count > 1").select("id"), "repeated")
     single = skew_safe_join(keyed(documents).where(has_keywords()), repeated, "id", "anti")
     several = skew_safe_join(documents, repeated, "id", "semi")
-    pooled = skew_safe_join(several.drop("keywords"), pooled_keywords(several), "id")
+    pooled = with_pooled_keywords(several.select("id", "title", "keywords", "tagline", "overview"))
     feed = single.select("id", "title", keyword_text().alias("keywords"), "tagline", "overview")
     return feed.union(pooled.select(feed.columns)).withColumnRenamed("id", "tmdb_id")
 
@@ -113,47 +131,57 @@ def document_results(links: DataFrame, documents: DataFrame, catalog: DataFrame)
     return {"movies": movies(links, documents, catalog), "movie_for_search": movie_for_search(documents)}
 
 
-def rating_results(ratings: DataFrame) -> dict[str, DataFrame]:
-    """The two results that change when ratings do, by name."""
-    return {"rating": rating(ratings), "rating_time": rating_time(ratings)}
+def rating_results(ratings: DataFrame, zone: str = "UTC") -> dict[str, DataFrame]:
+    """The two results that change when ratings do, by name, with calendar parts in the time `zone`."""
+    return {"rating": rating(ratings), "rating_time": rating_time(ratings, zone)}
 
 
 def publish(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Replace the results' Parquet tables, side by side, and return the rows written to each."""
-    writes = (
-        partial(write_parquet, rows, table_path(folder, name), _PARTITIONS.get(name, ()))
-        for name, rows in results.items()
-    )
-    return dict(zip(results, run_together(spark, *writes)))
 
+    def replace(name: str) -> int:
+        write = partial(write_parquet, results[name], partition_by=_PARTITIONS.get(name, ()))
+        return switch_table(spark, table_path(folder, name), write)
+
+    return dict(zip(results, run_together(spark, *(partial(replace, name) for name in results))))
 
-def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A published result; no rows if it is missing."""
-    return read_parquet(spark, table_path(folder, name), RESULTS[name])
+
+def read_result(spark: SparkSession, folder: str, name: str, missing_ok: bool = False) -> DataFrame:
+    """A result that was published as Parquet."""
+    return read_parquet(spark, table_path(folder, name), RESULTS[name], missing_ok)
 
 
 def publish_csv(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
-    """Replace the results' CSV files and return their row counts, each confirmed by reading it back."""
+    """Replace the tables' CSV files and return their row counts, each confirmed by reading it back first."""
 
-    def write_and_confirm(name: str) -> int:
-        written = write_csv(results[name], f"{folder}/{name}.csv")
-        found = read_csv_result(spark, folder, name).count()
+    def write_and_confirm(rows: DataFrame, path: str) -> int:
+        written = write_csv(rows, path)
+        found = read_csv(spark, path, rows.schema).count()
         if found != written:
-            raise OSError(f"wrote {written} rows of {name} but read {found} back")
+            raise OSError(f"wrote {written} rows to {path} but read {found} back")
         return written
 
-    return dict(zip(results, run_together(spark, *(partial(write_and_confirm, name) for name in results))))
+    def replace(name: str) -> int:
+        return switch_table(spark, f"{folder}/{name}.csv", partial(write_and_confirm, results[name]))
+
+    return dict(zip(results, run_together(spark, *(partial(replace, name) for name in results))))
 
 
-def read_csv_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_csv_result(spark: SparkSession, folder: str, name: str, missing_ok: bool = False) -> DataFrame:
     """A result that was published as CSV."""
-    return read_csv(spark, f"{folder}/{name}.csv", RESULTS[name])
+    return read_csv(spark, f"{folder}/{name}.csv", RESULTS[name], missing_ok)
 
 
-def register_views(spark: SparkSession, folder: str, names: Iterable[str] = tuple(RESULTS)) -> None:
-    """Make the published results available to `spark.sql` under their names."""
-    for name in names:
-        read_result(spark, folder, name).createOrReplaceTempView(name)
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Make the results that are published in `folder` available to `spark.sql` under their names."""
+    published = [name for name in RESULTS if exists(spark, table_path(folder, name))]
+    if not published:
+        raise FileNotFoundError(f"there are no results in {folder}")
+    for name in RESULTS:
+        if name in published:
+            read_result(spark, folder, name).createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
 
 
 def ask(spark: SparkSession, folder: str, sql: str) -> DataFrame:
@@ -162,6 +190,27 @@ def ask(spark: SparkSession, folder: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each calendar hour of the published star: its seconds, its ratings, their mean, and those with a movie."""
+    facts, times, dimension = (read_result(spark, folder, name) for name in ("rating", "rating_time", "movies"))
+    known = dimension.select("ml_movie_id", F.lit(True).alias("has_movie")).distinct()
+    seconds = (
+        skew_safe_join(facts, known, "ml_movie_id", "left")
+        .groupBy("timestamp")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"), F.count("has_movie").alias("n_known"))
+    )
+    return (
+        times.join(seconds, "timestamp")
+        .groupBy(*times.drop("timestamp").columns)
+        .agg(
+            F.count("*").alias("n_seconds"),
+            F.sum("n").alias("n_ratings"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+            F.sum("n_known").alias("n_with_movie"),
+        )
+    )
+
+
 # When in the week people rate. The dimensions are made unique first, so no rating counts twice.
 RATINGS_BY_HOUR_OF_WEEK = """
 WITH linked AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text import titles_agree
 from cinelake.plans import star
-from cinelake.schemas import INT, LONG, TEXT, record
-from cinelake.sources.tables import literal_table, read_table
+from cinelake.plans.landing import current_table
+from cinelake.schemas import INT, LONG, RESULTS, TABLES, TEXT, record
+from cinelake.sources.tables import literal_table, read_csv
 from cinelake.storage import run_together
 
 
@@ -24,10 +25,12 @@ class KnownMovie(NamedTuple):
     result_title: str
 
 
-def not_empty(spark: SparkSession, result_folder: str, names: Sequence[str]) -> DataFrame:
-    """One row per result with the rows that are stored; a missing table has none and fails."""
+def not_empty(
+    spark: SparkSession, result_folder: str, names: Sequence[str], read: Callable[..., DataFrame] = star.read_result
+) -> DataFrame:
+    """One row per result with the rows that `read` finds; a missing table has none and fails."""
     counts = (
-        star.read_result(spark, result_folder, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        read(spark, result_folder, name, missing_ok=True).agg(F.lit(name), F.count("*")).toDF("table_name", "n_rows")
         for name in names
     )
     return reduce(DataFrame.union, counts).withColumn("passed", F.col("n_rows") > 0)
@@ -60,6 +63,21 @@ def expected_titles(catalog: DataFrame, movies: DataFrame, known_movies: Sequenc
     )
 
 
+def csv_report(
+    spark: SparkSession, result_folder: str, catalog_path: str, known_movies: Sequence[KnownMovie]
+) -> DataFrame:
+    """Both checks as (check_name, subject, n_rows, passed), on results and a catalogue in headed CSV."""
+    catalog = read_csv(spark, catalog_path, TABLES["movie_catalog"], missing_ok=True)
+    movies = star.read_csv_result(spark, result_folder, "movies", missing_ok=True)
+    titles = expected_titles(catalog, movies, known_movies)
+    return (
+        not_empty(spark, result_folder, list(RESULTS), star.read_csv_result)
+        .select(F.lit("not_empty"), "*")
+        .union(titles.select(F.concat("side", F.lit("_title")), F.col("movieid").cast(TEXT), "n_found", "passed"))
+        .toDF("check_name", "subject", "n_rows", "passed")
+    )
+
+
 def title_mapping(links: DataFrame, documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """For every row of the movie dimension, whether both sources give the movie the same title."""
     return star.bridged(links, documents, catalog).select(
@@ -81,8 +99,8 @@ def wrong_titles(
     spark: SparkSession, raw_folder: str, result_folder: str, known_movies: Sequence[KnownMovie]
 ) -> list[str]:
     """One message for each side on which a known movie is missing or has another title."""
-    catalog = read_table(spark, raw_folder, "movie_catalog")
-    report = expected_titles(catalog, star.read_result(spark, result_folder, "movies"), known_movies).collect()
+    movies = star.read_result(spark, result_folder, "movies", missing_ok=True)
+    report = expected_titles(current_table(spark, raw_folder, "movie_catalog"), movies, known_movies).collect()
     return [
         f"movie {row.movieid}: expected the {row.side} title {row.expected!r}, "
         f"found {row.n_found} rows, the least title being {row.actual!r}"

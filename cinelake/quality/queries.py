@@ -107,3 +107,11 @@ def fetch_rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types that the payloads carry, and when."""
     return crawl.payload_schema_drift(read_table(spark, data_dir, "fetch_log"))
+
+
+def check_csv_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four results and the catalogue as CSV, and run both checks on those files alone."""
+    folder = scratch_folder(spark, "csv")
+    tables = planned_results(spark, data_dir) | {"movie_catalog": read_table(spark, data_dir, "movie_catalog")}
+    star.publish_csv(spark, tables, folder)
+    return checks.csv_report(spark, folder, f"{folder}/movie_catalog.csv", KNOWN_MOVIES)

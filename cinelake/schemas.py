@@ -52,6 +52,7 @@ TABLES = {
     "movie_catalog": record(movieid=LONG, title=TEXT, genres=TEXT),
     "movie_links": record(movieid=LONG, imdbid=TEXT, tmdbid=LONG),
     "csv_lines": record(file_name=TEXT, line_no=LONG, line=TEXT),
+    "catalog_lines": record(file_name=TEXT, line_no=LONG, line=TEXT),
     "movie_docs": DOCUMENT,
     "doc_changes": StructType([*record(line_id=LONG, file_day=DATE, arrived_at=TIME), *DOCUMENT]),
     "fetch_log": record(tmdb_id=LONG, http_status=INT, ts=TIME, content=TEXT),

@@ -37,8 +37,9 @@ def write_delivery(lines: DataFrame, folder: str, lines_per_file: int = LINES_PE
     """
     spark = lines.sparkSession
     lines = lines.where(delivered_table().isin(*RAW_TABLES))
-    body = lines.where(F.col("line_no") != 1).withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-    headers = body.select("file_name", "piece").distinct().join(lines.where(F.col("line_no") == 1), "file_name")
+    pieces = lines.withColumn("piece", F.floor(F.greatest("line_no", F.lit(2)) / lines_per_file))
+    body = pieces.where(F.col("line_no") != 1)
+    headers = pieces.select("file_name", "piece").distinct().join(lines.where(F.col("line_no") == 1), "file_name")
     layout = ["table", "file", "piece"]
     staging = f"{storage.temporary_folder(spark, folder, '_incoming')}/tables"
     (
@@ -74,8 +75,9 @@ def read_delivered_lines(spark: SparkSession, folder: str, table: str) -> DataFr
 def read_delivered_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Every line of one table: its typed columns, file_name, line and `outcome`.
 
-    Each file's own header tells where the columns are. The outcome is 'accepted', 'skipped' for
-    headers and empty lines, or the reason for rejecting the line.
+    Each file's first line is its header and tells where the columns are; if it lacks one, the whole
+    file is rejected. The outcome is 'accepted', 'skipped' for headers and empty lines, or the reason
+    for rejecting the line.
     """
     schema = TABLES[RAW_TABLES[table]]
     lines = read_delivered_lines(spark, folder, table).withColumn("line", without_carriage_return(F.col("line")))
@@ -84,7 +86,7 @@ def read_delivered_table(spark: SparkSession, folder: str, table: str) -> DataFr
     values = F.struct(*(typed_field(texts[field.name], field.dataType).alias(field.name) for field in schema))
     mistyped = reduce(or_, ((text != "") & F.col(name).isNull() for name, text in texts.items()))
     outcome = (
-        F.when((F.col("line") == "") | (F.col("line") == F.col("header")), SKIPPED)
+        F.when(F.col("line") == "", SKIPPED)
         .when(F.col("header").isNull(), "no_header")
         .when(F.col("fields").isNull(), "broken_quoting")
         .when(F.array_size("fields") != F.col("n_fields"), "wrong_field_count")
@@ -92,12 +94,14 @@ def read_delivered_table(spark: SparkSession, folder: str, table: str) -> DataFr
         .otherwise(ACCEPTED)
     )
     # The one-row generators keep a filter on the outcome from splitting and typing the line again.
-    return (
+    records = (
         skew_safe_join(lines, headers, "file_name", "left")
+        .where(~F.col("line").eqNullSafe(F.col("header")))
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .select("*", F.inline(F.array(values)))
         .select(*schema.names, "file_name", "line", outcome.alias("outcome"))
     )
+    return records.unionByName(_header_lines(lines, headers), allowMissingColumns=True)
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
@@ -105,18 +109,29 @@ def accepted_rows(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("outcome") == ACCEPTED).drop("file_name", "line", "outcome")
 
 
-def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each file's header, its number of fields, and the index of each column (-1 if absent).
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The (file_name, line, reason) of the rejected lines of `read_delivered_table`."""
+    outcome = F.col("outcome")
+    return lines.where(~outcome.isin(ACCEPTED, SKIPPED)).select("file_name", "line", outcome.alias("reason"))
 
-    Every table has a movie id, so only lines that name one can be a header.
-    """
+
+def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The first line of each file in which it names all columns, its number of fields, and their indices."""
     indices = {f"{name}_index": (F.array_position("names", name) - 1).cast("int") for name in schema.names}
     return (
-        lines.where(F.col("in_first_split") & F.lower("line").contains("movieid"))
+        lines.where("in_first_split")
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name")
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("names", split_fields(F.lower("header")))
         .withColumns({"n_fields": F.array_size("names"), **indices})
+        .where(F.least(*indices) >= 0)
         .drop("names")
     )
+
+
+def _header_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that read like their file's header: one is the header, and the others are rejected."""
+    alike = skew_safe_join(lines, headers, "file_name", "semi", F.col("line") == F.col("header"))
+    outcomes = F.array_prepend(F.array_repeat(F.lit("repeated_header"), F.col("count").cast("int") - 1), SKIPPED)
+    return alike.groupBy("file_name", "line").count().select("file_name", "line", F.explode(outcomes).alias("outcome"))

@@ -7,19 +7,25 @@ PostgreSQL accepts that on insert when the connection has `stringtype=unspecifie
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date, datetime, time
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
+from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake import storage
 from cinelake.functions.responses import OK
+from cinelake.sources.response_log import export_changesets, log_rows
 
 URL_SETTING = "spark.cinelake.jdbc.url"
 LOAD_ATTEMPTS = 3
 
+_COLUMNS = '"tmdb_id", "http_status", "ts", "content"'
+_SUCCEEDED = f'"http_status" = {OK}'
+_TEXT = "VARCHAR(32)"
+
 
 @dataclass(frozen=True)
 class LogDatabase:
@@ -50,28 +56,91 @@ class LogDatabase:
                 return
         raise OSError(f"{self.table} does not hold the {expected} rows that were loaded into it")
 
+    def append(self, responses: DataFrame, reset: bool = False) -> None:
+        """Add every response to the log, with a body only if it succeeded. With `reset` the log starts afresh.
+
+        The rows are loaded into a table of their own and then copied by one statement, so the log
+        gets all of them once or none.
+        """
+        if reset:
+            self.load(log_rows(responses))
+            return
+        staging = replace(self, table=f"{self.table}_{uuid4().hex[:12]}")
+        staging.load(log_rows(responses))
+        try:
+            copy = f"INSERT INTO {self.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {staging.table}"
+            self._execute(responses.sparkSession, copy)
+        finally:
+            self._execute(responses.sparkSession, f"DROP TABLE {staging.table}")
+
     def count(self, spark: SparkSession) -> int:
         """The number of rows, as the database counts them."""
-        total = f"(SELECT COUNT(*) AS n_rows FROM {self.table}) total"
-        return spark.read.jdbc(self.url, total, properties=dict(self.properties)).first()[0]
+        return self._select(spark, f"SELECT COUNT(*) AS n_rows FROM {self.table}").first()[0]
+
+    def daily_counts(self, spark: SparkSession) -> DataFrame:
+        """The (day, n_rows) of every day with responses, as the database counts them."""
+        days = self._count_by_time(spark, len("yyyy-MM-dd"), "1 = 1")
+        return days.select(F.col("time").cast("date").alias("day"), "n_rows")
+
+    def success_days(self, spark: SparkSession) -> tuple[date, date] | None:
+        """The first day with a successful response and the day after the last; None without any."""
+        ends = f'CAST(MIN("ts") AS {_TEXT}) AS "earliest", CAST(MAX("ts") AS {_TEXT}) AS "latest"'
+        span = self._select(spark, f"SELECT {ends} FROM {self.table} WHERE {_SUCCEEDED}")
+        start, end = span.select(F.col("earliest").cast("date"), F.col("latest").cast("date") + 1).first()
+        return (start, end) if start else None
 
     def read_successes(self, spark: SparkSession, start: date, end: date) -> DataFrame:
         """The successful responses from `start` up to but not including `end`.
 
-        The database applies both filters, and each connection reads an equal slice of the time.
+        The database applies both filters. It first counts the responses of each second, so that each
+        connection can read an equal share of them, however they burst.
         """
-        first, step = datetime.combine(start, time()), (end - start) / self.connections
-        bounds = [*(first + step * index for index in range(self.connections)), datetime.combine(end, time())]
-        slices = [f"\"ts\" >= '{low}' AND \"ts\" < '{high}'" for low, high in zip(bounds, bounds[1:])]
-        source = (
-            '(SELECT "tmdb_id", "http_status", "ts", CAST("ts" AS VARCHAR(32)) AS "ts_text", "content" '
-            f'FROM {self.table} WHERE "http_status" = {OK}) successes'
-        )
-        rows = spark.read.option("fetchsize", 1000).jdbc(
-            self.url, source, predicates=slices, properties=dict(self.properties)
-        )
+        first, last = f"{start} 00:00:00", f"{end} 00:00:00"
+        seconds = self._count_by_time(spark, len(first), f"{_SUCCEEDED} AND {_between(first, last)}")
+        before = F.sum("n_rows").over(Window.orderBy("time")) - F.col("n_rows")
+        share = F.floor(before * self.connections / F.sum("n_rows").over(Window.partitionBy()))
+        cuts = seconds.withColumn("share", share).where("share > 0").groupBy("share").agg(F.min("time")).collect()
+        slices = [_between(low, high) for low, high in pairwise([first, *sorted(cut for _, cut in cuts), last])]
+        source = f'SELECT {_COLUMNS}, CAST("ts" AS {_TEXT}) AS "ts_text" FROM {self.table} WHERE {_SUCCEEDED}'
+        rows = self._select(spark, source, slices)
         return rows.select("tmdb_id", "http_status", F.col("ts_text").cast("timestamp_ntz").alias("ts"), "content")
 
+    def export(
+        self, spark: SparkSession, folder: str, quarantine: str, start: date | None = None, end: date | None = None
+    ) -> list[date]:
+        """Replace the changesets from `start` up to `end` and return their days. A missing bound is the successes'."""
+        span = (start, end) if start and end else self.success_days(spark)
+        if span is None:
+            return []
+        start, end = start or span[0], end or span[1]
+        with storage.working_tables():
+            responses = storage.materialize(self.read_successes(spark, start, end), "responses")
+            export_changesets(responses, folder, quarantine, start, end)
+        return [start + timedelta(days=n) for n in range((end - start).days)]
+
+    def _count_by_time(self, spark: SparkSession, length: int, condition: str) -> DataFrame:
+        """(time, n_rows) by the first `length` characters of the time."""
+        times = f'SELECT SUBSTR(CAST("ts" AS {_TEXT}), 1, {length}) AS "time" FROM {self.table} WHERE {condition}'
+        counts = self._select(spark, f'SELECT "time", COUNT(*) AS "n_rows" FROM ({times}) times GROUP BY "time"')
+        return counts.withColumn("n_rows", F.col("n_rows").cast("long"))
+
+    def _select(self, spark: SparkSession, sql: str, slices: list[str] | None = None) -> DataFrame:
+        reader = spark.read.option("fetchsize", 1000)
+        return reader.jdbc(self.url, f"({sql}) selected", predicates=slices, properties=dict(self.properties))
+
+    def _execute(self, spark: SparkSession, sql: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(sql)
+        finally:
+            connection.close()
+
+
+def _between(low: str, high: str) -> str:
+    return f"\"ts\" >= '{low}' AND \"ts\" < '{high}'"
+
 
 def database_url(spark: SparkSession) -> str:
     """The database that the session names in spark.cinelake.jdbc.url.

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import epoch_year
 from cinelake.functions.documents import flat_document, keyword_text, list_lengths
+from cinelake.functions.payloads import all_members, with_payload
 from cinelake.operators.merge import keyed
 from cinelake.plans.changes import day_span
 from cinelake.plans.folders import DocumentFolder
-from cinelake.quality.crawl import log_summary
+from cinelake.quality.crawl import export_summary, log_summary
 from cinelake.schemas import SCALAR_FIELDS
 from cinelake.sources import change_feed, changesets, delivery, id_lists, response_log
 from cinelake.sources.jdbc import LogDatabase, database_url
@@ -22,19 +24,22 @@ from cinelake.workspace import snapshot_folder
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered movies, read from headed CSV with quoted fields."""
-    return _delivered(spark, data_dir, "movies")
+    """The delivered ratings, movies and links, read from headed CSV with quoted fields."""
+    tables = _delivered(spark, data_dir, "ratings", "movies", "links")
+    named = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in tables.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
 
 
 def scan_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ratings, read as one table from however many CSV files hold them."""
-    return _delivered(spark, data_dir, "ratings")
+    return _delivered(spark, data_dir, "ratings")["ratings"]
 
 
-def _delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _delivered(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     folder = scratch_folder(spark, "delivery")
-    delivery.write_delivery(read_table(spark, data_dir, "csv_lines").where(delivery.delivered_table() == table), folder)
-    return delivery.accepted_rows(delivery.read_delivered_table(spark, folder, table))
+    lines = read_table(spark, data_dir, "csv_lines").where(delivery.delivered_table().isin(*tables))
+    delivery.write_delivery(lines, folder)
+    return {table: delivery.accepted_rows(delivery.read_delivered_table(spark, folder, table)) for table in tables}
 
 
 def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +135,8 @@ def sink_json_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DocumentFolder(spark, scratch_folder(spark, "documents"))
     log = read_table(spark, data_dir, "fetch_log")
     response_log.export_changesets(log, folder.changesets, folder.unusable_payloads)
-    n_members = F.array_size(F.json_object_keys("line")) - 1
-    return folder.read_changes().select(
+    n_members = F.size(all_members()) - 1
+    return with_payload(folder.read_changes(), "line").select(
         F.col("file_day").alias("day"), "fetched_at", "id", "title", "overview", n_members.alias("n_members")
     )
 
@@ -143,3 +148,14 @@ def scan_log_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     database.load(log)
     day, one_day = response_log.last_success_day(log) or date.today(), timedelta(days=1)
     return database.read_successes(spark, day - one_day, day + one_day).drop("http_status")
+
+
+def export_log_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a relational log in two writes, export all its days as changesets, and account for each day."""
+    responses, morning = read_table(spark, data_dir, "fetch_log"), F.hour("ts") < 12
+    database = LogDatabase.new_table(database_url(spark))
+    database.append(responses.where(morning), reset=True)
+    database.append(responses.where(~morning))
+    folder = DocumentFolder(spark, scratch_folder(spark, "documents"))
+    days = database.export(spark, folder.changesets, folder.unusable_payloads)
+    return export_summary(days, database.daily_counts(spark), folder)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinelake.functions.dates import in_days
+from cinelake.functions.dates import day_key, in_days
 from cinelake.functions.payloads import member, members, stamped_line, with_payload
 from cinelake.functions.responses import fetch_day, succeeded
 from cinelake.schemas import DATE, DOCUMENT, LONG, TABLES, record
-from cinelake.sources.tables import read_parquet, replace_partitions, write_parquet
-from cinelake.storage import run_together
+from cinelake.sources.tables import read_parquet, replace_files, replace_partitions, write_parquet
+from cinelake.storage import list_names, run_together
 
 LOG = StructType([*TABLES["fetch_log"], *record(day=DATE)])
 
@@ -77,13 +78,29 @@ def export_changesets(
 ) -> None:
     """Write the successful payloads from `start` up to `end` as one changeset per fetch day.
 
-    Days that are written replace their earlier export and no other day is touched. Successes
-    without a JSON object go to `quarantine`, by day as well. Each task writes its own rows, so
-    nothing is shuffled and a busy day is written in parallel.
+    Every day of the range replaces its earlier export, even if it has no rows now, and no other day
+    is touched. A bound that is missing is the log's own first or last day. Successes without a JSON
+    object go to `quarantine`, by day as well. Each task writes its own rows, so nothing is shuffled
+    and a busy day is written in parallel.
     """
+
+    @cache
+    def bounds() -> tuple[date, date]:
+        first, last = (start, end) if start and end else log.agg(F.min(fetch_day()), F.max(fetch_day()) + 1).first()
+        return start or first or date.max, end or last or date.min
+
+    def replace_days(rows: DataFrame, path: str, file_format: str) -> None:
+        names = [name.removeprefix("day=") for name in list_names(log.sparkSession, path) if name.startswith("day=")]
+        earlier = {day for day in map(date.fromisoformat, names) if bounds()[0] <= day < bounds()[1]}
+        written = Observation()
+        replace_partitions(rows.observe(written, F.collect_set(day_key(F.col("day")))), path, file_format, ["day"])
+        (filled,) = written.get.values()
+        for day in earlier.difference(map(date.fromisoformat, filled)):
+            replace_files(rows.drop("day").limit(0), f"{path}/day={day}", file_format)
+
     lines, unusable = split_exportable(successes(log, start, end))
     run_together(
         log.sparkSession,
-        lambda: replace_partitions(lines, folder, "text", ["day"]),
-        lambda: replace_partitions(unusable, quarantine, "parquet", ["day"]),
+        lambda: replace_days(lines, folder, "text"),
+        lambda: replace_days(unusable, quarantine, "parquet"),
     )

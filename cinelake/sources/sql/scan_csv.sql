@@ -1 +1 @@
-SELECT movieid, title, genres FROM delivered_rows WHERE table_name = 'movies'
+SELECT * EXCLUDE (delivery, tag) FROM delivered_rows WHERE delivery = 1 AND table_name <> 'tags'

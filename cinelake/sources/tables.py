@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
@@ -42,11 +42,36 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table with its columns in the order of `schema`; no rows if it was never written."""
-    if not storage.exists(spark, path):
+def read_parquet(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
+    """A Parquet table with its columns in the order of `schema`. A missing one is an error, or has no rows."""
+    if storage.exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    if missing_ok:
         return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    raise FileNotFoundError(f"there is no table at {path}")
+
+
+def switch_table(spark: SparkSession, path: str, write: Callable[[str], int]) -> int:
+    """Let `write` fill a new folder, then give it the name `path`, and return what `write` returns.
+
+    So a write that fails leaves the table as it was. The table that is replaced is kept in
+    `_replaced` beside it, until the storage's own retention rules expire it.
+    """
+    _refuse_foreign_files(spark, path)
+    parent, _, name = storage.absolute(spark, path).rpartition("/")
+    staged = f"{storage.temporary_folder(spark, parent, '_incoming')}/{name}"
+    n_rows = write(staged)
+    if storage.exists(spark, path):
+        storage.make_folder(spark, f"{parent}/_replaced")
+        storage.rename(spark, path, f"{parent}/_replaced/{name}-{uuid4().hex}")
+    storage.rename(spark, staged, path)
+    return n_rows
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    foreign = [name for name in storage.list_names(spark, path) if not _TABLE_PART.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not a table that may be replaced")
 
 
 def replace_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options) -> int:
@@ -55,9 +80,7 @@ def replace_files(rows: DataFrame, path: str, file_format: str, partition_by: Se
     A folder that holds anything but a table's own files is refused, so a mistyped path destroys
     nothing. A partitioned table is rebalanced first: small folders get one file, large ones many.
     """
-    foreign = [name for name in storage.list_names(rows.sparkSession, path) if not _TABLE_PART.match(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not a table that may be replaced")
+    _refuse_foreign_files(rows.sparkSession, path)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
@@ -91,11 +114,13 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return replace_files(rows, path, "csv", **_CSV_FORMAT, **keep_spaces)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, value for value. `path` may be a folder or a glob.
+def read_csv(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
+    """Read what `write_csv` wrote, value for value, from a folder, a file or, unless it may be missing, a glob.
 
     Only text can hold line breaks, so files without text columns stay splittable.
     """
+    if missing_ok and not storage.exists(spark, path):
+        return literal_table(spark, [], schema)
     has_text = any(field.dataType.typeName() == "string" for field in schema)
     # Spark turns every field equal to `nullValue` into null. One that cannot occur spares "".
     reader = spark.read.schema(schema).options(**_CSV_FORMAT)

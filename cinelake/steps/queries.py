@@ -57,8 +57,7 @@ def join_links_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_documents_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document row's title with the keyword text of its id."""
-    documents = read_table(spark, data_dir, "movie_docs")
-    return skew_safe_join(documents.select("id", "title"), star.pooled_keywords(documents), "id")
+    return star.with_pooled_keywords(read_table(spark, data_dir, "movie_docs").select("id", "title", "keywords"))
 
 
 def anti_join_updated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +116,14 @@ def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's first keyword and first review author; no other nested field is read."""
-    return read_table(spark, data_dir, "movie_docs").select(
+    """Every keyword name and review author of each document, side by side; no other nested field is read."""
+    lists = read_table(spark, data_dir, "movie_docs").select(
         "id",
-        F.get(F.col(KEYWORD_LIST)["name"], 0).alias("first_keyword"),
-        F.get(F.col(REVIEW_LIST)["author"], 0).alias("first_author"),
+        F.coalesce(F.col(KEYWORD_LIST)["name"], F.array()).alias("keyword"),
+        F.coalesce(F.col(REVIEW_LIST)["author"], F.array()).alias("author"),
     )
+    elements = lists.select("id", F.posexplode_outer(F.arrays_zip("keyword", "author")).alias("position", "element"))
+    return elements.select("id", "position", "element.*")
 
 
 def null_unless_success(spark: SparkSession, data_dir: str) -> DataFrame:

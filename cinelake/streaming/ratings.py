@@ -34,15 +34,13 @@ class RatingStar:
         """Take in one batch. Doing so again changes nothing."""
 
         def add_seconds() -> None:
-            years = ratings.select(epoch_year(F.col("timestamp")).alias("year"))
-            known = in_partitions_of(self.rating_time.read(before=batch), years, "year")
-            fresh = (
-                ratings.select("timestamp", F.lit(True).alias("is_new"))
-                .union(known.select("timestamp", F.lit(False)))
-                .groupBy("timestamp")
-                .agg(F.bool_and("is_new").alias("is_new"))
-                .where("is_new")
-            )
+            second = F.struct("timestamp").alias("second")
+            offered = materialize(ratings.select(second).distinct(), "seconds")
+            years = offered.select(epoch_year(F.col("second.timestamp")).alias("year"))
+            stored = in_partitions_of(self.rating_time.read(before=batch), years, "year").select(second)
+            # Stored seconds are cut down to the batch's where they are read, so history adds nothing to a shuffle.
+            known = materialize(stored.join(offered, "second", "semi"), "known")
+            fresh = offered.join(known, "second", "anti").select("second.timestamp")
             self.rating_time.write(star.rating_time(fresh), batch)
 
         run_together(self._spark, add_seconds, lambda: self.rating.write(star.rating(ratings), batch))

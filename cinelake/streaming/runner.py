@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from cinelake.operators.ranking import greatest_per_key
 from cinelake.schemas import LONG, TABLES, record
 from cinelake.sources.tables import read_parquet, replace_partitions
+from cinelake.storage import working_tables
 
 Handler = Callable[[DataFrame, int], object]
 
@@ -52,7 +53,12 @@ def run_aggregate(aggregate: DataFrame, checkpoint: str, handle: Handler, state_
 
 
 def _writer(stream: DataFrame, checkpoint: str, handle: Handler) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True)
+    def handle_and_release(rows: DataFrame, batch: int) -> None:
+        with working_tables():
+            handle(rows, batch)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(handle_and_release).trigger(availableNow=True)
 
 
 def write_batch(
@@ -91,7 +97,7 @@ class BatchTable:
         return greatest_per_key(self._numbered(), keys, ["batch"]).drop("batch")
 
     def _numbered(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, StructType([*self.schema, *record(batch=LONG)]))
+        return read_parquet(self.spark, self.path, StructType([*self.schema, *record(batch=LONG)]), missing_ok=True)
 
 
 def in_partitions_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

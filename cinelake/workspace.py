@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import star
+from cinelake.plans import landing, star
 from cinelake.plans.folders import DocumentFolder
 from cinelake.quality.checks import KnownMovie
+from cinelake.sources import delivery
 from cinelake.sources.tables import read_table, read_tables, table_path
-from cinelake.storage import scratch_folder
+from cinelake.storage import run_together, scratch_folder
 
 # The movies that the named queries spot-check: id, catalogue title and document title.
 KNOWN_MOVIES = (
@@ -24,6 +27,26 @@ def snapshot_folder(spark: SparkSession, data_dir: str) -> DocumentFolder:
     return folder
 
 
+def raw_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new raw zone whose ratings, catalogue and links start as the input tables."""
+    folder = scratch_folder(spark, "raw")
+    for name in map(delivery.RAW_TABLES.get, landing.MERGED_PARTS):
+        landing.merged_table(spark, folder, name).adopt(table_path(data_dir, name))
+    return folder
+
+
+def waiting_deliveries(spark: SparkSession, data_dir: str, *parts: str) -> list[str]:
+    """These parts of csv_lines and of catalog_lines, laid out as two folders of CSV files, the earlier first."""
+
+    def lay_out(name: str) -> str:
+        folder = scratch_folder(spark, "delivery")
+        lines = read_table(spark, data_dir, name).where(delivery.delivered_table().isin(*parts))
+        delivery.write_delivery(lines, folder)
+        return folder
+
+    return run_together(spark, partial(lay_out, "csv_lines"), partial(lay_out, "catalog_lines"))
+
+
 def planned_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four results of the input tables as they stand, not yet written."""
     documents = star.document_results(*read_tables(spark, data_dir, "movie_links", "movie_docs", "movie_catalog"))

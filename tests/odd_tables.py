@@ -73,6 +73,11 @@ DELIVERY = {
     "links/a.csv": ["movieId,imdbId,tmdbId", "7,0000123,", "8,tt9,108", "9,01,1.0", "10,1,1", "10,2,2", ",3,3", "99,,"],
     "notes/a.csv": ["movieId,note", "1,ignored"],
 }
+CORRECTIONS = {
+    "movies/a.csv": ['"genres","movieId","title"', '"War","7","Renamed"', '"genres","movieId","title"', ",8,A", ",8,B"],
+    "movies/misnamed.csv": ["movieId,name,genres", "2,Not read,War"],
+    "links/a.csv": ["movieId,imdbId,tmdbId", "7,1,101", '8,"open,102', "99999999999999999999,1,1"],
+}
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence]) -> str:
@@ -99,6 +104,7 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
             for movie in [*MOVIES[:3], *MOVIES[5:], *range(70, 80)]
         ],
         "csv_lines": [(name, at, line) for name, lines in DELIVERY.items() for at, line in enumerate(lines, 1)][::-1],
+        "catalog_lines": [(name, at, line) for name, lines in CORRECTIONS.items() for at, line in enumerate(lines, 1)],
         "movie_docs": documents,
         "doc_changes": _changes(random, documents),
         "fetch_log": _responses(random),

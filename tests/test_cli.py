@@ -147,3 +147,37 @@ def test_arriving_ratings_reach_the_live_scores(spark, lake, tmp_path):
     assert run("stream-ratings", inbox=lake / "raw/ratings.parquet", raw=lake / "raw", output=tmp_path) == 0
     assert_rows(MovieScores(spark, f"{tmp_path}/scores").read(), [(1, 1, 4.5, 1546214400)])
     assert star.read_result(spark, f"{tmp_path}/star", "rating_time").count() == 2
+
+
+def test_a_relational_log_is_appended_to_and_exported_whole(spark, lake, tmp_path):
+    database = {"url": database_url(spark), "table": "responses"}
+    assert run("append-database", "--reset", responses=lake / "first", **database) == 0
+    assert run("append-database", responses=lake / "second", **database) == 0
+    assert run("export-database", documents=tmp_path, **database) == 0
+    lines = DocumentFolder(spark, str(tmp_path)).read_changes()
+    assert_rows(lines.selectExpr("day(file_day)", "id"), [(1, 101), (1, 999), (2, 101), (2, 102)])
+
+
+def test_results_in_csv_are_checked_from_their_files(lake, tmp_path, capsys):
+    files = {"results": tmp_path, "catalog": lake / "delivery/movies.csv"}
+    star_only = "--tables", "movies", "rating", "rating_time"
+    assert run("publish-csv", *star_only, results=lake / "results", output=tmp_path) == 0
+    assert run("check-csv", *KNOWN_MOVIE, **files) == 1
+    assert capsys.readouterr().err.splitlines() == ["FAILED: not_empty of movie_for_search, with 0 rows"]
+    assert run("publish-csv", results=lake / "results", output=tmp_path) == 0
+    assert run("check-csv", *KNOWN_MOVIE, **files) == 0
+
+
+def test_builds_use_merged_deliveries_and_a_time_zone(spark, lake, tmp_path):
+    folders = {"documents": lake / "documents", "raw": tmp_path / "raw", "results": tmp_path / "results"}
+    more = {
+        "ratings.csv": "userId,movieId,rating,timestamp\n9,2,1.0,1530403200\n",
+        "movies.csv": "movieId,title,genres\n1,T,War\n",
+    }
+    assert run("land", delivery=lake / "delivery", raw=folders["raw"]) == 0
+    assert run("rebuild", *KNOWN_MOVIE, deliveries=write_files(tmp_path / "more", more), **folders) == 0
+    assert run("full-build", *KNOWN_MOVIE, zone="America/New_York", **folders) == 0
+    results = str(folders["results"])
+    assert_rows(star.read_result(spark, results, "movies").select("ml_genre"), [("Comedy",), ("War",)])
+    summer, winter = (2018, 6, 30, 20, 26, 7, 1, 1, 1.0, 1), (2018, 12, 30, 19, 52, 1, 1, 1, 4.5, 1)
+    assert_rows(star.hourly_ratings(spark, results), [summer, winter])

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import merge
+from cinelake.operators.cooccurrence import Baskets
 from cinelake.operators.joins import skew_safe_join
 from cinelake.plans import star
 from cinelake.plans.ratings import current_ratings
+from cinelake.recommend import neighbours
 from cinelake.sources import response_log
 from cinelake.sources.tables import read_table, read_tables
-from tests.support import final_plan, settings
+from tests.support import assert_rows, final_plan, settings, table
 
 # Nothing is small enough to broadcast, and a few kilobytes already make a partition oversized.
 AS_IF_LARGE = {
@@ -71,4 +73,32 @@ def test_an_export_opens_only_its_days_and_parses_each_payload_once(spark, odd_d
     plan = final_plan(response_log.split_exportable(one_day)[0])
     assert re.search(r"PartitionFilters: \[.*>= 2024-03-10", plan)
     assert "Exchange" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
+
+
+def largest_share(rows):
+    """The part of all rows that the busiest task produces."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_the_pooled_text_of_a_hot_document_is_attached_in_many_tasks(spark):
+    documents = table(spark, "movie_docs", [{"id": 1, "keywords": {"keywords": [{"name": "sea"}]}}] * 400).coalesce(1)
+    pooled = star.with_pooled_keywords(documents, chars_per_task=10_000)
+    assert_rows(pooled.groupBy(F.length("keywords")).count(), [(1599, 400)])
+    assert largest_share(pooled) < 0.35
+
+
+def test_users_with_one_set_of_movies_are_paired_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "OWNERS_PER_BLOCK", 20)
+    pairs = neighbours.similar_users(spark.range(3000).selectExpr("id div 10 as userid", "id % 10 as movieid"))
+    assert pairs.where("user_a < user_b").distinct().count() == pairs.count() == 300 * 299 / 2
+    assert largest_share(pairs) < 0.35
+
+
+def test_a_basket_is_sent_once_per_block_and_a_huge_one_in_pieces(spark):
+    ordinary = spark.range(3000).selectExpr("id div 100 as basket", "id % 100 as item")
+    assert Baskets(ordinary, 1, pairs_per_tile=5000)._by_block().count() <= 2 * 30 * 30
+    huge = Baskets(spark.range(1000).selectExpr("0L as basket", "id as item"), 1, pairs_per_tile=5000)
+    assert huge._cells().agg(F.max(F.size("entries"))).first()[0] < 300
+    assert huge.pairs().where("n_both = 1").count() == 1000 * 999 / 2

@@ -137,6 +137,14 @@ def test_the_database_filters_by_status_and_half_open_days(spark):
     assert "Filter (" not in final_plan(found)
 
 
+def test_a_burst_is_shared_among_the_connections(spark):
+    burst = [(1, 200, datetime(2024, 3, 10, 3, 0, at % 40), "{}") for at in range(400)]
+    database = LogDatabase.new_table(database_url(spark))
+    database.load(table(spark, "fetch_log", burst))
+    found = database.read_successes(spark, date(2024, 3, 1), date(2024, 4, 1))
+    assert_rows(found.groupBy(F.spark_partition_id()).count(), [(task, 50) for task in range(8)])
+
+
 def test_a_failed_write_leaves_the_old_version_readable(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     first = versions.commit(spark.range(3), None)
