@@ -17,7 +17,7 @@ HIGHEST_VOTE = 10
 
 
 def review_sentiment(documents: DataFrame, prior_movies: float = 20.0, prior_terms: float = 10.0) -> DataFrame:
-    """Every distinct review with its role, its movie's vote as `label`, and a `sentiment` that depends only on its text.
+    """Every distinct review with its role, its movie's vote as `label`, and the `sentiment` of its text.
 
     A term's tone is how far the votes of the training movies whose reviews use it lie from the mean,
     damped as if `prior_movies` average movies used it too. A review's sentiment is the mean tone of

@@ -11,7 +11,6 @@ from cinelake.functions import csv_fields, dates, text
 from cinelake.functions.documents import KEYWORD_LIST, REVIEW_LIST, flat_document, keyword_text
 from cinelake.functions.responses import fetch_day, success_span
 from cinelake.operators import merge
-from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import top_k
 from cinelake.plans import star
 from cinelake.schemas import DOCUMENT_FIELDS, LONG
