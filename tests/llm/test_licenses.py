@@ -25,7 +25,8 @@ def test_the_cosine_by_hand(spark):
 
 def test_texts_headers_and_notices_anywhere_are_recognised(spark):
     commented = "".join(f"// {line}\n" for line in TEXTS["GPL-2.0"].splitlines())
-    cases = [(f"{key}/LICENSE", f"Copyright 2020 Some One. All rights reserved.\n{text}", key) for key, text in TEXTS.items()]
+    claim = "Copyright 2020 Some One. All rights reserved."
+    cases = [(f"{key}/LICENSE", f"{claim}\n{text}", key) for key, text in TEXTS.items()]
     cases += [
         ("a.c", f"{commented}int main() {{ {prose(1, 500)} }}", "GPL-2.0"),
         ("b.js", f"/* {TEXTS['ISC']} */ {prose(2, 500)}", "ISC"),

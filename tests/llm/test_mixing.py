@@ -20,12 +20,13 @@ def planned(documents, weights, **options):
 def test_the_excess_of_full_sources_is_shared_again(spark):
     rows = [(1, "B", 10), (2, "a", 70), (3, "é", 420), (4, None, 500)]
     plan = planned(frame(spark, rows, COLUMNS), (5, 2, 1))
-    assert_rows(plan.select("row.doc_id", "target", "copies"), [(1, 30.0, 3), (2, 210.0, 3), (3, 760 / 6, 0), (4, 3800 / 6, 1)])
+    expected = [(1, 30.0, 3), (2, 210.0, 3), (3, 760 / 6, 0), (4, 3800 / 6, 1)]
+    assert_rows(plan.select("row.doc_id", "target", "copies"), expected)
 
 
 def test_a_deep_tree_meets_each_target_within_half_a_document_on_every_run(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
-    documents = spark.range(3000).selectExpr("id as doc_id", "string(least(id % 6, 3)) as source", "1 + id * id % 97 size")
+    documents = spark.range(3000).selectExpr("id doc_id", "string(least(id % 6, 3)) source", "1 + id * id % 97 size")
     plan = planned(documents, (5, 2, 1))
     assert not runs_python(plan)
     totals = plan.groupBy("row.source", "target").agg(F.sum(F.col("size") * F.col("copies")), F.max("size"))

@@ -31,7 +31,8 @@ def test_growing_and_shrinking_move_only_what_they_must(spark, maps):
     grown = sharding.assign(before, sharding.rebalance(records, maps, 9, F.col("size")))
     assert_balanced(grown, 9)
     assert grown.where("shard != before and shard != 8").isEmpty()
-    shrunk = sharding.assign(grown.withColumn("before", F.col("shard")), sharding.rebalance(records, maps, 5, F.col("size")))
+    five = sharding.rebalance(records, maps, 5, F.col("size"))
+    shrunk = sharding.assign(grown.withColumn("before", F.col("shard")), five)
     assert_balanced(shrunk, 5)
     assert shrunk.where("shard != before and before < 5").isEmpty()
     assert maps.latest().number == 4 and sharding.read_map(maps, first_version) == eight

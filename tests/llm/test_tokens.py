@@ -39,7 +39,8 @@ def vocabulary(spark):
 
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(16_384, 256), (23, 17), (3, 3)])
 def test_chunking_changes_no_id(spark, vocabulary, chunk_chars, overlap_chars):
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    ranks = vocabulary.ranks()
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*tricky_texts(300), *ODD_TEXTS, prose(1, 5000), "ab" * 9000, " " * 17_000 + "x"]
     rows = [*enumerate(texts), *[(None, prose(1, 5000))] * 2, (0, "same id"), (0, "same id")]
     documents = frame(spark, rows).withColumn("token_ids", F.lit("clash"))
@@ -66,7 +67,8 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name):
-    library, caching = Tokenizer.from_file(tokenizer_path(name)), CachingTokenizer(Path(tokenizer_path(name)).read_text())
+    definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
+    library, caching = Tokenizer.from_str(definition), CachingTokenizer(definition)
     for texts in (tricky_texts(300), ODD_TEXTS[1:] + tricky_texts(900), [""]):
         ids, offsets = caching.encode(pa.array(texts))
         expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
@@ -99,7 +101,8 @@ def test_the_store_gives_back_documents_and_single_tokens(spark, tmp_path):
     library = Tokenizer.from_file(path)
     lists = [[*library.encode(text or "", add_special_tokens=False).ids, 7] for _, text in rows]
     starts, stream = accumulate(map(len, lists), initial=0), np.concatenate(lists).tolist()
-    expected = [(row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(rows, starts, lists)]
+    packed = [np.array(ids, "<u4").tobytes() for ids in lists]
+    expected = list(zip((key for key, _ in rows), starts, map(len, lists), packed))
     assert_rows(token_store.read_documents(spark, folder), expected)
     positions = spark.range(-14, len(stream) + 14, 7).toDF("position")
     assert_rows(token_store.tokens_at(positions, folder), list(enumerate(stream))[::7])

@@ -11,7 +11,11 @@ from cinelake.llm.urls import UrlModel, UrlRule
 from tests.llm.corpus import frame, runs_python
 from tests.support import assert_rows
 
-RULES = [UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/")]
+RULES = [
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+]
 LABELLED = "url string, blocked boolean"
 
 
@@ -39,7 +43,8 @@ def test_the_model_judges_unseen_hosts_and_paths(spark):
     draw = random.Random(0)
 
     def example():
-        topic, page = draw.choice(["news", "wiki", "garden", "casino"]), draw.choice(["about", "help", "blog", "jackpot"])
+        topic = draw.choice(["news", "wiki", "garden", "casino"])
+        page = draw.choice(["about", "help", "blog", "jackpot"])
         name = "".join(draw.choices("abcdefghijklmnop", k=6))
         return f"https://{name}{topic}.test/{page}/{draw.randrange(9999)}", topic == "casino" or page == "jackpot"
 
@@ -51,5 +56,5 @@ def test_the_model_judges_unseen_hosts_and_paths(spark):
 
 def test_without_examples_everything_is_allowed(spark):
     model = urls.train(frame(spark, [], LABELLED))
-    assert_rows(urls.judge(frame(spark, [("http://a.test/",)], "url string"), [], model).select("verdict"), [("allow",)])
+    assert urls.judge(frame(spark, [("http://a.test/",)], "url string"), [], model).first().verdict == "allow"
     assert urls.judge(frame(spark, [], "url string"), RULES, model).isEmpty()
