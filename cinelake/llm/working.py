@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 
 from cinelake.storage import materialize
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to a working table in the shared folder, and let Spark free the shuffles that made it.
+    """Write `rows` to a working table in the shared folder, and have Spark drop the shuffles that made it.
 
-    Spark drops a shuffle's files only after a garbage collection has found it unused, by default up
-    to half an hour later. Asking now keeps one step's shuffle on the executors' disks, not all steps'.
+    Spark otherwise keeps a shuffle's files until a garbage collection finds them unused, up to half
+    an hour later, so the executors' disks would hold all steps at once. The setting changes no result.
     """
-    table = materialize(rows, label)
-    rows.sparkSession._jvm.System.gc()
-    return table
+    settings = rows.sparkSession.conf
+    usual = settings.get(_DROP_SHUFFLES)
+    settings.set(_DROP_SHUFFLES, "true")
+    try:
+        return materialize(rows, label)
+    finally:
+        settings.set(_DROP_SHUFFLES, usual)
