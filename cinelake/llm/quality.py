@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import decision_list
 from cinelake.llm.columns import WORD, let, or_empty, words
 from cinelake.llm.decision_list import Rule
+from cinelake.operators.ranking import greatest_per_key
 from cinelake.storage import materialize
 
 MIN_WORDS = 10
@@ -39,15 +40,17 @@ def learn(
     """Learn rules that reject the documents which `labels` gives quality 0 although they pass the base rules.
 
     At most `max_examples` labelled documents, chosen by a hash of their id, are used. Null ids and
-    null labels are left out. Without examples of both kinds there are no rules.
+    null labels are left out. A repeated id counts once, with its worst label and its longest text.
+    Without examples of both kinds there are no rules.
     """
     known = labels.select(F.col(id_column).alias("id"), (F.col("quality").cast("int") == 0).alias("target")).dropna()
     sample = known.orderBy(F.xxhash64("id"), "target").limit(max_examples)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     measured = _measure(texts, "text").where(~F.col("base_failed"))
-    held_back = (F.pmod(F.hash("row.id"), F.lit(3)) == 0).alias("held_back")
-    examples = materialize(measured.select("row.target", held_back, "n_words", *RATIOS), "examples")
-    return decision_list.learn_rules(examples.coalesce(1), ["n_words", *RATIOS])
+    statistics = ["n_words", *RATIOS]
+    examples = greatest_per_key(measured.select("row.id", "row.target", *statistics), ["id"], ["target", *statistics])
+    examples = materialize(examples.withColumn("held_back", F.pmod(F.hash("id"), F.lit(3)) == 0), "examples")
+    return decision_list.learn_rules(examples.coalesce(1), statistics)
 
 
 def judge(documents: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
