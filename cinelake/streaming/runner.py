@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ from cinelake.storage import working_tables
 
 Handler = Callable[[DataFrame, int], object]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
-
 
 def stream_table(spark: SparkSession, inbox: str, name: str, **options: str | int) -> DataFrame:
     """The Parquet files of one input table as they arrive in `inbox`."""
@@ -38,18 +35,20 @@ def run_available(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
 def run_aggregate(aggregate: DataFrame, checkpoint: str, handle: Handler, state_partitions: int) -> None:
     """Like `run_available` for a streaming aggregate: `handle` gets the groups that each batch updates.
 
-    A query keeps one state store per shuffle partition of the moment it starts. A session tuned for
-    large tables has far too many for a small state, so the setting is lowered for that moment.
+    A query keeps one state store per shuffle partition. A session tuned for large tables has far too
+    many for a small state, so the query runs in a copy of the session that has fewer.
     """
-    settings = aggregate.sparkSession.conf
-    with _STARTING:
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            query = _writer(aggregate, checkpoint, handle).outputMode("update").start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+    spark, view = aggregate.sparkSession, f"aggregate_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": state_partitions}).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    aggregate.createGlobalTempView(view)
+    try:
+        moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    _writer(moved, checkpoint, handle).outputMode("update").start().awaitTermination()
 
 
 def _writer(stream: DataFrame, checkpoint: str, handle: Handler) -> DataStreamWriter:
