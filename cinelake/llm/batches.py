@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,18 @@ MIX_FIRST, MIX_SECOND, MIX_STEP = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E37
 LONG_WORD_BYTES = 64
 
 
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task hand its memory back when it ends. Spark keeps idle workers, and they would keep their peak."""
+
+    @wraps(task)
+    def run(*arguments: object, **options: object) -> Iterator:
+        yield from task(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of these consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -34,10 +47,14 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def slices_by_size(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Cut items of these sizes into runs of about `budget`. A larger item is never split."""
+    return (slice(*bounds) for bounds in pairwise(run_offsets(offsets_of(sizes)[:-1] // budget).tolist()))
+
+
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut strings into runs of about `max_bytes`. A longer value is never split."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    return (slice(*bounds) for bounds in pairwise(run_offsets(offsets_of(sizes)[:-1] // max_bytes).tolist()))
+    """Cut strings into runs of about `max_bytes`."""
+    return slices_by_size(pc.binary_length(values).fill_null(0).to_numpy(), max_bytes)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:

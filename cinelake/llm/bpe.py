@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 from pathlib import Path
 
@@ -32,7 +32,10 @@ from cinelake.llm.columns import or_empty
 # How the public 50,000-token byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 2 << 20
-MAX_CACHED_PIECES = 1_000_000
+DECODED_AT_A_TIME = 1 << 19
+MAX_CACHED_PIECES = 300_000
+
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -52,46 +55,72 @@ class Vocabulary:
         fields = self.rank_file.value.split()
         return dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2])))
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id; null for one that is not in use."""
+        by_id = {rank: token for token, rank in self.ranks().items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
 
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     chunk_chars: int = 16_384,
     overlap_chars: int = 256,
+    with_decoded: bool = False,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Return (id, token_ids) for every row, without special tokens; other columns are ignored.
 
+    `with_decoded` adds what `decode` gives for the ids as `decoded`, without a second Python worker.
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Ids may be null
     or repeat, and a repeated row is returned as often as it came. Texts of one chunk are not shuffled.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
     rows = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(or_empty(text)).alias("text"))
+    columns = f"{rows.select('id').schema.toDDL()}, token_ids array<int>" + (", decoded binary" if with_decoded else "")
+
+    def finish(texts: DataFrame, step: Callable[[Batches], Batches]) -> DataFrame:
+        @batches.frees_memory
+        def task(given: Batches) -> Batches:
+            tokens = cache(vocabulary.tokens)
+            for batch in step(given):
+                batch = batch.select(["id", "token_ids"])
+                yield batch.append_column("decoded", _spell(batch["token_ids"], tokens())) if with_decoded else batch
+
+        return texts.mapInArrow(task, columns)
+
     is_long = F.length("text") > chunk_chars + overlap_chars
     single = rows.where(~is_long).withColumns({"number": F.lit(0), "is_last": F.lit(True)})
-    chunks = _spread_chunks(rows.where(is_long), chunk_chars, overlap_chars)
-    short, long = (_encode_chunks(part, vocabulary, overlap_chars) for part in (single, chunks))
-    return short.select("id", "token_ids").union(_stitch(long, vocabulary)).withColumnRenamed("id", id_column)
+    short = finish(single, partial(_encode_batches, vocabulary=vocabulary, overlap=overlap_chars))
+    chunks = _encode_chunks(_spread_chunks(rows.where(is_long), chunk_chars, overlap_chars), vocabulary, overlap_chars)
+    long = finish(_stitch(chunks), partial(_mend_seams, vocabulary=vocabulary))
+    return short.union(long).withColumnRenamed("id", id_column)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The raw bytes of the tokens, concatenated. Null gives no bytes; a null or unknown id is an error."""
 
+    @batches.frees_memory
     def concatenate(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in vocabulary.ranks().items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        for ids in lists:
-            found = tokens.take(ids.flatten())
-            if found.null_count:
-                raise ValueError("the ids hold one that the vocabulary lacks")
-            data, offsets = batches.unpack(found)
-            yield batches.pack(data, offsets[batches.offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        tokens = vocabulary.tokens()
+        return (_spell(ids, tokens) for ids in lists)
 
     return F.arrow_udf(concatenate, "binary")(token_ids)
 
 
+def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    lengths, spelled = lists.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.binary())]
+    for part in batches.slices_by_size(lengths, DECODED_AT_A_TIME):
+        found = tokens.take(lists[part].flatten())
+        if found.null_count:
+            raise ValueError("the ids hold one that the vocabulary lacks")
+        data, offsets = batches.unpack(found)
+        spelled.append(batches.pack(data, offsets[batches.offsets_of(lengths[part])]))
+    return pa.concat_arrays(spelled)
+
+
 def _spread_chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """The numbered chunks of each distinct row, dealt over tasks, with the row's number of copies."""
 
@@ -150,39 +179,39 @@ def _id_lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
 
-def _encode_chunks(chunks: DataFrame, vocabulary: Vocabulary, overlap: int) -> DataFrame:
+def _encode_batches(chunks: Batches, vocabulary: Vocabulary, overlap: int) -> Batches:
     """Replace each chunk's text by the token_ids between its seams, and say whether the seams hold."""
+    pieces = None
+    for batch in batches.bounded(chunks, "text", BATCH_BYTES):
+        pieces = _Pieces(vocabulary) if pieces is None else pieces
+        ids, seams_hold = [], []
+        for chunk, number, is_last in zip(*(batch[name].to_pylist() for name in ("text", "number", "is_last"))):
+            own, hold = pieces.between_seams(chunk, number == 0, is_last, overlap)
+            ids.append(pieces.encode(own))
+            seams_hold.append(hold)
+        encoded = batch.drop_columns("text").append_column("token_ids", _id_lists(ids))
+        yield encoded.append_column("seams_hold", pa.array(seams_hold))
 
-    def encode_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = None
-        for batch in batches.bounded(rows, "text", BATCH_BYTES):
-            pieces = _Pieces(vocabulary) if pieces is None else pieces
-            ids, seams_hold = [], []
-            for chunk, number, is_last in zip(*(batch[name].to_pylist() for name in ("text", "number", "is_last"))):
-                own, hold = pieces.between_seams(chunk, number == 0, is_last, overlap)
-                ids.append(pieces.encode(own))
-                seams_hold.append(hold)
-            encoded = batch.drop_columns("text").append_column("token_ids", _id_lists(ids))
-            yield encoded.append_column("seams_hold", pa.array(seams_hold))
 
+def _encode_chunks(chunks: DataFrame, vocabulary: Vocabulary, overlap: int) -> DataFrame:
     columns = f"{chunks.drop('text').schema.toDDL()}, token_ids array<int>, seams_hold boolean"
-    return chunks.mapInArrow(encode_batches, columns)
+    task = partial(batches.frees_memory(_encode_batches), vocabulary=vocabulary, overlap=overlap)
+    return chunks.mapInArrow(task, columns)
 
 
-def _stitch(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(id, token_ids) for each row, from its encoded chunks in order."""
+def _stitch(chunks: DataFrame) -> DataFrame:
+    """(id, token_ids, seams_hold) for each row, from its encoded chunks in order."""
     in_order = F.sort_array(F.collect_list(F.struct("number", "token_ids")))
     texts = chunks.groupBy("id", "digest", "copies").agg(
         F.flatten(in_order["token_ids"]).alias("token_ids"), F.bool_and("seams_hold").alias("seams_hold")
     )
-    mended = texts.mapInArrow(partial(_mend_seams, vocabulary=vocabulary), texts.schema)
-    return mended.select("id", "token_ids", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "token_ids")
+    return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "token_ids", "seams_hold")
 
 
-def _mend_seams(rows: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _mend_seams(texts: Batches, vocabulary: Vocabulary) -> Batches:
     """Encode a text with a bad seam again. Its chunks' ids still spell it, so it need not be read again."""
     pieces = None
-    for batch in rows:
+    for batch in texts:
         yield batch.filter(batch["seams_hold"])
         for row in np.flatnonzero(~batch["seams_hold"].to_numpy(zero_copy_only=False)):
             pieces = _Pieces(vocabulary) if pieces is None else pieces

@@ -85,6 +85,7 @@ def _spanning_links(tiles: DataFrame, payloads: DataFrame, judge: Judge) -> Data
     return filled.mapInArrow(partial(_link_tiles, judge=judge), "node long, component long")
 
 
+@batches.frees_memory
 def _link_tiles(rows: Iterable[pa.RecordBatch], judge: Judge) -> Iterator[pa.RecordBatch]:
     """Link whole tiles, many small ones at a time."""
     waiting = []

@@ -176,6 +176,7 @@ def minima_of(shingles: np.ndarray, offsets: np.ndarray, permutations: int) -> n
     return batches.scramble(minima.astype(np.uint64))
 
 
+@batches.frees_memory
 def _sign(rows: Iterable[pa.RecordBatch], method: MinHash) -> Iterator[pa.RecordBatch]:
     n_bands = method.permutations // method.band_rows
     for batch in batches.bounded(rows, "text", BLOCK_BYTES):

@@ -38,11 +38,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; return digests of the ids and of the bytes."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,9 +5,9 @@ every short window of the corpus, and each later level counts windows of twice t
 inside the spans that the level before found repeated, until no candidate survives or the wanted
 length is reached.
 
-A level is two shuffles of packed fingerprints, never of one row per window. A block of documents
-sends each of its distinct fingerprints once to the bucket that counts it, so a passage in a third
-of all documents costs one entry per block; the buckets answer with the places that met another.
+A level is two shuffles. A block of documents sends each bucket one packed message with its distinct
+fingerprints, so a passage in a third of all documents costs one entry per block; the buckets answer
+with the places that met another.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cinelake.llm.batches import Words
 from cinelake.llm.working import settle
 
 # What one task holds in memory at a time: this much text, or about this many fingerprints.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 500_000
 BYTES_PER_WORD = 6
 
@@ -139,6 +139,7 @@ def _span_bounds(spans: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]
     return before + starts.to_numpy(), before + ends.to_numpy()
 
 
+@batches.frees_memory
 def _send_windows(
     rows: Iterable[pa.RecordBatch], length: int, buckets: int, entry: np.dtype
 ) -> Iterator[pa.RecordBatch]:
@@ -212,6 +213,7 @@ def _join_places(answers: pa.Table, length: int, min_words: int) -> pa.Table:
     return pa.table({"key": keys, "spans": pa.ListArray.from_arrays(offsets, spans)})
 
 
+@batches.frees_memory
 def _cut_texts(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of its spans out of each text, and count its words and those removed."""
     for block in batches.bounded(rows, "text", BLOCK_BYTES):

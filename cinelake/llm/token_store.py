@@ -103,6 +103,7 @@ def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _segments(spark, folder).join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("offset"))
 
 
+@batches.frees_memory
 def _encode_shard(
     rows: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, segment_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -130,6 +131,7 @@ def _levels(segments: pa.RecordBatch, row: int) -> list[addressable.Level]:
     return [addressable.Level(**level) for level in segments["levels"][row].as_py()]
 
 
+@batches.frees_memory
 def _decode_segments(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segments in rows:
         for row, start in enumerate(segments["start"].to_pylist()):
