@@ -50,12 +50,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """(doc_id, token_ids, n_tokens, round_trips) for every row; round_trips says that the ids decode to its text."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("checksum"))
-    encoded = bpe.encode(docs.select(key.alias("key"), "text"), vocabulary, id_column="key")
+    encoded = bpe.encode(docs.select(key.alias("key"), "text"), vocabulary, with_decoded=True, id_column="key")
     return encoded.select(
         "key.doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(bpe.decode("token_ids", vocabulary)) == F.col("key.checksum")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("key.checksum")).alias("round_trips"),
     )
 
 
