@@ -24,7 +24,7 @@ from cinelake.llm import batches
 from cinelake.llm.batches import Words
 from cinelake.llm.columns import or_empty
 from cinelake.llm.linking import connect_groups
-from cinelake.llm.working import settle
+from cinelake.llm.working import per_document, settle
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import top_k
 from cinelake.storage import materialize
@@ -96,8 +96,9 @@ def drop_near_duplicates(
     """The rows that `near_duplicates` keeps, with all their columns; one of those equal in id and text."""
     kept = _classes(documents, method, id_column, text).where("kept").select("key")
     rows = documents.select(F.struct("*").alias("row"), _row_key(id_column, text).alias("key"))
+    survivors = rows.join(per_document(kept), "key", "semi")
     others = F.struct(*(F.col("row")[name] for name in documents.columns if name != text))
-    return top_k(rows.join(kept, "key", "semi"), ["key"], [others.cast("string")], 1).select("row.*")
+    return top_k(survivors, ["key"], [others.cast("string")], 1).select("row.*")
 
 
 def _row_key(id_column: str, text: str) -> Column:
@@ -138,7 +139,7 @@ def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: Min
     """(node, component) by the links inside the clusters that hold on full sets."""
     weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // method.block_rows)).alias("weight")
     members = nodes.join(clusters, "node").select("key", "node", "group", weight, "signature")
-    texts = top_k(rows.join(members, "key"), ["key"], ["node"], 1)
+    texts = top_k(rows.join(per_document(members), "key"), ["key"], ["node"], 1)
     texts = settle(texts.select("node", "group", "weight", "signature", F.col("text").alias("payload")), "texts")
     payloads, judge = texts.select("node", "payload", "signature"), partial(_judge_sets, method=method)
     return connect_groups(texts.select("group", "node", "weight"), payloads, judge, BLOCK_BYTES)

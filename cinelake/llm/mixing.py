@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.columns import let
+from cinelake.llm.working import per_document
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ordering import number_rows
 from cinelake.storage import materialize
@@ -92,7 +93,7 @@ def plan_copies(
         .agg(F.sum("size").cast("double").alias("size"), F.sum(F.col("size") * fraction).alias("mass"))
     )
     winners = _round_in_tree(items.where(F.col("size") > 0), rates.agg(F.max("groups")).first()[0] or 1)
-    drawn = rows.join(winners.withColumn("extra", F.lit(1)), ["stratum", "item"], "left")
+    drawn = rows.join(per_document(winners.withColumn("extra", F.lit(1))), ["stratum", "item"], "left")
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.zeroifnull("extra"))
     return drawn.select("row", "size", "source_size", "target", F.zeroifnull(copies).alias("copies"))
 

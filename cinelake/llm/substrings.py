@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm import batches
 from cinelake.llm.batches import Words
-from cinelake.llm.working import settle
+from cinelake.llm.working import per_document, settle
 
 # What one task holds in memory at a time: this much text, or about this many fingerprints.
 BLOCK_BYTES = 4 << 20
@@ -56,7 +56,8 @@ def remove_repeats(
     *_, (_, spans) = _levels(documents, lengths, min_words, id_column, text)
     blanked = F.struct("*").withField(text, F.when(F.col(text).isNotNull(), ""))
     rows = documents.select(blanked.alias("row"), F.col(text).alias("text"), _row_key(id_column, text).alias("key"))
-    marked = rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"), "text")
+    marked = rows.join(per_document(spans), "key", "left")
+    marked = marked.select("row", F.coalesce("spans", F.array()).alias("spans"), "text")
     cut = marked.mapInArrow(_cut_texts, f"{marked.schema.toDDL()}, n_words long, n_removed long")
     row = (
         F.col("row")
@@ -108,7 +109,7 @@ def _levels(
         if length < 2:
             raise ValueError("a window needs at least two words")
         if spans is not None:
-            candidates = settle(candidates.select("key", "text").join(spans, "key"), "candidates")
+            candidates = settle(candidates.select("key", "text").join(per_document(spans), "key"), "candidates")
         buckets = max(partitions, math.ceil(n_words / BUCKET_WINDOWS))
         spans = settle(_repeated_spans(candidates, length, min_words, buckets), "spans")
         yield length, spans

@@ -22,3 +22,8 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
     finally:
         settings.set(_DROP_SHUFFLES, usual)
+
+
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. It is never broadcast, so a trial runs the plan of a full job."""
+    return table.hint("merge")
