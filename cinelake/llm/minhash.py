@@ -27,7 +27,7 @@ from cinelake.llm.linking import connect_groups
 from cinelake.llm.working import per_document, settle
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import top_k
-from cinelake.storage import materialize
+from cinelake.storage import materialize, release
 
 # A block that one task compares holds about this much text at most.
 BLOCK_BYTES = 4 << 20
@@ -110,19 +110,22 @@ def _row_key(id_column: str, text: str) -> Column:
 def _classes(documents: DataFrame, method: MinHash, id_column: str, text: str) -> DataFrame:
     rows = documents.select(_row_key(id_column, text).alias("key"), F.col(text).alias("text"))
     columns = f"{rows.select('key').schema.toDDL()}, n_shingles long, n_bytes long, bands array<long>, signature binary"
-    signed = materialize(rows.mapInArrow(partial(_sign, method=method), columns), "signatures")
-    signed = signed.withColumn("digest", F.col("key.digest"))
+    signatures = materialize(rows.mapInArrow(partial(_sign, method=method), columns), "signatures")
+    signed = signatures.withColumn("digest", F.col("key.digest"))
     distinct = top_k(signed.where(F.col("n_shingles") > 0), ["digest"], ["key"], 1)
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     components = _confirm(_candidate_clusters(nodes, method), nodes, rows, method)
     labelled = nodes.join(components, "node", "left").withColumn("root", F.coalesce("component", "node"))
     leaders = labelled.groupBy("root").agg(F.min("key").alias("leader"))
     led = skew_safe_join(labelled, leaders, "root").select("digest", "leader")
     leader = F.coalesce("leader", "key")
-    return skew_safe_join(signed, led, "digest", "left").select(
+    classes = skew_safe_join(signed, led, "digest", "left").select(
         "key", "n_shingles", leader["id"].alias("component_id"), (leader == F.col("key")).alias("kept")
     )
+    classes = settle(classes, "classes")
+    release(signatures, nodes)
+    return classes
 
 
 def _candidate_clusters(nodes: DataFrame, method: MinHash) -> DataFrame:
@@ -142,7 +145,9 @@ def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: Min
     texts = top_k(rows.join(per_document(members), "key"), ["key"], ["node"], 1)
     texts = settle(texts.select("node", "group", "weight", "signature", F.col("text").alias("payload")), "texts")
     payloads, judge = texts.select("node", "payload", "signature"), partial(_judge_sets, method=method)
-    return connect_groups(texts.select("group", "node", "weight"), payloads, judge, BLOCK_BYTES)
+    components = connect_groups(texts.select("group", "node", "weight"), payloads, judge, BLOCK_BYTES)
+    release(texts)
+    return components
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import batches
 from cinelake.llm.batches import Words
 from cinelake.llm.working import per_document, settle
+from cinelake.storage import release
 
 # What one task holds in memory at a time: this much text, or about this many fingerprints.
 BLOCK_BYTES = 4 << 20
@@ -109,7 +110,9 @@ def _levels(
         if length < 2:
             raise ValueError("a window needs at least two words")
         if spans is not None:
-            candidates = settle(candidates.select("key", "text").join(per_document(spans), "key"), "candidates")
+            survivors = settle(candidates.select("key", "text").join(per_document(spans), "key"), "candidates")
+            release(candidates)
+            candidates = survivors
         buckets = max(partitions, math.ceil(n_words / BUCKET_WINDOWS))
         spans = settle(_repeated_spans(candidates, length, min_words, buckets), "spans")
         yield length, spans
