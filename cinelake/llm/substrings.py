@@ -32,6 +32,8 @@ from cinelake.storage import release
 BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 500_000
 BYTES_PER_WORD = 6
+# Buckets are hashed to partitions, and several for each keep those even.
+BUCKETS_PER_PARTITION = 4
 
 _SPANS = "array<struct<start: int, end: int>>"
 _KEY = "struct<id: long, text: long>"
@@ -113,7 +115,7 @@ def _levels(
             survivors = settle(candidates.select("key", "text").join(per_document(spans), "key"), "candidates")
             release(candidates)
             candidates = survivors
-        buckets = max(partitions, math.ceil(n_words / BUCKET_WINDOWS))
+        buckets = max(BUCKETS_PER_PARTITION * partitions, math.ceil(n_words / BUCKET_WINDOWS))
         spans = settle(_repeated_spans(candidates, length, min_words, buckets), "spans")
         yield length, spans
         n_words = spans.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0]
