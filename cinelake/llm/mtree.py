@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cinelake.llm import batches
@@ -23,6 +23,7 @@ from cinelake.operators.ranking import top_k
 from cinelake.storage import materialize
 
 QUERIES_AT_A_TIME = 512
+TASKS_PER_CORE = 16
 # Below this squared length, no inner product overflows 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
 
@@ -71,8 +72,15 @@ def search(
         raise ValueError("k must be positive")
     asked, n_blocks = _in_parts(queries, block_rows, "block")
     n_trees = (index.agg(F.max("tree")).first()[0] or 0) + 1
-    pages = index.withColumn("block", _each_of(n_blocks)).groupBy("tree", "block")
-    tiles = pages.cogroup(asked.withColumn("tree", _each_of(n_trees)).groupBy("tree", "block"))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # Left alone, Spark would pack tiles into tasks by size, which understates their work.
+        n_tasks = min(n_trees * n_blocks, TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        task = F.pmod(F.col("block") * n_trees + F.col("tree"), F.lit(n_tasks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tree", "block")
+
+    pages, asked = index.withColumn("block", _each_of(n_blocks)), asked.withColumn("tree", _each_of(n_trees))
+    tiles = by_tile(pages).cogroup(by_tile(asked))
     found = tiles.applyInArrow(lambda tree, block: _search_tile(tree, block, k, skip_own_id), _HITS)
     return top_k(found, ["query_id"], [F.desc("score"), "id"], k).select("query_id", "rank", "id", "score")
 
