@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import count, takewhile
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -174,12 +175,12 @@ def _send_windows(
         entries["print"], entries["place"] = prints[places], places
 
         offsets = batches.run_offsets(bucket)
-        messages = np.arange(len(offsets) - 1)
-        carrier = pa.array(np.zeros_like(messages), mask=messages != int(prints[places[0]]) % len(messages))
+        messages, block_id = np.arange(len(offsets) - 1), task << 32 | number
+        carrier = pa.array(np.zeros_like(messages), mask=messages != Random(block_id).randrange(len(messages)))
         yield pa.record_batch(
             {
                 "bucket": bucket[offsets[:-1]].astype(np.int64),
-                "block": np.full(len(messages), task << 32 | number),
+                "block": np.full(len(messages), block_id),
                 "entries": batches.pack(entries, offsets),
                 "layout": _layout(block["key"], words, repeated).take(carrier),
             }
