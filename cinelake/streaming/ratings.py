@@ -9,11 +9,11 @@ from cinelake.analytics.genres import with_genres
 from cinelake.functions.dates import epoch_date, epoch_year
 from cinelake.functions.ratings import is_valid
 from cinelake.plans import star
-from cinelake.plans.ratings import current_ratings
 from cinelake.schemas import DATE, DOUBLE, LONG, RESULTS, TEXT, record
 from cinelake.sources.tables import literal_table, table_path
 from cinelake.sources.versioned import Commit, VersionedTable
 from cinelake.storage import materialize, run_together
+from cinelake.streaming.corrections import TOTALS, score_corrections
 from cinelake.streaming.runner import BatchTable, in_partitions_of, run_available
 
 
@@ -64,42 +64,18 @@ class RatingStar:
 class MovieScores:
     """Each movie's live number and mean of current ratings.
 
-    Ratings that became current are logged with the rating they replaced. A batch's log entries are
-    thus exactly the corrections to the score table, and earlier ratings are never summed again.
+    The stream's state knows which rating a new one replaces. A batch thus yields exactly the
+    corrections to the score table, and earlier ratings are never scanned or summed again.
     """
 
-    _TOTALS = record(movieid=LONG, n_users=LONG, total=DOUBLE, last_timestamp=LONG)
-
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        entry = record(userid=LONG, movieid=LONG, rating=DOUBLE, timestamp=LONG, replaced=DOUBLE)
-        self._accepted = BatchTable(spark, f"{folder}/accepted", entry)
         self._scores = VersionedTable(spark, f"{folder}/scores")
 
     def run(self, ratings: DataFrame) -> None:
         """Bring the scores up to date with the waiting rows of the stream `ratings`."""
-        run_available(ratings, self._checkpoint, self.add)
-
-    def add(self, ratings: DataFrame, batch: int) -> None:
-        """Take in one batch. The scores are committed last, and a batch they already hold is skipped."""
-        parent = self._scores.latest()
-        if parent and parent.notes["batch"] >= batch:
-            return
-        self._accepted.write(self._improvements(ratings, batch), batch)
-        corrections = self._accepted.read_batch(batch).select(
-            "movieid",
-            F.col("replaced").isNull().cast("long"),
-            F.col("rating") - F.coalesce("replaced", F.lit(0.0)),
-            "timestamp",
-        )
-        totals = (
-            self._totals(parent)
-            .union(corrections)
-            .groupBy("movieid")
-            .agg(F.sum("n_users"), F.sum("total"), F.max("last_timestamp"))
-        )
-        self._scores.commit(totals.toDF(*self._TOTALS.names), parent, notes={"batch": batch})
+        run_available(score_corrections(ratings), self._checkpoint, self._correct)
 
     def read(self) -> DataFrame:
         """The scores as of the last finished batch."""
@@ -107,19 +83,20 @@ class MovieScores:
         return self._totals(self._scores.latest()).select("movieid", "n_users", mean, "last_timestamp")
 
     def _totals(self, commit: Commit | None) -> DataFrame:
-        return self._scores.read(commit) if commit else literal_table(self._spark, [], self._TOTALS)
-
-    def _improvements(self, ratings: DataFrame, batch: int) -> DataFrame:
-        pair = ["userid", "movieid"]
-        offered = materialize(current_ratings(ratings), "offered")
-        version = F.struct("timestamp", "rating")
-        earlier = self._accepted.read(before=batch).join(offered, pair, "semi")
-        standing = earlier.groupBy(*pair).agg(F.max(version).alias("standing"))
-        return (
-            offered.join(standing, pair, "left")
-            .where(F.col("standing").isNull() | (version > F.col("standing")))
-            .withColumn("replaced", F.col("standing.rating"))
+        return self._scores.read(commit) if commit else literal_table(self._spark, [], TOTALS)
+
+    def _correct(self, corrections: DataFrame, batch: int) -> None:
+        parent = self._scores.latest()
+        if parent and parent.notes["batch"] >= batch:
+            # The scores hold this batch already, but Spark saves its state only if the batch is run.
+            corrections.write.format("noop").mode("append").save()
+            return
+        totals = (
+            corrections.union(self._totals(parent))
+            .groupBy("movieid")
+            .agg(F.sum("n_users"), F.sum("total"), F.max("last_timestamp"))
         )
+        self._scores.commit(totals.toDF(*TOTALS.names), parent, notes={"batch": batch})
 
 
 class GenreWeeks:

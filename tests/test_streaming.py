@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from random import Random
+from statistics import fmean
 
 from cinelake.plans.folders import DocumentFolder
 from cinelake.sources.changesets import read_changesets
 from cinelake.streaming import documents, ratings
-from cinelake.streaming.runner import stream_table
-from tests.support import assert_rows, settings, table, write_files
+from cinelake.streaming.corrections import score_corrections
+from cinelake.streaming.runner import run_available, stream_table
+from tests.support import assert_rows, rows_of, settings, table, write_files
 
 FIRST_RATINGS = [(1, 7, 2.0, 100), (2, 7, 4.0, 100), (3, 7, None, None)]
 SECOND_RATINGS = [(1, 7, 5.0, 200), (2, 7, 1.0, 50), (2, 7, 4.0, 100), (3, 7, None, None)]
@@ -40,6 +43,29 @@ def test_movie_scores(spark, tmp_path):
     assert_rows(scores.read(), [(7, 2, 4.5, 200)])
 
 
+def test_movie_scores_do_not_depend_on_batches_or_cells(spark, tmp_path):
+    random, ids = Random(1), [-(2**63), -1, 0, 127, 128, 16_383, 16_384, 2**63 - 2, 2**63 - 1]
+    rows = [(*random.choices(ids, k=2), random.choice([0.5, 3.3, 5.0]), random.randint(1, 6)) for _ in range(400)]
+    scores = ratings.MovieScores(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        run_with_lost_commit(spark, tmp_path, "ratings", [rows[:100], [], rows[100:]], scores.run)
+    current = {row[:2]: row for row in sorted(rows, key=lambda row: (row[3], row[2]))}.values()
+    by_movie = {movie: list(zip(*(row[2:] for row in current if row[1] == movie))) for movie in ids}
+    expected = [(movie, len(values), fmean(values), max(times)) for movie, (values, times) in by_movie.items()]
+    assert_rows(scores.read(), expected)
+
+
+def test_a_batch_yields_only_its_own_corrections(spark, tmp_path):
+    seen = []
+
+    def job(stream):
+        run_available(score_corrections(stream), f"{tmp_path}/checkpoint", lambda rows, _: seen.append(rows_of(rows)))
+
+    history = FIRST_RATINGS + [(user, 7, 3.0, 100) for user in range(4, 1000)]
+    run_with_lost_commit(spark, tmp_path, "ratings", [history, SECOND_RATINGS * 50], job)
+    assert seen[1:] == [[(7, -1, -2.0, 100), (7, 1, 5.0, 200)]] * 2
+
+
 def test_genre_weeks(spark, tmp_path):
     weeks = ratings.GenreWeeks(spark, str(tmp_path))
     catalog = table(spark, "movie_catalog", [(7, "Seven", "War")])
