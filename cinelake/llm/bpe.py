@@ -11,11 +11,12 @@ again as one chunk, so the ids never depend on the chunking.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BATCH_BYTES = 2 << 20
 DECODED_AT_A_TIME = 1 << 19
 MAX_CACHED_PIECES = 300_000
+# Unicode has no free code point below U+0378, and will never assign U+FFFF.
+_POSSIBLY_NEW = re.compile(r"[\u0378-\U0010ffff]+")
+_NEVER_ASSIGNED = 0xFFFF
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -138,12 +142,28 @@ def _spread_chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame
     return chunks.groupBy("id", "digest", "number", is_last, "text").agg(F.count("*").alias("copies"))
 
 
+class _StandIns(dict):
+    """A translation table that hides the characters which tiktoken does not know.
+
+    `regex` may follow a newer Unicode version, and would see letters and digits where tiktoken sees none.
+    """
+
+    def __init__(self):
+        super().__init__()
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        self.unassigned = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, code_point: int) -> int:
+        self[code_point] = _NEVER_ASSIGNED if self.unassigned.encode_ordinary(chr(code_point)) else code_point
+        return self[code_point]
+
+
 class _Pieces(dict):
     """The ids of pre-tokens as packed integers. Each is merged when first met, and then remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.pattern, self.stand_ins = regex.compile(vocabulary.pattern), _StandIns()
         self.merges = tiktoken.Encoding(
             "one piece", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks(), special_tokens={}
         )
@@ -154,6 +174,14 @@ class _Pieces(dict):
         ids = self[piece] = array("i", self.merges.encode_ordinary(piece)).tobytes()
         return ids
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, as tiktoken would cut them."""
+        seen = text if text.isascii() else _POSSIBLY_NEW.sub(lambda run: run[0].translate(self.stand_ins), text)
+        pieces = self.pattern.findall(seen)
+        if seen == text:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
     def encode(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 

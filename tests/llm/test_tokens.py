@@ -51,6 +51,16 @@ def test_chunking_changes_no_id(spark, vocabulary, chunk_chars, overlap_chars):
     )
 
 
+def test_every_character_is_cut_as_the_library_cuts_it(spark, vocabulary):
+    ranks = vocabulary.ranks()
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # An apostrophe joins the s after a letter or digit, and the character before it otherwise.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 8000]) for start in range(0, len(probes), 8000)]
+    encoded = bpe.encode(frame(spark, list(enumerate(texts))), vocabulary)
+    assert_rows(encoded, list(enumerate(library.encode_ordinary_batch(texts))))
+
+
 def test_ordinary_text_is_stitched_without_being_encoded_again(spark, vocabulary):
     chunks = bpe._spread_chunks(frame(spark, [(1, prose(1, 3000))], "id long, text string"), 500, 64)
     seams_hold = [row.seams_hold for row in bpe._encode_chunks(chunks, vocabulary, 64).collect()]
