@@ -69,8 +69,8 @@ def plan_copies(
     the tree leaves undecided is rounded to the nearer side, so a source misses its target by half a
     document at most. The result depends on the rows and `seed`, not on their order or partitions.
 
-    Rows of size 0 and sources without a target get no copies. Rows of one source that share an id,
-    null included, are drawn together as one document. An empty table gives an empty plan.
+    Rows of size 0 and sources without a target get no copies. Rows that share an id, null included,
+    and repeated rows are each drawn on their own. An empty table gives an empty plan.
     """
     rates = targets.select(
         F.struct("source").alias("stratum"),
@@ -85,13 +85,11 @@ def plan_copies(
         F.xxhash64(F.lit(seed), id_column).alias("item"),
         _checked(size).alias("size"),
     )
-    rows = skew_safe_join(rows, rates, "stratum", "left")
+    rows = skew_safe_join(_tell_apart(rows), rates, "stratum", "left")
     fraction = F.col("rate") % 1
-    items = (
-        rows.where(fraction > 0)
-        .groupBy("stratum", F.pmod("item", "groups").alias("group"), "item")
-        .agg(F.sum("size").cast("double").alias("size"), F.sum(F.col("size") * fraction).alias("mass"))
-    )
+    # The size comes from a generator, so the filter on it is not pushed down to compute it again.
+    sized = rows.where(fraction > 0).withColumn("size", F.explode(F.array(F.col("size").cast("double"))))
+    items = sized.withColumns({"group": F.pmod("item", "groups"), "mass": F.col("size") * fraction})
     winners = _round_in_tree(items.where(F.col("size") > 0), rates.agg(F.max("groups")).first()[0] or 1)
     drawn = rows.join(per_document(winners.withColumn("extra", F.lit(1))), ["stratum", "item"], "left")
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.zeroifnull("extra"))
@@ -107,6 +105,18 @@ def _checked(size: Column) -> Column:
     return F.greatest(size.cast("long"), F.lit(0))
 
 
+def _tell_apart(rows: DataFrame) -> DataFrame:
+    """The same rows with an `item` each. Only those that share one are moved, to be numbered by content."""
+    shared = materialize(rows.groupBy("item").count().where(F.col("count") > 1).select("item"), "shared-ids")
+    if shared.isEmpty():
+        return rows
+    # Equal rows are interchangeable, so any stored order of them gives the same mix.
+    order = {"content": F.xxhash64(F.col("row").cast("string"), "size"), "place": F.monotonically_increasing_id()}
+    sharing = materialize(skew_safe_join(rows, shared, "item", "semi").withColumns(order), "sharing")
+    numbered = number_rows(sharing, ["item"], list(order), "number").withColumn("item", F.xxhash64("item", "number"))
+    return skew_safe_join(rows, shared, "item", "anti").union(numbered.select(*rows.columns))
+
+
 def _round_in_tree(items: DataFrame, groups: int) -> DataFrame:
     """The (stratum, item) that are rounded up, from (stratum, group, item, size, mass)."""
     winners = []

@@ -42,6 +42,16 @@ def test_large_and_small_documents_are_equally_likely(spark):
     assert [share for _, share in shares] == pytest.approx([0.3, 0.3], abs=0.03)
 
 
+def test_rows_that_share_an_id_are_drawn_one_by_one(spark):
+    ids, sizes = "case id % 3 when 0 then id when 1 then -1 end doc_id", "if(id % 3 = 1, 10, 1 + id % 20) size"
+    documents = spark.range(900).selectExpr(ids, "'all' source", sizes)
+    mix = mixing.expand(planned(documents, (1,), share=1.5))
+    taken = rows_of(mix)
+    assert abs(sum(size for *_, size in taken) - 1.5 * sum(size for *_, size in rows_of(documents))) <= 10
+    assert taken.count((-1, "all", 10)) == pytest.approx(450, abs=40)
+    assert_rows(mixing.expand(planned(documents.repartition(5), (1,), share=1.5)), taken)
+
+
 def test_repeated_rows_nulls_and_clashing_columns(spark):
     rows = [(1, "a", 4, "x")] * 2 + [(None, None, 2, None), (2, "a", None, "x"), (3, "silent", 0, "x")]
     plan = planned(frame(spark, rows, f"{COLUMNS}, copies string"), (1,), share=9.0, max_repeats=2)
