@@ -94,17 +94,25 @@ def drop_near_duplicates(
     documents: DataFrame, method: MinHash = MinHash(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns; one of those equal in id and text."""
-    kept = _classes(documents, method, id_column, text).where("kept").select("key")
+    kept = _classes(documents, method, id_column, text).where("kept").select("key").distinct()
     rows = documents.select(F.struct("*").alias("row"), _row_key(id_column, text).alias("key"))
-    survivors = rows.join(per_document(kept), "key", "semi")
     others = F.struct(*(F.col("row")[name] for name in documents.columns if name != text))
-    return top_k(survivors, ["key"], [others.cast("string")], 1).select("row.*")
+    return _join_once(rows, kept, others.cast("string")).select("row.*")
+
+
+def _join_once(rows: DataFrame, wanted: DataFrame, order: Column) -> DataFrame:
+    """The first row of each `key` that is wanted. Repeats go before the shuffle, so no task gathers them."""
+    return top_k(rows, ["key"], [order], 1).join(per_document(wanted), "key")
 
 
 def _row_key(id_column: str, text: str) -> Column:
-    """Identifies a row even if ids are null or repeat, and sorts by id with nulls last."""
-    digest = F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
-    return F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), digest.alias("digest"))
+    """Identifies a row even if ids are null or repeat, and sorts by id with nulls last.
+
+    All fields are nullable, as in a stored table. Else a join with one would cast the key and shuffle the text again.
+    """
+    no_id = F.isnull(id_column)
+    digest = F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32)).alias("digest")
+    return F.struct(F.when(no_id, True).alias("no_id"), F.when(~no_id, F.col(id_column)).alias("id"), digest)
 
 
 def _classes(documents: DataFrame, method: MinHash, id_column: str, text: str) -> DataFrame:
@@ -142,7 +150,7 @@ def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: Min
     """(node, component) by the links inside the clusters that hold on full sets."""
     weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // method.block_rows)).alias("weight")
     members = nodes.join(clusters, "node").select("key", "node", "group", weight, "signature")
-    texts = top_k(rows.join(per_document(members), "key"), ["key"], ["node"], 1)
+    texts = _join_once(rows, members, F.isnull("text"))
     texts = settle(texts.select("node", "group", "weight", "signature", F.col("text").alias("payload")), "texts")
     payloads, judge = texts.select("node", "payload", "signature"), partial(_judge_sets, method=method)
     components = connect_groups(texts.select("group", "node", "weight"), payloads, judge, BLOCK_BYTES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import linking, minhash
 from cinelake.llm.minhash import MinHash
 from tests.llm.corpus import ODD_TEXTS, edited, frame, near_classes, prose, shingles
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def assert_like_brute_force(spark, texts, method):
@@ -69,5 +71,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_rows(minhash.drop_near_duplicates(documents), [rows[0], rows[3], rows[5], (7, None, None)])
 
 
+def test_repeated_rows_are_reduced_before_the_one_shuffle_that_selects_the_texts(spark):
+    rows = [(None, prose(1, 80)), (2, prose(2, 80))]
+    kept = minhash.drop_near_duplicates(frame(spark, rows[:1] * 500 + rows))
+    _, texts, keys = final_plan(kept).split("Exchange hashpartitioning")
+    assert re.search("WindowGroupLimit .* Partial", texts) and "text#" not in keys
+    assert_rows(kept, rows)
+
+
 def test_an_empty_table(spark):
     assert minhash.near_duplicates(frame(spark, [])).isEmpty()
