@@ -57,7 +57,8 @@ def remove_repeats(
     fingerprints of 64 bits within buckets chosen by other bits, which errs for under one window in 10^13.
     """
     lengths = [*takewhile(lambda length: length < min_words, _doubling(first_words)), min_words]
-    *_, (_, spans) = _levels(documents, lengths, min_words, id_column, text)
+    *screened, spans = dict(_levels(documents, lengths, min_words, id_column, text)).values()
+    release(*screened)
     blanked = F.struct("*").withField(text, F.when(F.col(text).isNotNull(), ""))
     rows = documents.select(blanked.alias("row"), F.col(text).alias("text"), _row_key(id_column, text).alias("key"))
     marked = rows.join(per_document(spans), "key", "left")
@@ -121,7 +122,8 @@ def _levels(
         yield length, spans
         n_words = spans.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0]
         if not n_words:
-            return
+            break
+    release(candidates)
 
 
 def _repeated_spans(candidates: DataFrame, length: int, min_words: int, buckets: int) -> DataFrame:

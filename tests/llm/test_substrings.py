@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cinelake import storage
 from cinelake.llm import substrings
 from tests.llm.corpus import ODD_TEXTS, frame, prose, without_repeats, words
 from tests.support import assert_rows
@@ -55,6 +56,13 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
     assert_rows(longest, list(enumerate([16, 16, 8, 8, 0, 0])))
 
 
+def test_only_the_last_spans_stay_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    cut = substrings.remove_repeats(frame(spark, [(1, prose(1, 40)), (2, prose(1, 50))]))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert_rows(cut.select("doc_id", "n_removed"), [(1, 40), (2, 40)])
+
+
 def test_an_empty_table_and_a_window_that_is_too_short(spark):
     assert substrings.remove_repeats(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError):
