@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cinelake.llm.full_licenses import full_texts
 from cinelake.sources.tables import literal_table
 
 # The names by which notices refer to each licence, by SPDX identifier.
@@ -98,7 +99,8 @@ of the MPL was not distributed with this file, You can obtain one at https://moz
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """(license, template): the texts, the one-sentence grants and the SPDX tags."""
+    """(license, template): the full texts, the headers, the one-sentence grants and the SPDX tags."""
     grants = [(key, grant.format(name)) for key, names in NAMES.items() for name in names for grant in GRANTS]
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
-    return literal_table(spark, [*TEXTS.items(), *grants, *tags], StructType.fromDDL("license string, template string"))
+    wordings = [*full_texts().items(), *TEXTS.items(), *grants, *tags]
+    return literal_table(spark, wordings, StructType.fromDDL("license string, template string"))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from cinelake.llm import licenses
+from cinelake.llm.full_licenses import full_texts
 from cinelake.llm.license_templates import TEXTS, standard_templates
 from tests.llm.corpus import frame, prose
 from tests.support import assert_rows
@@ -59,5 +60,14 @@ def test_the_nearest_licence_file_is_inherited(spark):
     assert_rows(scanned.drop("similarity"), [(path, 1, *finding) for path, _, *finding in cases])
 
 
+def test_full_length_licence_files_are_recognised_and_inherited(spark):
+    texts = full_texts()
+    assert {"AGPL-3.0", "Apache-2.0", "CC-BY-NC-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= texts.keys()
+    cases = [(f"{key}/COPYING", f"Copyright 2020 Some One\n\n{text}", key, "own") for key, text in texts.items()]
+    cases += [(f"{key}/src/main.c", "code", key, "inherited") for key in texts]
+    scanned = licenses.scan(frame(spark, [case[:2] for case in cases], FILES), standard_templates(spark))
+    assert_rows(scanned.select("path", "license", "origin"), [(path, *finding) for path, _, *finding in cases])
+
+
 def test_an_empty_table(spark):
     assert licenses.scan(frame(spark, [], FILES), standard_templates(spark)).isEmpty()
