@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,8 @@ GRANTS = (
     "Distributed under the terms of the {}.",
     "This work is licensed under the {}.",
 )
+# Counting these as terms would make the digits common that tell CC0, GPLv2 and GPLv3 apart.
+_SECTION_NUMBER = re.compile(r"(?<=\s)\d+[.)](?=\s+[A-Z])")
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
 {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option)
@@ -102,5 +106,6 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     """(license, template): the full texts, the headers, the one-sentence grants and the SPDX tags."""
     grants = [(key, grant.format(name)) for key, names in NAMES.items() for name in names for grant in GRANTS]
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
-    wordings = [*full_texts().items(), *TEXTS.items(), *grants, *tags]
+    full = [(key, _SECTION_NUMBER.sub("", text)) for key, text in full_texts().items()]
+    wordings = [*full, *TEXTS.items(), *grants, *tags]
     return literal_table(spark, wordings, StructType.fromDDL("license string, template string"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cinelake.llm.columns import let
+from cinelake.llm.notices import TemplateIndex, terms_of
 from cinelake.operators.joins import skew_safe_join
 from cinelake.operators.ranking import top_k
 from cinelake.storage import materialize
@@ -14,12 +19,9 @@ from cinelake.storage import materialize
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-# A passage without one of these is no notice, and is not scored.
+_FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
+# A text without one of these is not searched.
 _CUES = ("licen", "rights reserved", "permission", "redistribut", "released under", "distributed under")
-# The line and block comments with which a file begins.
-_HEADER = r'\A(?:\s++|(?:#|//|--|;|%)[^\n]*+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|"""(?s:.*?)""")*+'
-_SENTENCE_END = r"[.!?]\s|\n"
-_TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 
 def scan(
@@ -27,10 +29,15 @@ def scan(
 ) -> DataFrame:
     """Every row without its text, and with license, similarity, origin and license_path.
 
-    `templates` has (license, template), with any number of wordings for a licence. They are compared
-    with a licence file's whole text, any other file's leading comment, and each sentence anywhere in
-    a text that speaks of licensing. The longest passage that reaches `min_similarity` decides; ties go
-    to the greater similarity and then the first licence by name. That is origin 'own'.
+    `templates` has (license, template), with any number of wordings for a licence; every task holds
+    them all. Each is matched with the most similar passage of a text: any run of lines and sentences,
+    up to the whole text. A match must reach `min_similarity`, and gives way to a more similar one of
+    mostly the same words. The match with the most terms decides; ties go to the greater similarity
+    and then the first licence by name. That is origin 'own'.
+
+    Outside licence files, a passage must share two keywords (terms other than 'the', 'of' and the
+    like) with a template that has two. One rare word reaches the threshold by itself, so the German
+    'mit' or a comment 'reserved' would otherwise be a notice.
 
     Any other file takes the licence of the nearest folder, its own or one above, that holds a licence
     file (origin 'inherited'; the best match of several). A licence file that matches nothing passes on
@@ -44,16 +51,15 @@ def scan(
     own_columns = [files[f"`{name}`"] for name in files.columns if name != text and name.lower() not in added]
     rows = files.select(
         F.struct(*own_columns).alias("row"),
-        F.struct(F.xxhash64(path).alias("path"), F.xxhash64(text).alias("text")).alias("key"),
         F.col(path).alias("path"),
         let(folders, lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))).alias("folder"),
         F.coalesce(F.col(path).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.col(text).alias("text"),
     )
-    rows = materialize(rows.withColumn("passages", _passages(F.col("text"))).drop("text"), "notices")
+    own = _own_finding(F.when(_has_cue(F.col("text")), F.col("text")), templates, min_similarity)
+    matched = materialize(rows.withColumn("own", own).drop("text"), "notices")
 
     unmatched = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(0.0)))
-    matched = skew_safe_join(rows.drop("passages"), _own_findings(rows, templates, min_similarity), "key", "left")
     scanned = matched.withColumn("own", F.coalesce("own", unmatched).withField("license_path", F.col("path")))
     resolved = skew_safe_join(scanned, _inherited_findings(scanned), "folder", "left")
     finding = F.coalesce("own", "inherited")
@@ -68,53 +74,43 @@ def similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     A term weighs (1 + ln count) * ln(1 + licences / licences that use it); one that no template has
     counts as used by one. So the weights, and with them a file's verdict, do not depend on the corpus.
     """
-    known = _term_weights(templates.dropna().distinct(), "template", "license", F.md5("template").alias("wording"))
-    n_licenses = F.lit(float(templates.select("license").dropna().distinct().count()))
-    rarities = known.groupBy("term").agg(F.log1p(n_licenses / F.count_distinct("license")).alias("rarity"))
-    weight = F.col("frequency") * F.col("rarity")
-    unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "wording")))
-    posting = F.struct("license", "wording", "unit")
-    postings = known.join(rarities, "term").withColumn("unit", unit).groupBy("term", "rarity")
-    postings = materialize(postings.agg(F.collect_list(posting).alias("postings")), "templates")
-
-    terms = skew_safe_join(_term_weights(passages, "passage", "id"), postings, "term", "left")
-    terms = terms.withColumn("rarity", F.coalesce("rarity", F.log1p(n_licenses)))
-    lengths = terms.groupBy("id").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-    shared = terms.select("id", weight.alias("weight"), F.inline("postings")).groupBy("id", "license", "wording")
-    products = shared.agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
-    cosine = F.round(F.col("product") / F.col("length"), 9).alias("similarity")
-    return products.join(lengths, "id").select("id", "license", cosine)
-
-
-def _term_weights(rows: DataFrame, text: str, *keys: Column | str) -> DataFrame:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    terms = rows.select(*keys, F.explode(F.regexp_extract_all(spelled, F.lit(_TERM), 0)).alias("term"))
-    return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("frequency"))
+    index = _index(templates)
 
+    def score(passage: str | None) -> list[tuple[str, float]]:
+        cosines = index.cosines(terms_of(passage or "")).tolist()
+        return [(name, cosine) for name, cosine in zip(index.licenses, cosines) if cosine > 0]
+
+    def score_all(texts: pa.Array) -> pa.Array:
+        return pa.array([score(text.as_py()) for text in texts], pa.list_(_FINDING))
+
+    scores = F.arrow_udf(score_all, from_arrow_type(pa.list_(_FINDING)))("passage")
+    return passages.select("id", F.inline(scores))
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
 
+def _index(templates: DataFrame) -> TemplateIndex:
+    return TemplateIndex(templates.select("license", "template").collect())
 
-def _passages(text: Column) -> Column:
-    """The parts of a text that may be notices; null if it has no cue at all."""
-    block = F.when(F.col("is_license_file"), text).otherwise(F.regexp_extract(text, _HEADER, 0))
-    parts = F.array_append(F.split(text, _SENTENCE_END), block)
-    return F.when(_has_cue(text), F.array_distinct(F.filter(parts, _has_cue)))
+
+def _has_cue(text: Column) -> Column:
+    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
 
 
 def _finding(license_name: Column, similarity: Column) -> Column:
     return F.struct(license_name.alias("license"), similarity.alias("similarity"))
 
 
-def _own_findings(rows: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """(key, own) for the files with a recognised notice. A passage that many files share is scored once."""
-    passages = rows.select("key", F.explode("passages").alias("passage")).withColumn("id", F.sha2("passage", 256))
-    scores = similarities(passages.select("id", "passage").distinct(), templates)
-    best = top_k(scores.where(F.col("similarity") >= min_similarity), ["id"], [F.desc("similarity"), "license"], 1)
-    notices = skew_safe_join(passages.select("key", "id", F.length("passage").alias("size")), best, "id")
-    decisive = top_k(notices, ["key"], [F.desc("size"), F.desc("similarity"), "license"], 1)
-    return materialize(decisive.select("key", _finding(F.col("license"), F.col("similarity")).alias("own")), "findings")
+def _own_finding(text: Column, templates: DataFrame, min_similarity: float) -> Column:
+    """The (license, similarity) of a file's own notice, or null. Equal files of a batch are searched once."""
+    index = _index(templates)
+
+    def find(text: str | None, is_license_file: bool) -> tuple[str, float] | None:
+        notice = index.notice(text or "", min_similarity, min_keywords=0 if is_license_file else 2)
+        return notice and (notice.license, notice.similarity)
+
+    def find_all(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
+        return pa.array(list(map(cache(find), texts.to_pylist(), are_license_files.to_pylist())), _FINDING)
+
+    return F.arrow_udf(find_all, from_arrow_type(_FINDING))(text, "is_license_file")
 
 
 def _inherited_findings(scanned: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cinelake.llm import licenses
 from cinelake.llm.full_licenses import full_texts
 from cinelake.llm.license_templates import TEXTS, standard_templates
+from cinelake.llm.notices import Passages, TemplateIndex
 from tests.llm.corpus import frame, prose
 from tests.support import assert_rows
 
@@ -69,5 +73,31 @@ def test_full_length_licence_files_are_recognised_and_inherited(spark):
     assert_rows(scanned.select("path", "license", "origin"), [(path, *finding) for path, _, *finding in cases])
 
 
+def test_notices_of_many_lines_are_recognised_anywhere(spark):
+    cases = []
+    for key, text in TEXTS.items():
+        starred = "".join(f" * {line}\n" for line in text.splitlines())
+        cases += [
+            (f"{key}/plain.txt", f"Copyright 2020 Some One. All rights reserved.\n{text}\n{prose(1, 500)}", key),
+            (f"{key}/index.php", f"<?php\n/*\n{starred} */\n$a = 3;\n$b = 3;\n$c = 3;\n{prose(2, 500)}", key),
+            (f"{key}/narrow.txt", "\r\n".join(f"{prose(3, 300)} {text} {prose(4, 300)}".split()), key),
+        ]
+    cases += [("manual.txt", f"{prose(5, 20_000)}\n{full_texts()['GPL-2.0']}\n{prose(6, 500)}", "GPL-2.0")]
+    scanned = licenses.scan(frame(spark, [case[:2] for case in cases], FILES), standard_templates(spark))
+    assert_rows(scanned.select("path", "license"), [case[::2] for case in cases])
+
+
+def test_the_search_finds_what_scoring_every_passage_finds():
+    draw = random.Random(1)
+    for _ in range(40):
+        index = TemplateIndex((name, " ".join(draw.choices("bcdefghijk", k=draw.randint(1, 20)))) for name in "ABCD")
+        passages = Passages(index, draw.choices("bcdefghijkxyz\n\n\n\n", k=100))
+        best = np.max([index.cosines(passages.terms[low:high]) for low, high in combinations(passages.offsets, 2)], 0)
+        found = np.zeros(4)
+        for template, similarity, _, _ in passages.closest(np.arange(4), np.zeros(4), 0.7):
+            found[template] = similarity
+        assert np.allclose(found, best * (best >= 0.7), rtol=0, atol=1e-8)
+
+
 def test_an_empty_table(spark):
     assert licenses.scan(frame(spark, [], FILES), standard_templates(spark)).isEmpty()
