@@ -20,8 +20,6 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
-# A text without one of these is not searched.
-_CUES = ("licen", "rights reserved", "permission", "redistribut", "released under", "distributed under")
 
 
 def scan(
@@ -36,8 +34,9 @@ def scan(
     and then the first licence by name. That is origin 'own'.
 
     Outside licence files, a passage must share two keywords (terms other than 'the', 'of' and the
-    like) with a template that has two. One rare word reaches the threshold by itself, so the German
-    'mit' or a comment 'reserved' would otherwise be a notice.
+    like) with the template, one of them a distinctive word, as far as the template has such. One rare
+    term reaches the threshold by itself, so the German 'mit', a comment 'reserved' or a table of zeros
+    would otherwise be a notice.
 
     Any other file takes the licence of the nearest folder, its own or one above, that holds a licence
     file (origin 'inherited'; the best match of several). A licence file that matches nothing passes on
@@ -56,8 +55,7 @@ def scan(
         F.coalesce(F.col(path).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.col(text).alias("text"),
     )
-    own = _own_finding(F.when(_has_cue(F.col("text")), F.col("text")), templates, min_similarity)
-    matched = materialize(rows.withColumn("own", own).drop("text"), "notices")
+    matched = materialize(rows.withColumn("own", _own_finding(templates, min_similarity)).drop("text"), "notices")
 
     unmatched = F.when(F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(0.0)))
     scanned = matched.withColumn("own", F.coalesce("own", unmatched).withField("license_path", F.col("path")))
@@ -91,15 +89,11 @@ def _index(templates: DataFrame) -> TemplateIndex:
     return TemplateIndex(templates.select("license", "template").collect())
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
-
-
 def _finding(license_name: Column, similarity: Column) -> Column:
     return F.struct(license_name.alias("license"), similarity.alias("similarity"))
 
 
-def _own_finding(text: Column, templates: DataFrame, min_similarity: float) -> Column:
+def _own_finding(templates: DataFrame, min_similarity: float) -> Column:
     """The (license, similarity) of a file's own notice, or null. Equal files of a batch are searched once."""
     index = _index(templates)
 
@@ -110,7 +104,7 @@ def _own_finding(text: Column, templates: DataFrame, min_similarity: float) -> C
     def find_all(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
         return pa.array(list(map(cache(find), texts.to_pylist(), are_license_files.to_pylist())), _FINDING)
 
-    return F.arrow_udf(find_all, from_arrow_type(_FINDING))(text, "is_license_file")
+    return F.arrow_udf(find_all, from_arrow_type(_FINDING))("text", "is_license_file")
 
 
 def _inherited_findings(scanned: DataFrame) -> DataFrame:

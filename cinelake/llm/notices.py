@@ -23,7 +23,7 @@ _TOKEN = regex.compile(_TERM + r'|[.!?](?=\s)|[\n\r]|/\*|\*/|<!--|-->|"""')
 _ASCII_TOKEN = re.compile(_TOKEN.pattern.replace(r"\p{L}", "[a-z]"))
 _BREAKS = frozenset((".", "!", "?", "\n", "\r", "/*", "*/", "<!--", "-->", '"""'))
 # All other terms are keywords.
-_FUNCTION_WORDS = frozenset("a an and are as at be by for from in is it of on or that the this to with".split())
+_FILLERS = frozenset("a an and are as at be by for from in is it of on or that the this to version with work".split())
 _DECIMALS = 9
 # A long text is searched for a few templates at a time, so that an array has about this many cells.
 _CELLS = 1_000_000
@@ -54,10 +54,13 @@ class TemplateIndex:
             for term, count in Counter(terms_of(wording)).items():
                 postings[term].append((template, count))
         self.codes = {term: code for code, term in enumerate(postings)}
-        # The last entry of these two stands for every term that no template has.
+        # The last entry of these stands for every term that no template has.
         users = [*(len({self.licenses[template] for template, _ in found}) for found in postings.values()), 1]
-        self.is_keyword = np.array([*(term not in _FUNCTION_WORDS for term in postings), False])
-        self.rarities = np.log1p(len(set(self.licenses)) / np.array(users))
+        self.is_keyword = np.array([*(term not in _FILLERS for term in postings), False])
+        n_licenses = len(set(self.licenses))
+        self.rarities = np.log1p(n_licenses / np.array(users))
+        is_word = np.array([*(term.isalpha() for term in postings), False])
+        self.is_distinctive = self.is_keyword & is_word & (2 * np.array(users) <= n_licenses)
 
         self.sizes = np.array([len(found) for found in postings.values()], int)
         self.offsets = offsets_of(self.sizes)
@@ -65,6 +68,7 @@ class TemplateIndex:
         weights = _frequency(counts) * np.repeat(self.rarities[:-1], self.sizes)
         self.units = weights / np.sqrt(self._sums(self.templates, weights**2))[self.templates]
         self.n_keywords = self._sums(self.templates, np.repeat(self.is_keyword[:-1], self.sizes))
+        self.has_distinctive = self._sums(self.templates, np.repeat(self.is_distinctive[:-1], self.sizes)) > 0
 
     def cosines(self, terms: Iterable[str]) -> np.ndarray:
         """The similarity of one passage to each template."""
@@ -123,11 +127,13 @@ class Passages:
         self.codes = index.encode(numbers)
         self.rarities = index.rarities[self.codes][self.words]
         self.is_keyword = index.is_keyword[self.codes][self.words]
+        self.is_distinctive = index.is_distinctive[self.codes][self.words]
 
     def closest(self, templates: np.ndarray, needed: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
         """(template, similarity, start, end) of each template's most similar passage, if that reaches `least`.
 
-        Only passages that share `needed[template]` keywords with it count.
+        Only passages that share `needed[template]` keywords with it count. Unless none is needed, one of
+        them must be a distinctive word, if the template has any: no number, and in at most half of the licences.
         """
         rows, users, units = self.index.postings(self.codes)
         step = max(1, _CELLS // len(self.terms))
@@ -135,10 +141,13 @@ class Passages:
             used = np.isin(users, group)
             vectors = np.zeros((len(group), len(self.codes)))
             vectors[np.searchsorted(group, users[used]), rows[used]] = units[used]
-            best, spans = self._search(vectors[:, self.words], needed[group], least)
+            distinctive = (needed[group] > 0) & self.index.has_distinctive[group]
+            best, spans = self._search(vectors[:, self.words], needed[group], distinctive, least)
             yield from (match for match in zip(group.tolist(), best.tolist(), *spans.T.tolist()) if match[1] > 0)
 
-    def _search(self, units: np.ndarray, needed: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    def _search(
+        self, units: np.ndarray, needed: np.ndarray, needs_distinctive: np.ndarray, least: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Branch and bound over the passages that start in the pieces `first` to `last` and end before `stop`.
 
         A passage's product with a template and its length both grow with the passage. So for any end,
@@ -153,7 +162,9 @@ class Passages:
             gains, is_new, lengths = self._growth(first, stop)
             shared = units[live, span]
             keywords = self._running((shared > 0) & is_new & self.is_keyword[span], first, stop)
-            products = self._running(shared * gains, first, stop) * (keywords >= needed[live, None])
+            distinctive = self._running((shared > 0) & self.is_distinctive[span], first, stop)
+            counts = (keywords >= needed[live, None]) & (distinctive >= needs_distinctive[live, None])
+            products = self._running(shared * gains, first, stop) * counts
 
             cosines = (products / lengths).round(_DECIMALS)
             top = cosines.max(axis=1)

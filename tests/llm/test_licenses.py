@@ -99,5 +99,29 @@ def test_the_search_finds_what_scoring_every_passage_finds():
         assert np.allclose(found, best * (best >= 0.7), rtol=0, atol=1e-8)
 
 
+def test_a_notice_needs_no_word_about_licensing(spark):
+    cases = [
+        ("LICENSE", "MIT", "MIT", "own"),
+        ("a.txt", f"{prose(1, 200)}\nCC BY-NC 4.0\n{prose(2, 200)}", "CC-BY-NC-4.0", "own"),
+        ("b.txt", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", "own"),
+        ("c.txt", "This work is available under CC BY-NC 4.0", "CC-BY-NC-4.0", "own"),
+        ("d.c", "// GPLv3\nint main() {}", "GPL-3.0", "own"),
+        ("data/COPYING", "CC0 1.0 Universal Public Domain Dedication", "CC0-1.0", "own"),
+        ("data/e.txt", "Kommst du\nmit?", "CC0-1.0", "inherited"),
+        ("data/f.h", "int flags; /* reserved */", "CC0-1.0", "inherited"),
+        ("g.txt", "Distributed under the terms of the\nAcme Widget Charter.", "MIT", "inherited"),
+        ("h.txt", "This is under the 0.\n0 0 0", "MIT", "inherited"),
+    ]
+    scanned = licenses.scan(frame(spark, [case[:2] for case in cases], FILES), standard_templates(spark))
+    assert_rows(scanned.select("path", "license", "origin"), [(path, *finding) for path, _, *finding in cases])
+
+
+def test_the_callers_templates_decide_what_is_a_notice(spark):
+    wordings = [("Beer", "Keep this note.\nBuy me a beer if we meet."), ("Closed", "Confidential"), ("Blank", None)]
+    cases = [(name, f"{prose(1, 50)}\n{wording}\n{prose(2, 50)}") for name, wording in wordings[:2]]
+    scanned = licenses.scan(frame(spark, cases, FILES), frame(spark, wordings, "license string, template string"))
+    assert_rows(scanned.select("path", "license", "similarity"), [(name, name, 1.0) for name, _ in cases])
+
+
 def test_an_empty_table(spark):
     assert licenses.scan(frame(spark, [], FILES), standard_templates(spark)).isEmpty()
