@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm import batches
-from cinelake.llm.working import settle
+from cinelake.llm.working import per_document, settle
 from cinelake.operators.graphs import connected_components
 from cinelake.operators.joins import skew_safe_join
 from cinelake.storage import materialize
@@ -39,7 +39,8 @@ def connect_groups(members: DataFrame, payloads: DataFrame, judge: Judge, block_
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
     shared = sizes.where(F.col("n") > 1).select("group", F.ceil(F.col("total") / block_weight).alias("blocks"))
-    members = settle(skew_safe_join(members, shared, "group"), "members")
+    # Spark sizes exploded rows like the table they came from, and would broadcast them all through one machine.
+    members = settle(skew_safe_join(members, per_document(shared), "group"), "members")
     components = connected_components(_spanning_links(_blocks(members), payloads, judge), "node", "component")
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
@@ -63,7 +64,8 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def _stray_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
     """Tiles of two blocks, in which each member outside its group's main component meets every other."""
-    labelled = members.join(components, "node", "left").withColumn("known", F.coalesce("component", "node"))
+    labelled = members.join(per_document(components), "node", "left")
+    labelled = labelled.withColumn("known", F.coalesce("component", "node"))
     parts = labelled.groupBy("group", "known").agg(F.sum("weight").alias("weight"))
     shapes = parts.groupBy("group").agg(
         F.max(F.struct("weight", "known"))["known"].alias("main"),
@@ -71,7 +73,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_weight: int) -
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
     )
     strays, mains, in_main = F.col("stray_blocks"), F.col("main_blocks"), F.col("known") == F.col("main")
-    placed = skew_safe_join(labelled, shapes.where(strays > 0), "group").select(
+    placed = skew_safe_join(labelled, per_document(shapes.where(strays > 0)), "group").select(
         "*",
         F.when(in_main, strays + _draw(mains, 0)).otherwise(_draw(strays, 0)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)).alias("other"),
@@ -81,7 +83,8 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_weight: int) -
 
 
 def _spanning_links(tiles: DataFrame, payloads: DataFrame, judge: Judge) -> DataFrame:
-    filled = tiles.join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "in_main", "node")
+    filled = tiles.join(per_document(payloads), "node")
+    filled = filled.repartition("tile").sortWithinPartitions("tile", "in_main", "node")
     return filled.mapInArrow(partial(_link_tiles, judge=judge), "node long, component long")
 
 

@@ -124,11 +124,11 @@ def _classes(documents: DataFrame, method: MinHash, id_column: str, text: str) -
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     components = _confirm(_candidate_clusters(nodes, method), nodes, rows, method)
-    labelled = nodes.join(components, "node", "left").withColumn("root", F.coalesce("component", "node"))
+    labelled = nodes.join(per_document(components), "node", "left").withColumn("root", F.coalesce("component", "node"))
     leaders = labelled.groupBy("root").agg(F.min("key").alias("leader"))
-    led = skew_safe_join(labelled, leaders, "root").select("digest", "leader")
+    led = skew_safe_join(labelled, per_document(leaders), "root").select("digest", "leader")
     leader = F.coalesce("leader", "key")
-    classes = skew_safe_join(signed, led, "digest", "left").select(
+    classes = skew_safe_join(signed, per_document(led), "digest", "left").select(
         "key", "n_shingles", leader["id"].alias("component_id"), (leader == F.col("key")).alias("kept")
     )
     classes = settle(classes, "classes")
@@ -149,7 +149,7 @@ def _candidate_clusters(nodes: DataFrame, method: MinHash) -> DataFrame:
 def _confirm(clusters: DataFrame, nodes: DataFrame, rows: DataFrame, method: MinHash) -> DataFrame:
     """(node, component) by the links inside the clusters that hold on full sets."""
     weight = F.greatest("n_bytes", F.lit(BLOCK_BYTES // method.block_rows)).alias("weight")
-    members = nodes.join(clusters, "node").select("key", "node", "group", weight, "signature")
+    members = nodes.join(per_document(clusters), "node").select("key", "node", "group", weight, "signature")
     texts = _join_once(rows, members, F.isnull("text"))
     texts = settle(texts.select("node", "group", "weight", "signature", F.col("text").alias("payload")), "texts")
     payloads, judge = texts.select("node", "payload", "signature"), partial(_judge_sets, method=method)

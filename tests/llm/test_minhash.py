@@ -81,3 +81,17 @@ def test_repeated_rows_are_reduced_before_the_one_shuffle_that_selects_the_texts
 
 def test_an_empty_table(spark):
     assert minhash.near_duplicates(frame(spark, [])).isEmpty()
+
+
+def test_band_keys_and_other_rows_per_document_are_never_broadcast(spark, monkeypatch):
+    plans, settle = {}, linking.settle
+
+    def record_plan(rows, label):
+        plans[label] = plans.get(label, "") + rows._jdf.queryExecution().executedPlan().toString()
+        return settle(rows, label)
+
+    for module in (linking, minhash):
+        monkeypatch.setattr(module, "settle", record_plan)
+    assert_like_brute_force(spark, [prose(1, 80), prose(1, 80) + " more", prose(2, 80)], MinHash())
+    assert {"members", "texts", "classes"} <= plans.keys()
+    assert not [label for label, plan in plans.items() if "Broadcast" in plan]
