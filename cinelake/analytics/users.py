@@ -59,7 +59,7 @@ def rating_sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
         numbered = running_total(slots, ["userid"], ["slot"], starts, "session_no")
         return _sessions(skew_safe_join(rows.distinct(), numbered, ["userid", "slot"]))
 
-    return per_key(timed, hot_keys(timed, "userid"), together=by_rating, spread=by_slot)
+    return per_key(timed, hot_keys(timed, "userid"), together=by_rating, spread=by_slot, n_rows=ratings.count())
 
 
 def _starts_session(gap: Column, max_gap: int) -> Column:
