@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.storage import fits_broadcast
+
 
 def skew_safe_join(
     rows: DataFrame,
@@ -37,6 +39,15 @@ def skew_safe_join(
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A `skew_safe_join` with a smaller stored table that has one row per key.
+
+    If that is too large to broadcast, each task hashes its part of it and `rows` stream past. A merge
+    join would hold all of a task's `rows` in a sort, and the most for the most popular keys.
+    """
+    return skew_safe_join(rows, table if fits_broadcast(table) else table.hint("shuffle_hash"), on, how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply over all shuffle partitions, which Spark then does not merge by size."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import calendar_parts, release_parts
 from cinelake.functions.documents import KEYWORD_LIST, REVIEW_LIST, has_keywords, keyword_names, keyword_text
-from cinelake.operators.joins import skew_safe_join, spread
+from cinelake.operators.joins import lookup_join, skew_safe_join, spread
 from cinelake.operators.merge import keyed
 from cinelake.operators.ranking import greatest_per_key
 from cinelake.schemas import RESULTS
@@ -123,7 +123,7 @@ def wide_ratings(ratings: DataFrame, links: DataFrame, documents: DataFrame, cat
     )
     parts = calendar_parts(F.col("timestamp"))
     facts = rating(ratings).withColumns({name: parts[name] for name in ("year", "weekday")})
-    return skew_safe_join(facts, materialize(dimension, "dimension"), "ml_movie_id", "left")
+    return lookup_join(facts, materialize(dimension, "dimension"), "ml_movie_id", "left")
 
 
 def document_results(links: DataFrame, documents: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:

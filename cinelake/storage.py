@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -135,6 +136,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind `table` are within the session's size limit for broadcast joins."""
+    spark = table.sparkSession
+    room = spark._jconf.autoBroadcastJoinThreshold()
+    for uri in table.inputFiles():
+        if room < 0:
+            break
+        file_system, location = _locate(spark, unquote(uri))
+        room -= file_system.getFileStatus(location).getLen()
+    return room >= 0
+
+
 def release(*tables: DataFrame) -> None:
     """Remove working tables that nothing will read again. A table that `materialize` did not return is left alone."""
     for table in tables:

@@ -62,6 +62,14 @@ def test_the_movie_dimension_reads_no_prose_and_no_lists(spark, odd_dir):
     assert not re.search("overview|keywords|reviews|Python", plan)
 
 
+def test_facts_stream_past_the_movie_dimension_whatever_its_size(spark, odd_dir):
+    tables = read_tables(spark, odd_dir, "ratings", "movie_links", "movie_docs", "movie_catalog")
+    assert "hashpartitioning" not in final_plan(star.wide_ratings(*tables))
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(star.wide_ratings(*tables))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_a_small_update_does_not_shuffle_the_snapshot(spark, odd_dir):
     merged = merge.upsert_versioned(*read_tables(spark, odd_dir, "movie_docs", "doc_changes"), ["file_day", "line_id"])
     assert "hashpartitioning" not in final_plan(merged)
