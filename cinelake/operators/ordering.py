@@ -109,14 +109,14 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
-def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
+def explode_range(rows: DataFrame, count: Column, name: str, n_tasks: int | None = None) -> DataFrame:
     """Repeat each row with `name` running from 1 to `count`, spreading long runs over many tasks."""
     starts = F.explode(F.sequence(F.lit(1), count, F.lit(ROWS_PER_EXPLODE)))
     run = F.sequence("_start", F.least(count, F.col("_start") + (ROWS_PER_EXPLODE - 1)))
     return (
         rows.where(count > 0)
         .withColumn("_start", starts)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(n_tasks or rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn(name, F.explode(run))
         .drop("_start")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import epoch_year
 from cinelake.functions.ratings import LIKED_RATING, is_valid
-from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.hot_keys import hot_keys, in_bounded_tasks, per_key, task_count
+from cinelake.operators.joins import lookup_join
 from cinelake.operators.ordering import explode_range, number_rows
 from cinelake.operators.ranking import top_k
 from cinelake.storage import materialize
@@ -20,7 +21,11 @@ _TESTED = ["year", "userid"]
 
 def first_ratings(ratings: DataFrame) -> DataFrame:
     """(userid, movieid, year, liked) by each pair's earliest valid rating, so that later ones rewrite no past year."""
-    first = top_k(ratings.where(is_valid()), ["userid", "movieid"], ["timestamp", F.desc("rating")], 1)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["userid", "movieid"], ["timestamp", F.desc("rating")], 1)
+
+    first = in_bounded_tasks(ratings.where(is_valid()), "userid", earliest, ratings)
     year, liked = epoch_year(F.col("timestamp")), F.col("rating") >= LIKED_RATING
     return materialize(first.select("userid", "movieid", year.alias("year"), liked.alias("liked")), "history")
 
@@ -34,12 +39,20 @@ def last_years_favourites(history: DataFrame, k: int = 10) -> DataFrame:
     chart = number_rows(counts, ["year"], [F.desc("count"), "movieid"], "place").drop("count")
     years = history.groupBy(*_TESTED).agg(F.count("*").alias("n"), F.bool_or("liked").alias("is_tested"))
     n_earlier = F.sum("n").over(Window.partitionBy("userid").orderBy("year")) - F.col("n")
-    tested = years.withColumn("depth", n_earlier + k).where("is_tested")
-    places = explode_range(tested, F.col("depth"), "place").select(*_TESTED, "place")
-    offers = skew_safe_join(places, materialize(chart, "chart"), ["year", "place"])
-    seen = history.select("userid", "movieid", F.col("year").alias("seen_in"))
-    unseen = skew_safe_join(offers, seen, ["userid", "movieid"], "anti", F.col("seen_in") < F.col("year"))
-    return top_k(unseen, _TESTED, ["place"], k).select(*_TESTED, "rank", "movieid")
+    tested = materialize(years.withColumn("depth", n_earlier + k).where("is_tested"), "tested")
+    (n_offers,) = tested.agg(F.zeroifnull(F.sum("depth"))).first()
+    places = explode_range(tested, F.col("depth"), "place", task_count(tested, n_offers)).select(*_TESTED, "place")
+    offers = lookup_join(places, materialize(chart, "chart"), ["year", "place"])
+    # Seen movies go along as rows without a place, which saves an anti-join.
+    seen = history.select("userid", "movieid", F.col("year").alias("seen_in")).dropna()
+
+    def best_unseen(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("seen_in", F.min("seen_in").over(Window.partitionBy("userid", "movieid")))
+        is_unseen = F.isnotnull("place") & (F.isnull("seen_in") | (F.col("seen_in") >= F.col("year")))
+        return top_k(rows.where(is_unseen), _TESTED, ["place"], k).select(*_TESTED, "rank", "movieid")
+
+    both = offers.unionByName(seen, allowMissingColumns=True)
+    return per_key(both, hot_keys(history, "userid"), best_unseen, best_unseen, n_offers + history.count())
 
 
 def score_lists(lists: DataFrame, history: DataFrame, k: int = 10) -> DataFrame:
@@ -48,24 +61,30 @@ def score_lists(lists: DataFrame, history: DataFrame, k: int = 10) -> DataFrame:
     A user is tested in every year in which they like a movie, with or without a list. Precision,
     recall and ndcg are means over those users, and n_movies counts the distinct movies listed to them.
     """
-    likes = history.where("liked").select(*_TESTED, "movieid")
-    tested = likes.groupBy(*_TESTED).agg(F.count("*").alias("n_likes"))
-    listed = lists.where(F.col("rank") <= k).groupBy(*likes.columns).agg(F.min("rank").alias("rank"))
-    listed = materialize(listed.join(tested, _TESTED, "semi"), "lists")
-    gains = F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("rank") + 1)).alias("gain")
-    hits = listed.join(likes, likes.columns, "semi").groupBy(*_TESTED).agg(*gains)
-    best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
-    scores = (
-        tested.join(hits, _TESTED, "left")
-        .fillna(0, ["hits", "gain"])
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.avg(F.col("hits") / k).alias("precision"),
-            F.avg(F.col("hits") / F.col("n_likes")).alias("recall"),
-            F.avg(F.col("gain") / best_gains[F.least("n_likes", F.lit(k)) - 1]).alias("ndcg"),
+    pair = [*_TESTED, "movieid"]
+    likes = history.where("liked").select(*pair, "liked")
+    listed = materialize(lists.where(F.col("rank") <= k).select(*pair, "rank").dropna(), "lists")
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        movies = rows.groupBy(*pair).agg(F.min("rank").alias("rank"), F.count("liked").alias("n"))
+        hit_rank = F.when(F.col("n") > 0, F.col("rank"))
+        return movies.groupBy(*_TESTED).agg(
+            F.sum("n").alias("n_likes"),
+            F.count(hit_rank).alias("hits"),
+            F.zeroifnull(F.sum(1 / F.log2(hit_rank + 1))).alias("gain"),
+            F.collect_list(F.when(F.isnotnull("rank"), F.col("movieid"))).alias("listed"),
         )
+
+    both = listed.unionByName(likes, allowMissingColumns=True)
+    tested = materialize(in_bounded_tasks(both, "userid", per_user, both).where("n_likes > 0"), "tested")
+    best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
+    scores = tested.groupBy("year").agg(
+        F.count("*").alias("n_users"),
+        F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("n_likes")).alias("recall"),
+        F.avg(F.col("gain") / best_gains[F.least("n_likes", F.lit(k)) - 1]).alias("ndcg"),
     )
-    reach = listed.groupBy("year").agg(F.count_distinct("movieid").alias("n_movies"))
+    reach = tested.select("year", F.explode("listed").alias("movieid"))
+    reach = reach.groupBy("year").agg(F.count_distinct("movieid").alias("n_movies"))
     n_movies = F.zeroifnull("n_movies").alias("n_movies")
     return scores.join(reach, "year", "left").select("year", "n_users", n_movies, "precision", "recall", "ndcg")
