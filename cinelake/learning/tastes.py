@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.analytics.genres import by_genre
-from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.hot_keys import in_bounded_tasks
+from cinelake.operators.joins import lookup_join, skew_safe_join
 from cinelake.operators.ordering import number_rows
 from cinelake.schemas import record
 from cinelake.storage import materialize
@@ -50,19 +51,24 @@ def _profiles(ratings: DataFrame, catalog: DataFrame, genres: DataFrame, min_mov
     """Each regular user's n_movies and `profile`: the (number, share) of their genres, by number."""
     numbered = skew_safe_join(by_genre(catalog).select("movieid", "genre"), genres, "genre")
     movies = numbered.groupBy("movieid").agg(F.collect_list("number").alias("numbers"))
-    seen = skew_safe_join(ratings.select("userid", "movieid").distinct(), materialize(movies, "movies"), "movieid")
+    seen = lookup_join(ratings.select("userid", "movieid"), materialize(movies, "movies"), "movieid")
+    users = in_bounded_tasks(seen, "userid", _count_genres, ratings)
+    scaled = F.transform("profile", lambda entry: entry.withField("share", entry["share"] / F.col("total")))
+    return users.where(F.col("n_movies") >= min_movies).select("userid", "n_movies", scaled.alias("profile"))
+
+
+def _count_genres(seen: DataFrame) -> DataFrame:
     counts = (
-        seen.select("userid", F.posexplode("numbers").alias("position", "number"))
+        seen.distinct()
+        .select("userid", F.posexplode("numbers").alias("position", "number"))
         .groupBy("userid", "number")
         .agg(F.count("*").alias("share"), F.count_if(F.col("position") == 0).alias("n_movies"))
     )
-    users = counts.groupBy("userid").agg(
+    return counts.groupBy("userid").agg(
         F.sum("n_movies").alias("n_movies"),
         F.sum("share").alias("total"),
         F.sort_array(F.collect_list(F.struct("number", "share"))).alias("profile"),
     )
-    scaled = F.transform("profile", lambda entry: entry.withField("share", entry["share"] / F.col("total")))
-    return users.where(F.col("n_movies") >= min_movies).select("userid", "n_movies", scaled.alias("profile"))
 
 
 def _sparse_vector(profile: Column, size: int) -> Column:
