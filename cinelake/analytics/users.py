@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cinelake.analytics.genres import genre_lists
 from cinelake.functions.dates import epoch_month
 from cinelake.functions.ratings import has_time, on_scale
 from cinelake.operators.hot_keys import hot_keys, per_key
-from cinelake.operators.joins import skew_safe_join
+from cinelake.operators.joins import lookup_join, skew_safe_join
 from cinelake.operators.ordering import running_total
 from cinelake.operators.ranking import top_k
 from cinelake.plans.ratings import current_ratings
@@ -17,7 +19,12 @@ from cinelake.plans.ratings import current_ratings
 
 def genre_affinity(ratings: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """Each user's `k` most rated genres, with their share and mean beside the user's own mean."""
-    rated = skew_safe_join(current_ratings(ratings), genre_lists(catalog), "movieid", "left")
+    hot, n_rows, top_genres = hot_keys(ratings, "userid"), ratings.count(), partial(_top_genres, k=k)
+    current = per_key(ratings, hot, current_ratings, current_ratings, n_rows)
+    return per_key(lookup_join(current, genre_lists(catalog), "movieid", "left"), hot, top_genres, top_genres, n_rows)
+
+
+def _top_genres(rated: DataFrame, k: int) -> DataFrame:
     # The extra null genre collects all of a user's ratings, so one aggregate gives both levels.
     each_genre = F.explode(F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string")))
     cells = (
