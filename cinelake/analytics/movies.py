@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.dates import epoch_date, epoch_month
 from cinelake.functions.ratings import is_valid
+from cinelake.operators.hot_keys import in_bounded_tasks
 from cinelake.operators.ordering import middle_value
 from cinelake.operators.ranking import top_k
 from cinelake.plans.ratings import current_ratings
@@ -50,11 +51,9 @@ def rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def monthly_trending(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Each month's `k` movies that gained the most raters over the calendar month before."""
-    audiences = (
-        ratings.where(is_valid())
-        .groupBy("movieid", epoch_month(F.col("timestamp")).alias("month"))
-        .agg(F.count_distinct("userid").alias("n_users"))
-    )
+    visits = ratings.where(is_valid()).select("userid", "movieid", epoch_month(F.col("timestamp")).alias("month"))
+    visits = in_bounded_tasks(visits, "userid", lambda rows: rows.distinct(), ratings)
+    audiences = visits.groupBy("movieid", "month").agg(F.count("userid").alias("n_users"))
     month_before = Window.partitionBy("movieid").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
     gains = (
         audiences.withColumn("n_users_before", F.coalesce(F.sum("n_users").over(month_before), F.lit(0)))
