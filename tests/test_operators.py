@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 from random import Random
@@ -156,6 +157,20 @@ def test_large_baskets_only_confirm_pairs_and_none_is_lost(rows, min_count, with
     assert found == {pair: count for pair, count in counts.items() if count >= min_count}
 
 
+def test_a_full_tile_takes_few_bytes_for_each_pair():
+    n_baskets, size = 1200, 50
+    items = [list(range(basket % 4 * size, (basket % 4 + 1) * size)) for basket in range(n_baskets)]
+    tile = pa.table({"left": items, "right": items, "tile": [0] * n_baskets, "lanes": [1] * n_baskets})
+    tracemalloc.start()
+    try:
+        counts = tiles.count_pairs(tile, 2)["n_both"].to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts == [n_baskets // 4] * (4 * size**2)
+    assert peak / (n_baskets * size**2) < 30
+
+
 def test_similar_sets_misses_no_pair_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(set_similarity, "SETS_PER_LANE", 10)
     random = Random(0)
