@@ -1,9 +1,10 @@
 """Turn a stream of ratings into corrections to each movie's totals, by keyed stream state.
 
-The state holds the current rating of every user and movie. Neighbouring ids share a cell, so one call
-handles many ratings, and no cell can exceed 2^21 pairs (64 MB) however busy a user or a movie is. A
-batch is the only thing shuffled, and only its own cells are read. For a state that outgrows the
-executors' memory, set spark.sql.streaming.stateStore.providerClass to Spark's RocksDB provider.
+The state holds the current rating of every user and movie, compressed. Pairs are hashed into a fixed
+number of cells, so the calls to Python do not grow with the data and the cells stay equal in size,
+however ids are spaced and however busy a user or a movie is. A batch is the only thing shuffled, and
+only its own cells are read and rewritten. For a state that outgrows the executors' memory,
+set spark.sql.streaming.stateStore.providerClass to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,24 +23,29 @@ from cinelake.schemas import DOUBLE, LONG, record
 
 TOTALS = record(movieid=LONG, n_users=LONG, total=DOUBLE, last_timestamp=LONG)
 
-# Ids that differ only in so many low bits share a cell. Stored checkpoints depend on both numbers.
-USER_BITS, MOVIE_BITS = 7, 14
+# Enough for about a billion ratings, at which a cell unpacks to 8 MB.
+CELLS = 4096
 
 _RATING = np.dtype([("userid", "<i8"), ("movieid", "<i8"), ("timestamp", "<i8"), ("rating", "<f8")])
 
 
-def score_corrections(ratings: DataFrame) -> DataFrame:
+def score_corrections(ratings: DataFrame, n_cells: int = CELLS) -> DataFrame:
     """A stream of `TOTALS` rows: plus one for a rating that becomes current, minus one for that which it replaces.
 
     Repeated, outdated and invalid ratings, and those without a user or a movie, change no total.
+    A checkpoint must be resumed with the `n_cells` that it began with.
     """
     valid = ratings.where(is_valid()).select(*_RATING.names).dropna()
-    cell = {"users": F.shiftright("userid", USER_BITS), "movies": F.shiftright("movieid", MOVIE_BITS)}
+
+    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _update_cell(frames, state, n_cells)
+
+    state = "n_cells int, n_ratings long, ratings binary"
     return (
         valid.mapInPandas(_thin_out, valid.schema)
-        .withColumns(cell)
-        .groupBy(*cell)
-        .applyInPandasWithState(_update_cell, TOTALS, "ratings binary", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("cell", F.pmod(F.xxhash64("userid", "movieid"), F.lit(n_cells)))
+        .groupBy("cell")
+        .applyInPandasWithState(update, TOTALS, state, "append", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -47,8 +54,10 @@ def _thin_out(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return (frame[_is_current(_records(frame))] for frame in frames)
 
 
-def _update_cell(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    standing = np.frombuffer(state.get[0] if state.exists else b"", _RATING)
+def _update_cell(frames: Iterable[pd.DataFrame], state: GroupState, n_cells: int) -> Iterator[pd.DataFrame]:
+    if state.exists and state.get[0] != n_cells:
+        raise ValueError(f"the checkpoint has {state.get[0]} cells, not {n_cells}")
+    standing = _unpack(*state.get[1:]) if state.exists else np.empty(0, _RATING)
     for frame in frames:
         both = np.concatenate([_records(frame), standing])
         is_current, was_current = _is_current(both), np.arange(len(both)) >= len(frame)
@@ -56,7 +65,17 @@ def _update_cell(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) ->
         rows, sign = both[changed], np.where(is_current[changed], 1, -1)
         yield pd.DataFrame(dict(zip(TOTALS.names, (rows["movieid"], sign, sign * rows["rating"], rows["timestamp"]))))
         standing = both[is_current]
-    state.update((standing.tobytes(),))
+    state.update((n_cells, len(standing), _pack(standing)))
+
+
+def _pack(ratings: np.ndarray) -> bytes:
+    """Compress one byte position of all records after another, as most positions hardly vary."""
+    return pa.compress(ratings.view(np.uint8).reshape(-1, _RATING.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(n_ratings: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n_ratings * _RATING.itemsize, "zstd"), np.uint8)
+    return np.frombuffer(planes.reshape(_RATING.itemsize, n_ratings).T.tobytes(), _RATING)
 
 
 def _records(frame: pd.DataFrame) -> np.ndarray:

@@ -13,7 +13,7 @@ from cinelake.schemas import DATE, DOUBLE, LONG, RESULTS, TEXT, record
 from cinelake.sources.tables import literal_table, table_path
 from cinelake.sources.versioned import Commit, VersionedTable
 from cinelake.storage import materialize, run_together
-from cinelake.streaming.corrections import TOTALS, score_corrections
+from cinelake.streaming.corrections import CELLS, TOTALS, score_corrections
 from cinelake.streaming.runner import BatchTable, in_partitions_of, run_available
 
 
@@ -68,14 +68,15 @@ class MovieScores:
     corrections to the score table, and earlier ratings are never scanned or summed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_cells: int = CELLS):
         self._spark = spark
+        self._n_cells = n_cells
         self._checkpoint = f"{folder}/checkpoint"
         self._scores = VersionedTable(spark, f"{folder}/scores")
 
     def run(self, ratings: DataFrame) -> None:
         """Bring the scores up to date with the waiting rows of the stream `ratings`."""
-        run_available(score_corrections(ratings), self._checkpoint, self._correct)
+        run_available(score_corrections(ratings, self._n_cells), self._checkpoint, self._correct)
 
     def read(self) -> DataFrame:
         """The scores as of the last finished batch."""

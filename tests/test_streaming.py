@@ -66,6 +66,16 @@ def test_a_batch_yields_only_its_own_corrections(spark, tmp_path):
     assert seen[1:] == [[(7, -1, -2.0, 100), (7, 1, 5.0, 200)]] * 2
 
 
+def test_widely_spaced_ids_share_few_compressed_cells(spark, tmp_path):
+    rows = [(user << 20, movie << 20, 3.0, 100) for user in range(100) for movie in range(20)]
+    scores = ratings.MovieScores(spark, str(tmp_path), n_cells=4)
+    run_with_lost_commit(spark, tmp_path, "ratings", [rows[:1500], rows[500:]], scores.run)
+    assert_rows(scores.read(), [(movie << 20, 100, 3.0, 100) for movie in range(20)])
+    cells = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    n_cells, n_bytes = cells.selectExpr("count(*)", "sum(length(value.groupState.ratings))").first()
+    assert n_cells == 4 and n_bytes < 16 * len(rows)
+
+
 def test_genre_weeks(spark, tmp_path):
     weeks = ratings.GenreWeeks(spark, str(tmp_path))
     catalog = table(spark, "movie_catalog", [(7, "Seven", "War")])
