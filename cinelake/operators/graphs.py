@@ -98,7 +98,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     # The pool also hands out the part of all scores that does not follow edges.
     sent = F.col("share") * (damping * F.col("score") + F.when(F.col("pool"), 1 - damping).otherwise(0.0))
     for done in range(1, iterations + 1):
-        scores = _received(skew_safe_join(moves, scores, ["pool", "node"]), sent)
+        # Hashing the scores spares each iteration a sort of all edges.
+        scores = _received(skew_safe_join(moves, scores.hint("shuffle_hash"), ["pool", "node"]), sent)
         if done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
     return scores.where(~F.col("pool")).select("node", "score")

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.operators import merge
+from cinelake.operators import graphs, merge
 from cinelake.operators.cooccurrence import Baskets
 from cinelake.operators.joins import skew_safe_join
 from cinelake.plans import star
@@ -84,6 +84,13 @@ def test_an_export_opens_only_its_days_and_parses_each_payload_once(spark, odd_d
     assert plan.count("from_json") == 1
 
 
+def test_pagerank_iterations_sort_no_edges(spark):
+    edges = spark.range(30).selectExpr("id % 10 as source", "id % 7 as target", "1L as weight")
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(graphs.pagerank(spark.range(10).toDF("node"), edges, 2, 0.85))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
 def largest_share(rows):
     """The part of all rows that the busiest task produces."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
