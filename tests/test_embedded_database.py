@@ -45,3 +45,8 @@ def test_all_days_are_exported(spark, log_dir):
         (date(2024, 3, 3), 3, 1, 1, 1, 1, datetime(2024, 3, 3, 15, 0, 0, 7)),
     ]
     assert_rows(queries.export_log_jdbc(spark, log_dir), expected)
+
+
+def test_the_last_two_days_are_read(spark, log_dir):
+    expected = [(tmdb_id, time, content) for tmdb_id, _, time, content in RESPONSES[2:]]
+    assert_rows(queries.scan_log_jdbc(spark, log_dir), expected)
